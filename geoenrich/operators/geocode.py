@@ -37,6 +37,8 @@ def prepare_segments(segments: DataFrame) -> DataFrame:
         F.greatest("from_number", "to_number").alias("hi"),
         F.pmod(F.col("from_number"), F.lit(2)).alias("parity"),
         exact_text(F.col("street")).alias("seg_exact"),
+        F.concat_ws(", ", exact_text(F.col("street")), exact_text(F.col("city")), exact_text(F.col("state")),
+                    F.col("zip")).alias("seg_address"),
     )
 
 
@@ -73,7 +75,7 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
                            in_range & other_zip, salt_from=["rid"], **join_opts
                            ).withColumn("zip_match", F.lit(False))
     cols = ["rid", "h", "req_exact", "zip_match", "range_id", "line_id", "side", "geoid",
-            "from_number", "to_number", "from_lon", "from_lat", "to_lon", "to_lat", "seg_exact"]
+            "from_number", "to_number", "from_lon", "from_lat", "to_lon", "to_lat", "seg_exact", "seg_address"]
     both = by_zip.select(*cols).unionByName(by_place.select(*cols))
     span = F.col("to_number") - F.col("from_number")
     t = F.when(span == 0, F.lit(0.5)).otherwise((F.col("h") - F.col("from_number")) / span)
@@ -83,7 +85,8 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
         "rid", "zip_match", "range_id", "line_id", "side", "geoid",
         (F.col("from_lon") + t * (F.col("to_lon") - F.col("from_lon"))).alias("lon"),
         (F.col("from_lat") + t * (F.col("to_lat") - F.col("from_lat"))).alias("lat"),
-        F.when(exact, "Exact").otherwise("Non_Exact").alias("match_type"))
+        F.when(exact, "Exact").otherwise("Non_Exact").alias("match_type"),
+        F.concat(F.col("h").cast("string"), F.lit(" "), F.col("seg_address")).alias("matched_address"))
 
 
 def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
@@ -99,7 +102,7 @@ def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
     cand = candidates(requests, segments, id_col, **join_opts)
     detail = F.struct(
         F.when(F.col("zip_match"), 0).otherwise(1).alias("o_zip"),
-        "line_id", "side", "range_id", "match_type", "lon", "lat", "geoid")
+        "line_id", "side", "range_id", "match_type", "lon", "lat", "geoid", "matched_address")
     found = cand.select("rid", F.lit(1).alias("_n"), detail.alias("_c"))
     base = requests.select(F.col(id_col).alias("rid"), F.lit(0).alias("_n"),
                            F.lit(None).cast(found.schema["_c"].dataType).alias("_c"))
@@ -118,4 +121,5 @@ def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
         F.when(show, F.col("c.lon")).alias("lon"),
         F.when(show, F.col("c.lat")).alias("lat"),
         F.when(show, F.col("c.geoid")).alias("geoid"),
+        F.when(show, F.col("c.matched_address")).alias("matched_address"),
         F.col("n").alias("candidates"))

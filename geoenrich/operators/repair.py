@@ -201,7 +201,7 @@ def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
 
 def _patch(first: DataFrame, fixed: DataFrame) -> DataFrame:
     """Overwrite first-pass results with repaired matches; no inserts."""
-    cols = ["match_type", "line_id", "side", "lon", "lat", "geoid"]
+    cols = ["match_type", "line_id", "side", "lon", "lat", "geoid", "matched_address"]
     f = fixed.select("rid", corrected_status(F.col("tier")).alias("_status"), "tier",
                      *[F.col(c).alias(f"_{c}") for c in cols])
     j = first.join(f, "rid", "left")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions import text
 from geoenrich.functions.replies import csv_fields
-from geoenrich.functions.street import house_and_name
 from geoenrich.operators import metrics, prepare, publish
 from geoenrich.operators.prepare import SourceProfile
 from geoenrich.operators.repair import parse_replies, rule_tier
@@ -156,21 +155,6 @@ MOVE_COLUMN_AFTER_SQL = ("SELECT intake_id, source_file, landed_at, row_in_file,
                          "patient_ref, dataset, phone, notes FROM intake_records")
 
 
-def canonical_street_key(spark: SparkSession, tables: str) -> DataFrame:
-    """House number and canonical street name of intake rows and segments."""
-    intake = _intake(spark, tables)
-    one = prepare.one_row_per_key(intake.select("intake_id", "landed_at", "source_file", "row_in_file", "ADDRESS"),
-                                  "intake_id", ["landed_at", "source_file", "row_in_file"])
-    house, name = house_and_name(F.col("ADDRESS"))
-    a = one.select(F.lit("intake").alias("src"), F.col("intake_id").alias("id"), house.alias("house"), name.alias("name"))
-    seg_house, seg_name = house_and_name(F.col("street"))
-    from geoenrich.functions.street import canonical_street
-    s = read_table(spark, tables, "street_segments").select(
-        F.lit("segment").alias("src"), F.col("range_id").alias("id"), F.lit(None).cast("bigint").alias("house"),
-        canonical_street(F.col("street")).alias("name"))
-    return a.unionByName(s)
-
-
 def rewrite_street_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Rule-tier proposals for every intake row with a street."""
     req = prepare.drop_blank_street(_intake(spark, tables), "ADDRESS")
