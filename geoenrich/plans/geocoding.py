@@ -15,7 +15,7 @@ from geoenrich.functions.street import canonical_street, house_and_name
 from geoenrich.operators import geocode as gc
 from geoenrich.operators import geography, metrics, prepare, publish, repair
 from geoenrich.operators.prepare import SourceProfile
-from geoenrich.plans.sqlparts import has_text
+from geoenrich.plans.sqlparts import has_text, strip
 from geoenrich.session import new_work_dir, read_table
 
 log = logging.getLogger(__name__)
@@ -142,10 +142,25 @@ def nearest_street_in_zip(spark: SparkSession, tables: str) -> DataFrame:
     return repair.fuzzy_street_tier(intake_requests(spark, tables), read_table(spark, tables, "street_segments"))
 
 
-def usable_corrections(spark: SparkSession, tables: str) -> DataFrame:
-    """Latest usable correction per request and tier."""
-    u = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
-    return u.select("request_id", "tier", "reply_id", "street", "city", "state", "zip")
+NEAREST_STREET_IN_ZIP_SQL = f"""
+WITH req AS (
+  SELECT intake_id, CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN 1 END AS house,
+    CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN
+      (CASE WHEN strpos(k, ' ') > 0 THEN substring(k, strpos(k, ' ') + 1) ELSE '' END) ELSE k END AS name, zip5
+  FROM (SELECT intake_id, {_canon_street('ADDRESS')} AS k, substring({strip('ZIP')}, 1, 5) AS zip5
+    FROM (SELECT intake_id, arg_min(ADDRESS, (landed_at, source_file, row_in_file)) AS ADDRESS,
+      arg_min(ZIP, (landed_at, source_file, row_in_file)) AS ZIP FROM intake_records WHERE {has_text('ADDRESS')}
+      GROUP BY intake_id))),
+known AS (SELECT DISTINCT trim(zip) AS zip, {_canon_street('street')} AS known FROM street_segments WHERE zip IS NOT NULL),
+best AS (
+  SELECT r.intake_id, arg_min(k.known, (levenshtein(r.name, k.known), k.known)) AS best_name,
+    min(levenshtein(r.name, k.known)) AS d
+  FROM req r JOIN known k ON k.zip = r.zip5 GROUP BY r.intake_id)
+SELECT r.intake_id, r.name, CASE WHEN b.d <= 2 AND r.house IS NOT NULL THEN b.best_name END AS best_name,
+  CASE WHEN b.d <= 2 AND r.house IS NOT NULL THEN CAST(b.d AS INTEGER) END AS distance
+FROM req r JOIN best b ON b.intake_id = r.intake_id
+"""
+
 
 
 def geocode_corrected_requests(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ from geoenrich.functions.replies import csv_fields
 from geoenrich.operators import metrics, prepare, publish
 from geoenrich.operators.prepare import SourceProfile
 from geoenrich.operators.repair import parse_replies, rule_tier
-from geoenrich.plans.sqlparts import CORRECTED, FIELDS, clean, has_text, reply_object, strip, json_text
+from geoenrich.plans.sqlparts import CORRECTED, FIELDS, WS, clean, has_text, json_text, reply_object, strip
 from geoenrich.session import read_table
 
 # The demographics source as landed: its columns map one to one.
@@ -163,6 +163,16 @@ def rewrite_street_rules(spark: SparkSession, tables: str) -> DataFrame:
     return r.select("intake_id", F.col("street").alias("proposed"), "changed")
 
 
+REWRITE_STREET_RULES_SQL = f"""
+SELECT intake_id, r AS proposed, r <> c AS changed FROM (
+  SELECT intake_id, c, regexp_replace(CASE WHEN NOT regexp_matches(a, '^[0-9]') AND regexp_matches(a, ' [0-9]+$')
+      THEN regexp_replace(a, '^(.*) ([0-9]+)$', '\\2 \\1') ELSE a END, '(?i),? (?:(?:APT|UNIT) +|# *)[^ ]+$', '') AS r
+  FROM (SELECT intake_id, c, regexp_replace(c, '(?i)^ATTN ', '') AS a FROM (
+    SELECT intake_id, regexp_replace({strip('ADDRESS')}, '{WS}+', ' ', 'g') AS c
+    FROM intake_records WHERE {has_text('ADDRESS')})))
+"""
+
+
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows at each stage of a geocoding run, as one row."""
     intake = _intake(spark, tables)

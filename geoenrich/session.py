@@ -69,3 +69,37 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Executor-side operators (``mapInPandas``) unpickle functions of this
+    package. Where the package is not installed on the workers, a zip of it
+    is written under the shared folder and added with ``addPyFile``, once per
+    application.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target = new_work_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="geoenrich-pyfiles-")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "geoenrich.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
