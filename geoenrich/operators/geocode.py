@@ -6,10 +6,11 @@ segment when the canonical street names are equal, the house number lies in
 the range with the side's parity, and either the ZIP agrees or both city and
 state agree.
 
-The two alternatives are two equi-joins (an ``OR`` would lose the hash key),
-made disjoint so a segment that agrees on both counts once. Candidates and
-the requests themselves are then unioned and grouped once per request, which
-classifies ``Match`` / ``Tie`` / ``No_Match`` without a further join.
+The two alternatives become two probe keys per request and two key rows per
+segment, so one left equi-join covers both (an ``OR`` condition would lose
+the hash key); they are made disjoint so a segment that agrees on both counts
+once. One grouped aggregation per request then classifies ``Match`` / ``Tie``
+/ ``No_Match``. The request side is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -57,32 +58,47 @@ def prepare_requests(requests: DataFrame, id_col: str = "intake_id") -> DataFram
     )
 
 
-def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
-               **join_opts) -> DataFrame:
-    """Every (request, segment row) pair that matches, with the interpolated
-    point and whether the ZIP and the exact text agree."""
-    req = prepare_requests(requests, id_col).filter(F.col("h").isNotNull())
+def _keyed_segments(segments: DataFrame) -> DataFrame:
+    """Segment rows keyed twice: by (name, ZIP) and by (name, city, state)."""
     seg = prepare_segments(segments)
+    keys = F.array(
+        F.when(F.col("k_zip").isNotNull(),
+               F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3"))),
+        F.when(F.col("k_city").isNotNull() & F.col("k_state").isNotNull(),
+               F.struct(F.lit("place").alias("kind"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3"))))
+    return (seg.withColumn("_k", F.explode(F.filter(keys, lambda k: k.isNotNull())))
+               .select(F.col("_k.kind").alias("kind"), F.col("k_name").alias("k1"), F.col("_k.k2").alias("k2"),
+                       F.col("_k.k3").alias("k3"), F.col("k_zip").alias("seg_zip"), "range_id", "line_id", "side",
+                       "geoid", "from_number", "to_number", "from_lon", "from_lat", "to_lon", "to_lat", "lo", "hi",
+                       "parity", "seg_exact", "seg_address"))
+
+
+def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id", **join_opts) -> DataFrame:
+    """Every request with each matching segment row (null when none).
+
+    Each request is probed twice, by (name, ZIP) and by (name, city, state),
+    in one left join; a city-and-state match whose ZIP also agrees is left to
+    the ZIP probe, so each segment row counts once. Requests without any
+    candidate keep one row with a null ``range_id``.
+    """
+    req = prepare_requests(requests, id_col)
+    probes = F.array(
+        F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3")),
+        F.struct(F.lit("place").alias("kind"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3")))
+    probe = (req.withColumn("_k", F.explode(probes))
+                .select("rid", "h", "req_exact", F.col("k_zip").alias("req_zip"), F.col("_k.kind").alias("kind"),
+                        F.col("k_name").alias("k1"), F.col("_k.k2").alias("k2"), F.col("_k.k3").alias("k3")))
     in_range = ((F.col("b.h") >= F.col("s.lo")) & (F.col("b.h") <= F.col("s.hi"))
                 & (F.pmod(F.col("b.h"), F.lit(2)) == F.col("s.parity")))
-    by_zip_seg = seg.drop("k_city", "k_state").filter(F.col("k_zip").isNotNull())
-    by_zip = lookup_join(req.drop("k_city", "k_state"), by_zip_seg, ["k_name", "k_zip"], "inner",
-                         in_range, salt_from=["rid"], **join_opts).withColumn("zip_match", F.lit(True))
-    other_zip = ~F.coalesce(F.col("s.seg_zip") == F.col("b.k_zip"), F.lit(False))
-    by_place_seg = seg.withColumnRenamed("k_zip", "seg_zip").filter(
-        F.col("k_city").isNotNull() & F.col("k_state").isNotNull())
-    by_place = lookup_join(req, by_place_seg, ["k_name", "k_city", "k_state"], "inner",
-                           in_range & other_zip, salt_from=["rid"], **join_opts
-                           ).withColumn("zip_match", F.lit(False))
-    cols = ["rid", "h", "req_exact", "zip_match", "range_id", "line_id", "side", "geoid",
-            "from_number", "to_number", "from_lon", "from_lat", "to_lon", "to_lat", "seg_exact", "seg_address"]
-    both = by_zip.select(*cols).unionByName(by_place.select(*cols))
+    disjoint = (F.col("b.kind") == "zip") | ~F.coalesce(F.col("s.seg_zip") == F.col("b.req_zip"), F.lit(False))
+    j = lookup_join(probe, _keyed_segments(segments), ["kind", "k1", "k2", "k3"], "left", in_range & disjoint,
+                    salt_from=["rid", "kind"], **join_opts)
     span = F.col("to_number") - F.col("from_number")
     t = F.when(span == 0, F.lit(0.5)).otherwise((F.col("h") - F.col("from_number")) / span)
-    exact = F.col("zip_match") & (F.col("req_exact") == F.concat(F.col("h").cast("string"), F.lit(" "),
-                                                                   F.col("seg_exact")))
-    return both.select(
-        "rid", "zip_match", "range_id", "line_id", "side", "geoid",
+    zip_match = F.col("kind") == "zip"
+    exact = zip_match & (F.col("req_exact") == F.concat(F.col("h").cast("string"), F.lit(" "), F.col("seg_exact")))
+    return j.select(
+        "rid", zip_match.alias("zip_match"), "range_id", "line_id", "side", "geoid",
         (F.col("from_lon") + t * (F.col("to_lon") - F.col("from_lon"))).alias("lon"),
         (F.col("from_lat") + t * (F.col("to_lat") - F.col("from_lat"))).alias("lat"),
         F.when(exact, "Exact").otherwise("Non_Exact").alias("match_type"),
@@ -91,7 +107,7 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
 
 def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
             best_candidate: bool = False, **join_opts) -> DataFrame:
-    """One result row per request.
+    """One result row per request (``requests`` holds one row per id).
 
     By default exactly one candidate gives ``Match``, several ``Tie`` and none
     ``No_Match``; details are filled only for ``Match``. With
@@ -100,13 +116,10 @@ def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
     then side L before R.
     """
     cand = candidates(requests, segments, id_col, **join_opts)
-    detail = F.struct(
+    detail = F.when(F.col("range_id").isNotNull(), F.struct(
         F.when(F.col("zip_match"), 0).otherwise(1).alias("o_zip"),
-        "line_id", "side", "range_id", "match_type", "lon", "lat", "geoid", "matched_address")
-    found = cand.select("rid", F.lit(1).alias("_n"), detail.alias("_c"))
-    base = requests.select(F.col(id_col).alias("rid"), F.lit(0).alias("_n"),
-                           F.lit(None).cast(found.schema["_c"].dataType).alias("_c"))
-    g = found.unionByName(base).groupBy("rid").agg(F.sum("_n").alias("n"), F.min("_c").alias("c"))
+        "line_id", "side", "range_id", "match_type", "lon", "lat", "geoid", "matched_address"))
+    g = cand.groupBy("rid").agg(F.count("range_id").alias("n"), F.min(detail).alias("c"))
     if best_candidate:
         status = F.when(F.col("n") >= 1, "Match").otherwise("No_Match")
         show = F.col("n") >= 1
