@@ -54,9 +54,12 @@ def enrich_in_batches(requests: DataFrame, client: Callable[[pd.DataFrame], pd.D
     gives every row of that chunk status ``Error`` and the message as detail.
     """
     ship_package(requests.sparkSession)
+    spark = requests.sparkSession
     chunked = assign_chunks(requests, "request_id", chunk_rows)
-    n_chunks = chunked.agg(F.max("chunk")).first()[0]
-    parts = max(1, int(n_chunks or 0) + 1)
+    n_chunks = int(chunked.agg(F.max("chunk")).first()[0] or 0) + 1
+    # Many chunks share a partition; sorted by chunk, a task holds one chunk
+    # at a time however many it processes.
+    parts = max(1, min(n_chunks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     by_chunk = chunked.repartition(parts, "chunk").sortWithinPartitions("chunk")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

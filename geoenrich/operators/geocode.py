@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.street import canonical_street, canonical_text, exact_text, house_and_name
-from geoenrich.operators.joins import lookup_join
+from geoenrich.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 
 RESULT_COLUMNS = ("match_status", "match_type", "line_id", "side", "lon", "lat", "geoid")
 
@@ -81,6 +81,9 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     the ZIP probe, so each segment row counts once. Requests without any
     candidate keep one row with a null ``range_id``.
     """
+    if "broadcast" not in join_opts:
+        # Two key rows per segment row; the raw table count reads only footers.
+        join_opts["broadcast"] = 2 * segments.count() <= join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS)
     req = prepare_requests(requests, id_col)
     probes = F.array(
         F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3")),
