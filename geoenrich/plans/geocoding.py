@@ -262,3 +262,56 @@ def geocode_all_profiles(spark: SparkSession, tables: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return _write(spark, out, "published-all")
+
+
+def unmatched_by_zip(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the first geocoding pass fails: per five-character canonical ZIP
+    of the requests, how many requests there are, how many tie and how many
+    find no segment, and the failing share in percent."""
+    from geoenrich.functions.street import canonical_text
+    req = intake_requests(spark, tables)
+    res = gc.geocode(req, read_table(spark, tables, "street_segments"))
+    z = req.select("intake_id", F.substring(canonical_text(F.col("zip")), 1, 5).alias("zip5"))
+    j = res.join(z, "intake_id")
+    g = j.groupBy("zip5").agg(F.count("*").alias("requests"),
+                              F.count_if(F.col("match_status") == "Tie").alias("ties"),
+                              F.count_if(F.col("match_status") == "No_Match").alias("no_match"))
+    failing = (F.col("ties") + F.col("no_match")).cast("decimal(38,0)") * 100 / F.col("requests").cast("decimal(38,0)")
+    return g.withColumn("failing_percent", F.round(failing, 2).cast("double"))
+
+
+UNMATCHED_BY_ZIP_SQL = _CANDIDATE_CTES + f"""
+, status AS (
+  SELECT q.intake_id, CASE WHEN n = 1 THEN 'Match' WHEN n > 1 THEN 'Tie' ELSE 'No_Match' END AS s,
+    substring({_canon('q.ZIP')}, 1, 5) AS zip5
+  FROM req q LEFT JOIN (SELECT intake_id, count(*) AS n FROM cand GROUP BY intake_id) x ON x.intake_id = q.intake_id)
+SELECT zip5, count(*) AS requests, count(*) FILTER (WHERE s = 'Tie') AS ties,
+  count(*) FILTER (WHERE s = 'No_Match') AS no_match,
+  round(100.0 * (count(*) FILTER (WHERE s <> 'Match')) / count(*), 2) AS failing_percent
+FROM status GROUP BY zip5
+"""
+
+
+def ambiguous_street_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Street ranges published under more than one line: the same canonical
+    street, side, ZIP, city, state and number range on several line ids,
+    which makes every address in the range a tie."""
+    from geoenrich.functions.street import canonical_text
+    s = read_table(spark, tables, "street_segments")
+    keyed = s.select("line_id", canonical_street(F.col("street")).alias("street_key"), "side", "zip",
+                     canonical_text(F.col("city")).alias("city_key"), canonical_text(F.col("state")).alias("state_key"),
+                     F.least("from_number", "to_number").alias("lo"), F.greatest("from_number", "to_number").alias("hi"))
+    g = keyed.groupBy("street_key", "side", "zip", "city_key", "state_key", "lo", "hi").agg(
+        F.count_distinct("line_id").alias("lines"), F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"))
+    return g.filter(F.col("lines") > 1)
+
+
+AMBIGUOUS_STREET_RANGES_SQL = f"""
+SELECT street_key, side, zip, city_key, state_key, lo, hi, count(DISTINCT line_id) AS lines,
+  min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM (SELECT line_id, {_canon_street('street')} AS street_key, side, zip, {_canon('city')} AS city_key,
+  {_canon('state')} AS state_key, least(from_number, to_number) AS lo, greatest(from_number, to_number) AS hi
+  FROM street_segments)
+GROUP BY street_key, side, zip, city_key, state_key, lo, hi HAVING count(DISTINCT line_id) > 1
+"""

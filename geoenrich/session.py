@@ -78,21 +78,19 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
     Executor-side operators (``mapInPandas``) unpickle functions of this
-    package. Where the package is not installed on the workers, a zip of it
-    is written under the shared folder and added with ``addPyFile``, once per
-    application.
+    package. On a cluster the package is installed on the workers like any
+    dependency; a local session gets a zip of it, written under the shared
+    folder and added with ``addPyFile``, once per application.
     """
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _shipped:
+    if sc.applicationId in _shipped or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     target = new_work_dir(spark, "pyfiles")
     local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="geoenrich-pyfiles-")
     os.makedirs(local, exist_ok=True)
     archive = os.path.join(local, "geoenrich.zip")
     with zipfile.ZipFile(archive, "w") as z:

@@ -38,8 +38,7 @@ def sf001(data_dir):
 
 @pytest.fixture(scope="session")
 def odd(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, "odd")
 
 
 def one_col(spark, values, name="v"):

@@ -69,3 +69,11 @@ def test_plan_has_no_cartesian_product(frames):
     req, seg = frames
     plan = geocode(req, seg, broadcast=False)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_odd_tables_one_result_per_request(spark, odd):
+    from geoenrich.plans import geocoding
+    req = geocoding.intake_requests(spark, odd)
+    out = geocoding.geocode_addresses(spark, odd)
+    assert out.count() == req.count() == out.select("intake_id").distinct().count()
+    assert out.filter(F.col("match_status").isNull()).count() == 0
