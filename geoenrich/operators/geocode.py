@@ -43,12 +43,12 @@ def prepare_segments(segments: DataFrame) -> DataFrame:
     )
 
 
-def prepare_requests(requests: DataFrame, id_col: str = "intake_id") -> DataFrame:
+def prepare_requests(requests: DataFrame, id_col: str = "intake_id", carry: list[str] = ()) -> DataFrame:
     """Requests (id, street, city, state, zip) with canonical keys."""
     house, name = house_and_name(F.col("street"))
     zip5 = F.substring(canonical_text(F.col("zip")), 1, 5)
     return requests.select(
-        F.col(id_col).alias("rid"),
+        F.col(id_col).alias("rid"), *carry,
         house.alias("h"),
         name.alias("k_name"),
         F.when(zip5 != "", zip5).alias("k_zip"),
@@ -73,7 +73,8 @@ def _keyed_segments(segments: DataFrame) -> DataFrame:
                        "parity", "seg_exact", "seg_address"))
 
 
-def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id", **join_opts) -> DataFrame:
+def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id", carry: list[str] = (),
+               **join_opts) -> DataFrame:
     """Every request with each matching segment row (null when none).
 
     Each request is probed twice, by (name, ZIP) and by (name, city, state),
@@ -84,12 +85,12 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     if "broadcast" not in join_opts:
         # Two key rows per segment row; the raw table count reads only footers.
         join_opts["broadcast"] = 2 * segments.count() <= join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS)
-    req = prepare_requests(requests, id_col)
+    req = prepare_requests(requests, id_col, carry)
     probes = F.array(
         F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3")),
         F.struct(F.lit("place").alias("kind"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3")))
     probe = (req.withColumn("_k", F.explode(probes))
-                .select("rid", "h", "req_exact", F.col("k_zip").alias("req_zip"), F.col("_k.kind").alias("kind"),
+                .select("rid", *carry, "h", "req_exact", F.col("k_zip").alias("req_zip"), F.col("_k.kind").alias("kind"),
                         F.col("k_name").alias("k1"), F.col("_k.k2").alias("k2"), F.col("_k.k3").alias("k3")))
     in_range = ((F.col("b.h") >= F.col("s.lo")) & (F.col("b.h") <= F.col("s.hi"))
                 & (F.pmod(F.col("b.h"), F.lit(2)) == F.col("s.parity")))
@@ -101,7 +102,7 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     zip_match = F.col("kind") == "zip"
     exact = zip_match & (F.col("req_exact") == F.concat(F.col("h").cast("string"), F.lit(" "), F.col("seg_exact")))
     return j.select(
-        "rid", zip_match.alias("zip_match"), "range_id", "line_id", "side", "geoid",
+        "rid", *carry, zip_match.alias("zip_match"), "range_id", "line_id", "side", "geoid",
         (F.col("from_lon") + t * (F.col("to_lon") - F.col("from_lon"))).alias("lon"),
         (F.col("from_lat") + t * (F.col("to_lat") - F.col("from_lat"))).alias("lat"),
         F.when(exact, "Exact").otherwise("Non_Exact").alias("match_type"),
@@ -109,8 +110,9 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
 
 
 def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
-            best_candidate: bool = False, **join_opts) -> DataFrame:
-    """One result row per request (``requests`` holds one row per id).
+            best_candidate: bool = False, carry: list[str] = (), **join_opts) -> DataFrame:
+    """One result row per request (``requests`` holds one row per id);
+    ``carry`` names request columns passed through to the result.
 
     By default exactly one candidate gives ``Match``, several ``Tie`` and none
     ``No_Match``; details are filled only for ``Match``. With
@@ -118,11 +120,12 @@ def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
     ZIP matches before city-and-state matches, then the smallest line id,
     then side L before R.
     """
-    cand = candidates(requests, segments, id_col, **join_opts)
+    cand = candidates(requests, segments, id_col, carry, **join_opts)
     detail = F.when(F.col("range_id").isNotNull(), F.struct(
         F.when(F.col("zip_match"), 0).otherwise(1).alias("o_zip"),
         "line_id", "side", "range_id", "match_type", "lon", "lat", "geoid", "matched_address"))
-    g = cand.groupBy("rid").agg(F.count("range_id").alias("n"), F.min(detail).alias("c"))
+    g = cand.groupBy("rid").agg(*[F.first(c).alias(c) for c in carry], F.count("range_id").alias("n"),
+                                F.min(detail).alias("c"))
     if best_candidate:
         status = F.when(F.col("n") >= 1, "Match").otherwise("No_Match")
         show = F.col("n") >= 1
@@ -130,7 +133,7 @@ def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
         status = F.when(F.col("n") == 1, "Match").when(F.col("n") > 1, "Tie").otherwise("No_Match")
         show = F.col("n") == 1
     return g.select(
-        F.col("rid").alias(id_col), status.alias("match_status"),
+        F.col("rid").alias(id_col), *carry, status.alias("match_status"),
         F.when(show, F.col("c.match_type")).alias("match_type"),
         F.when(show, F.col("c.line_id")).alias("line_id"),
         F.when(show, F.col("c.side")).alias("side"),

@@ -25,6 +25,7 @@ from geoenrich.functions.street import canonical_street, house_and_name
 from geoenrich.functions.text import collapse_ws, strip_ws
 from geoenrich.operators.geocode import geocode
 from geoenrich.operators.joins import lookup_join
+from geoenrich.session import materialize
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -148,7 +149,9 @@ def fuzzy_street_tier(requests: DataFrame, segments: DataFrame, id_col: str = "i
     number) and that distance."""
     house, name = house_and_name(F.col("street"))
     zip5 = F.substring(strip_ws(F.col("zip")), 1, 5)
-    req = requests.select(id_col, house.alias("house"), name.alias("name"), zip5.alias("zip"))
+    # The request keys feed both the name search and the join back: materialize
+    # them once instead of reading and deduplicating the requests twice.
+    req = materialize(requests.select(id_col, house.alias("house"), name.alias("name"), zip5.alias("zip")))
     names = segments.select(F.trim("zip").alias("zip"), canonical_street(F.col("street")).alias("known")).filter(
         F.col("zip").isNotNull() & F.col("known").isNotNull())
     zips = names.select("zip").distinct()
@@ -171,8 +174,10 @@ def repair_unusable(first: DataFrame, usable: DataFrame, segments: DataFrame,
     gave no street; all proposals are geocoded once and only single matches
     are patched in as ``Match (AI Corrected - <tier>)``.
 
-    ``first`` is the first-pass result keyed by ``rid``.
+    ``first`` is the first-pass result keyed by ``rid``. It and ``usable``
+    feed several branches, so both are materialized once.
     """
+    first, usable = materialize(first), materialize(usable)
     failed = first.filter(is_retryable(F.col("match_status"))).select("rid")
     t1 = _proposals(usable, tiers[0]).join(failed, "rid", "left_semi").withColumn("tier", F.lit(tiers[0]))
     t2 = (_proposals(usable, tiers[1]).join(failed, "rid", "left_semi").join(t1.select("rid"), "rid", "left_anti")
@@ -187,7 +192,9 @@ def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
                      tiers: tuple[str, str] = ("Flash", "Pro")) -> DataFrame:
     """Policy 2: each failure tries tier 1's proposal geocoded at once to its
     first-ranked candidate; tier 2 runs whenever tier 1 did not lead to a
-    match."""
+    match. ``first`` and ``usable`` are materialized once, as both feed
+    several branches."""
+    first, usable = materialize(first), materialize(usable)
     remaining = first.filter(is_retryable(F.col("match_status"))).select("rid")
     fixed = None
     for tier in tiers:

@@ -16,7 +16,7 @@ from geoenrich.operators import geocode as gc
 from geoenrich.operators import geography, metrics, prepare, publish, repair
 from geoenrich.operators.prepare import SourceProfile
 from geoenrich.plans.sqlparts import has_text, strip
-from geoenrich.session import new_work_dir, read_table
+from geoenrich.session import materialize, new_work_dir, read_table
 
 log = logging.getLogger(__name__)
 
@@ -166,11 +166,10 @@ FROM req r JOIN best b ON b.intake_id = r.intake_id
 def geocode_corrected_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Second pass: usable corrections geocoded, keeping single matches."""
     u = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
-    props = u.withColumn("proposal", F.concat_ws("|", F.col("request_id").cast("string"), F.col("tier")))
+    props = u.withColumn("proposal", F.struct("request_id", "tier", "reply_id"))
     g = gc.geocode(props.select("proposal", "street", "city", "state", "zip"),
                    read_table(spark, tables, "street_segments"), id_col="proposal")
-    hit = g.filter(F.col("match_status") == "Match").join(props.select("proposal", "request_id", "tier", "reply_id"),
-                                                            "proposal")
+    hit = g.filter(F.col("match_status") == "Match").select("proposal.*", "*")
     return hit.select("request_id", "tier", "reply_id", "match_type", "line_id", "side", "lon", "lat", "geoid",
                       "matched_address")
 
@@ -225,7 +224,7 @@ def run_profile(spark: SparkSession, tables: str, source: DataFrame, profile: So
     req = prepare.one_row_per_key(req, key, ["street", "city", "state", "zip"])
     first = gc.geocode(req, segments, id_col=key).withColumnRenamed(key, "rid")
     usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
-    final = repair.repair_unusable(first, usable, segments).withColumnRenamed("rid", key)
+    final = materialize(repair.repair_unusable(first, usable, segments).withColumnRenamed("rid", key))
     return publish_geocoded(final, source, read_table(spark, tables, "census_blocks"), key, profile.dataset_label,
                             run_date)
 
@@ -269,11 +268,9 @@ def unmatched_by_zip(spark: SparkSession, tables: str) -> DataFrame:
     of the requests, how many requests there are, how many tie and how many
     find no segment, and the failing share in percent."""
     from geoenrich.functions.street import canonical_text
-    req = intake_requests(spark, tables)
-    res = gc.geocode(req, read_table(spark, tables, "street_segments"))
-    z = req.select("intake_id", F.substring(canonical_text(F.col("zip")), 1, 5).alias("zip5"))
-    j = res.join(z, "intake_id")
-    g = j.groupBy("zip5").agg(F.count("*").alias("requests"),
+    req = intake_requests(spark, tables).withColumn("zip5", F.substring(canonical_text(F.col("zip")), 1, 5))
+    res = gc.geocode(req, read_table(spark, tables, "street_segments"), carry=["zip5"])
+    g = res.groupBy("zip5").agg(F.count("*").alias("requests"),
                               F.count_if(F.col("match_status") == "Tie").alias("ties"),
                               F.count_if(F.col("match_status") == "No_Match").alias("no_match"))
     failing = (F.col("ties") + F.col("no_match")).cast("decimal(38,0)") * 100 / F.col("requests").cast("decimal(38,0)")
