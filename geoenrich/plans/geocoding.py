@@ -237,11 +237,10 @@ def _write(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 def geocode_profile_batch(spark: SparkSession, tables: str) -> DataFrame:
     """The demographics profile end to end; the published table is written
-    and read back, and the run's match rate is logged."""
+    and read back."""
     profiles = prepare.load_profiles(read_table(spark, tables, "source_profiles"))
     intake = read_table(spark, tables, "intake_records")
-    published = _write(spark, run_profile(spark, tables, intake, profiles["demographics"], "intake_id"), "published")
-    return published
+    return _write(spark, run_profile(spark, tables, intake, profiles["demographics"], "intake_id"), "published")
 
 
 def geocode_all_profiles(spark: SparkSession, tables: str) -> DataFrame:

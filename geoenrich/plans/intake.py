@@ -12,7 +12,7 @@ from geoenrich.functions.replies import csv_fields
 from geoenrich.operators import metrics, prepare, publish
 from geoenrich.operators.prepare import SourceProfile
 from geoenrich.operators.repair import parse_replies, rule_tier
-from geoenrich.plans.sqlparts import CORRECTED, FIELDS, WS, clean, has_text, json_text, reply_object, strip
+from geoenrich.plans.sqlparts import CORRECTED, FIELDS, WS, clean, has_text, json_text, reply_object, strip, title
 from geoenrich.session import read_table
 
 # The demographics source as landed: its columns map one to one.
@@ -61,6 +61,9 @@ def normalize_case(spark: SparkSession, tables: str) -> DataFrame:
                                          F.upper("STATE").alias("state"))
 
 
+NORMALIZE_CASE_SQL = f"SELECT intake_id, {title('CITY')} AS city, upper(STATE) AS state FROM intake_records"
+
+
 def flag_plausible_street(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each intake street holds both a letter and a digit."""
     return _intake(spark, tables).select("intake_id", text.looks_like_street(F.col("ADDRESS")).alias("plausible"))
@@ -107,6 +110,10 @@ def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
     return req.select("intake_id", "ADDRESS", "CITY", "STATE", "ZIP").orderBy("intake_id").limit(5)
 
 
+PREVIEW_ROWS_SQL = (f"SELECT intake_id, ADDRESS, CITY, STATE, ZIP FROM intake_records WHERE {has_text('ADDRESS')} "
+                    f"ORDER BY intake_id LIMIT 5")
+
+
 def dedupe_replayed_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct intake rows over all columns, with their number of copies."""
     df = _intake(spark, tables)

@@ -8,6 +8,7 @@ DuckDB SQL over the same tables; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from geoenrich.operators.repair import attach_tier
 from geoenrich.plans.sqlparts import DECODED, FIELDS, MATCHED, pad, whole_number as sql_whole
 from geoenrich.session import new_work_dir, read_table
 
+log = logging.getLogger(__name__)
+
 # Run date stamped on published rows by the sample publishing job.
 PUBLISH_DATE = dt.date(2025, 1, 15)
 
@@ -126,6 +129,14 @@ def render_repair_prompt(spark: SparkSession, tables: str) -> DataFrame:
     return g.select("input_address", "requests", render_prompt(F.col("input_address")).alias("prompt"))
 
 
+RENDER_REPAIR_PROMPT_SQL = (
+    "SELECT input_address, count(*) AS requests, 'Correct this United States postal address so a geocoder can "
+    "match it:' || chr(10) || '\"' || input_address || '\"' || chr(10) || 'Answer with a single JSON object with "
+    "exactly the keys \"street\", \"city\", \"state\" and \"zip\". Use an empty string \"\" for any part you "
+    "cannot determine, and write nothing outside the JSON object.' || chr(10) AS prompt "
+    f"FROM {DECODED} WHERE match_status IN ('No_Match', 'Tie') GROUP BY input_address")
+
+
 def join_results_to_source(spark: SparkSession, tables: str) -> DataFrame:
     """Reply lines paired with the intake rows they answer."""
     d = _decoded(spark, tables).select("reply_id", whole_number(F.col("unique_id")).alias("intake_id"), "match_status")
@@ -183,8 +194,7 @@ def publish_final_results(spark: SparkSession, tables: str) -> DataFrame:
     final.write.mode("errorifexists").parquet(out)
     written = spark.read.parquet(out)
     rate = metrics.match_rate(d).first()
-    spark.sparkContext.setJobDescription(
-        f"published {rate['matched']} of {rate['total']} replies ({rate['percent']}%) to {out}")
+    log.info("published %s of %s replies (%s%%) to %s", rate["matched"], rate["total"], rate["percent"], out)
     return written
 
 

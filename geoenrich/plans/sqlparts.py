@@ -76,3 +76,23 @@ def lon(coords: str) -> str:
 
 def lat(coords: str) -> str:
     return f"CAST({strip(f'split_part({coords}, chr(44), 2)')} AS DOUBLE)"
+
+
+def title(x: str) -> str:
+    """Letters upper-cased after a non-letter or at the start, lower elsewhere."""
+    return (f"(CASE WHEN {x} IS NOT NULL THEN array_to_string(list_transform(regexp_extract_all({x}, '(\\pL+|\\PL+)', 1), "
+            f"lambda r: CASE WHEN regexp_matches(r, '^\\pL') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') END)")
+
+
+def clean_zip(x: str) -> str:
+    z = clean(x)
+    num = f"regexp_replace(split_part({z}, '.', 1), '^0+([0-9])', '\\1')"
+    return (f"(CASE WHEN regexp_full_match({z}, '[0-9]+(\\.0+)?') THEN "
+            f"lpad({num}, CAST(greatest(length({num}), 5) AS INTEGER), '0') "
+            f"ELSE regexp_extract_all({z}, '\\b([0-9]{{5}})\\b', 1)[-1] END)")
+
+
+def normalize_state(x: str, default: str = "MI") -> str:
+    s = f"upper({clean(x)})"
+    return (f"(CASE WHEN {s} IS NULL THEN '{default}' WHEN {s} IN ('MICHIGAN', 'MI', 'MICH', 'MICH.') THEN 'MI' "
+            f"WHEN regexp_full_match({s}, '\\pL\\pL') THEN {s} ELSE '{default}' END)")
