@@ -117,13 +117,17 @@ def build_requests(df: DataFrame, profile: SourceProfile, id_col: str, id_name:
 
 
 def one_row_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per ``key``: the first by ``order``, then by all other columns.
+    """One row per ``key``: the first by ``order``; among rows tied on it, the
+    one with the fewest nulls in the other columns, then the smallest values
+    of those columns in order (nulls first).
 
     A grouped ``min`` of a struct, so map-side partial aggregation collapses a
     hot key before the shuffle.
     """
     rest = [c for c in df.columns if c != key and c not in order]
-    picked = F.min(F.struct(*[F.col(f"`{c}`") for c in order + rest])).alias("_row")
+    nulls = sum((F.col(f"`{c}`").isNull().cast("int") for c in rest), F.lit(0)).alias("_nulls")
+    picked = F.min(F.struct(*[F.col(f"`{c}`") for c in order], nulls,
+                            *[F.col(f"`{c}`") for c in rest])).alias("_row")
     return df.groupBy(key).agg(picked).select(key, *[F.col("_row")[c].alias(c) for c in order + rest])
 
 

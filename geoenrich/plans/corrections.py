@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.functions.replies import is_retryable
-from geoenrich.operators import enrich, prepare, publish, repair
-from geoenrich.plans.geocoding import FIRST_LANDING, _canon_street
-from geoenrich.plans.sqlparts import has_text, json_text, reply_object, strip
+from geoenrich.operators import enrich, publish, repair
+from geoenrich.plans.geocoding import first_landed, first_landed_sql
+from geoenrich.plans.sqlparts import json_text, reply_object, strip
 from geoenrich.session import read_table
 
 
@@ -44,9 +44,7 @@ def usable_corrections(spark: SparkSession, tables: str) -> DataFrame:
 
 def apply_address_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Intake addresses overwritten by each request's latest parsed correction."""
-    intake = read_table(spark, tables, "intake_records").select("intake_id", *FIRST_LANDING, "ADDRESS", "CITY",
-                                                                "STATE", "ZIP")
-    base = prepare.one_row_per_key(intake, "intake_id", FIRST_LANDING).select(
+    base = first_landed(read_table(spark, tables, "intake_records")).select(
         "intake_id", F.col("ADDRESS").alias("street"), F.col("CITY").alias("city"), F.col("STATE").alias("state"),
         F.col("ZIP").alias("zip"))
     return repair.apply_corrections(base, read_table(spark, tables, "repair_replies"))
@@ -59,9 +57,7 @@ def _patched(k, base):
 APPLY_ADDRESS_CORRECTIONS_SQL = (
     f"SELECT b.intake_id, {_patched('street', 'b.ADDRESS')}, {_patched('city', 'b.CITY')}, {_patched('state', 'b.STATE')}, "
     f"{_patched('zip', 'b.ZIP')}, o IS NOT NULL AS patched FROM "
-    f"(SELECT intake_id, arg_min(ADDRESS, (landed_at, source_file, row_in_file)) AS ADDRESS, "
-    f"arg_min(CITY, (landed_at, source_file, row_in_file)) AS CITY, arg_min(STATE, (landed_at, source_file, row_in_file)) "
-    f"AS STATE, arg_min(ZIP, (landed_at, source_file, row_in_file)) AS ZIP FROM intake_records GROUP BY intake_id) b "
+    f"{first_landed_sql()} b "
     f"LEFT JOIN (SELECT request_id, {reply_object('t')} AS o FROM (SELECT request_id, arg_max(reply_text, "
     f"(replied_at, reply_id)) AS t FROM repair_replies GROUP BY request_id)) p ON p.request_id = b.intake_id")
 

@@ -13,7 +13,7 @@ from geoenrich.functions.coords import render_point
 from geoenrich.functions.fips import split_block_geoid
 from geoenrich.functions.street import canonical_street, house_and_name
 from geoenrich.operators import geocode as gc
-from geoenrich.operators import geography, metrics, prepare, publish, repair
+from geoenrich.operators import geography, prepare, publish, repair
 from geoenrich.operators.prepare import SourceProfile
 from geoenrich.plans.sqlparts import has_text, strip
 from geoenrich.session import materialize, new_work_dir, read_table
@@ -27,6 +27,24 @@ RUN_DATE = dt.date(2025, 1, 15)
 FIRST_LANDING = ["landed_at", "source_file", "row_in_file"]
 
 
+def first_landed(intake: DataFrame) -> DataFrame:
+    """One intake row per id with its address fields: the first landing,
+    then the most complete copy (see ``prepare.one_row_per_key``)."""
+    rows = intake.select("intake_id", *FIRST_LANDING, "ADDRESS", "CITY", "STATE", "ZIP")
+    return prepare.one_row_per_key(rows, "intake_id", FIRST_LANDING)
+
+
+# The same pick in SQL: a window order over the copies of one intake id.
+FIRST_LANDED_ORDER = ("landed_at, source_file, row_in_file, CAST(ADDRESS IS NULL AS INT) + CAST(CITY IS NULL AS INT) "
+                      "+ CAST(STATE IS NULL AS INT) + CAST(ZIP IS NULL AS INT), ADDRESS NULLS FIRST, CITY NULLS FIRST, "
+                      "STATE NULLS FIRST, ZIP NULLS FIRST")
+
+
+def first_landed_sql(where: str = "TRUE") -> str:
+    return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY intake_id ORDER BY {FIRST_LANDED_ORDER}) AS _rn "
+            f"FROM intake_records WHERE {where}) WHERE _rn = 1)")
+
+
 def intake_requests(spark: SparkSession, tables: str) -> DataFrame:
     """One geocoding request per distinct intake id with a non-blank street.
 
@@ -34,8 +52,7 @@ def intake_requests(spark: SparkSession, tables: str) -> DataFrame:
     landing wins.
     """
     intake = read_table(spark, tables, "intake_records")
-    rows = prepare.drop_blank_street(intake, "ADDRESS").select("intake_id", *FIRST_LANDING, "ADDRESS", "CITY", "STATE", "ZIP")
-    one = prepare.one_row_per_key(rows, "intake_id", FIRST_LANDING)
+    one = first_landed(prepare.drop_blank_street(intake, "ADDRESS"))
     return one.select("intake_id", F.col("ADDRESS").alias("street"), F.col("CITY").alias("city"),
                       F.col("STATE").alias("state"), F.col("ZIP").alias("zip"))
 
@@ -64,10 +81,7 @@ def _exact(x):
 
 
 _CANDIDATE_CTES = f"""
-WITH req AS (
-  SELECT intake_id, ADDRESS, CITY, STATE, ZIP FROM (
-    SELECT *, row_number() OVER (PARTITION BY intake_id ORDER BY landed_at, source_file, row_in_file, ADDRESS, CITY,
-      STATE, ZIP) AS rn FROM intake_records WHERE {has_text('ADDRESS')}) WHERE rn = 1),
+WITH req AS (SELECT intake_id, ADDRESS, CITY, STATE, ZIP FROM {first_landed_sql(has_text('ADDRESS'))}),
 rk AS (
   SELECT intake_id, ADDRESS, k, CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+')
       THEN TRY_CAST(split_part(k, ' ', 1) AS BIGINT) END AS h,
@@ -115,8 +129,7 @@ FROM req q LEFT JOIN (SELECT intake_id, arg_min(cand, (NOT zip_match, line_id, s
 
 def canonical_street_key(spark: SparkSession, tables: str) -> DataFrame:
     """House number and canonical street name of intake rows and segments."""
-    intake = read_table(spark, tables, "intake_records").select("intake_id", *FIRST_LANDING, "ADDRESS")
-    one = prepare.one_row_per_key(intake, "intake_id", FIRST_LANDING)
+    one = first_landed(read_table(spark, tables, "intake_records"))
     house, name = house_and_name(F.col("ADDRESS"))
     a = one.select(F.lit("intake").alias("src"), F.col("intake_id").alias("id"), house.alias("house"), name.alias("name"))
     s = read_table(spark, tables, "street_segments").select(
@@ -130,8 +143,7 @@ SELECT 'intake' AS src, intake_id AS id,
   CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN TRY_CAST(split_part(k, ' ', 1) AS BIGINT) END AS house,
   CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN
     (CASE WHEN strpos(k, ' ') > 0 THEN substring(k, strpos(k, ' ') + 1) ELSE '' END) ELSE k END AS name
-FROM (SELECT intake_id, {_canon_street('ADDRESS')} AS k FROM (SELECT intake_id, arg_min(ADDRESS, (landed_at, source_file,
-  row_in_file)) AS ADDRESS FROM intake_records GROUP BY intake_id))
+FROM (SELECT intake_id, {_canon_street('ADDRESS')} AS k FROM {first_landed_sql()})
 UNION ALL
 SELECT 'segment', range_id, NULL, {_canon_street('street')} FROM street_segments
 """
@@ -148,9 +160,7 @@ WITH req AS (
     CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN
       (CASE WHEN strpos(k, ' ') > 0 THEN substring(k, strpos(k, ' ') + 1) ELSE '' END) ELSE k END AS name, zip5
   FROM (SELECT intake_id, {_canon_street('ADDRESS')} AS k, substring({strip('ZIP')}, 1, 5) AS zip5
-    FROM (SELECT intake_id, arg_min(ADDRESS, (landed_at, source_file, row_in_file)) AS ADDRESS,
-      arg_min(ZIP, (landed_at, source_file, row_in_file)) AS ZIP FROM intake_records WHERE {has_text('ADDRESS')}
-      GROUP BY intake_id))),
+    FROM {first_landed_sql(has_text('ADDRESS'))})),
 known AS (SELECT DISTINCT trim(zip) AS zip, {_canon_street('street')} AS known FROM street_segments WHERE zip IS NOT NULL),
 best AS (
   SELECT r.intake_id, arg_min(k.known, (levenshtein(r.name, k.known), k.known)) AS best_name,

@@ -122,7 +122,8 @@ def dedupe_replayed_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 DEDUPE_REPLAYED_ROWS_SQL = ("SELECT intake_id, source_file, row_in_file, ADDRESS, ZIP, count(*) AS copies FROM intake_records "
-                            "GROUP BY ALL")
+                            "GROUP BY intake_id, source_file, row_in_file, ADDRESS, CITY, STATE, ZIP, dateingested, "
+                            "patient_ref, dataset, phone, notes, landed_at")
 
 
 def assign_row_id(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.functions.fips import PART_WIDTHS, compose_block, compose_tract, pad_part
-from geoenrich.functions.replies import csv_fields, is_matched, is_retryable, render_prompt, whole_number
+from geoenrich.functions.replies import csv_fields, is_retryable, render_prompt, whole_number
 from geoenrich.operators import metrics, publish
 from geoenrich.operators.repair import attach_tier
 from geoenrich.plans.sqlparts import DECODED, FIELDS, MATCHED, pad, whole_number as sql_whole

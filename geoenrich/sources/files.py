@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoenrich.functions.text import MISSING_TOKENS, strip_ws
+from geoenrich.functions.text import MISSING_TOKENS
 
 # Reader options: quoted fields may span lines; doubled quotes escape a quote;
 # values are never trimmed.

@@ -6,7 +6,6 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pytest
-from pyspark.sql import functions as F
 
 from geoenrich.sources import files
 
