@@ -54,11 +54,14 @@ def whole_number(c: Column) -> Column:
 
 
 def is_matched(status: Column) -> Column:
-    return F.coalesce(status.isin(*MATCHED_STATUSES), F.lit(False))
+    """Published-match test for filters and counts (null status: not kept).
+    A plain ``IN`` so that Parquet scans can push it down."""
+    return status.isin(*MATCHED_STATUSES)
 
 
 def is_retryable(status: Column) -> Column:
-    return F.coalesce(status.isin(*RETRYABLE_STATUSES), F.lit(False))
+    """Retry test for filters and counts (null status: not kept)."""
+    return status.isin(*RETRYABLE_STATUSES)
 
 
 def corrected_status(tier: Column) -> Column:

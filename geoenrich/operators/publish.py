@@ -80,7 +80,7 @@ def finalize(results: DataFrame, source: DataFrame, label: str, run_date: dt.dat
 
 def needs_backfill(status: Column, state_fips: Column) -> Column:
     """Corrected matches whose state code is missing."""
-    return F.coalesce(status.isin(*CORRECTED_STATUSES), F.lit(False)) & missing_state_code(state_fips)
+    return status.isin(*CORRECTED_STATUSES) & missing_state_code(state_fips)
 
 
 def backfill_fips(archive: DataFrame, located: DataFrame, key: str = "archive_id") -> DataFrame:
