@@ -63,15 +63,22 @@ def stamp(df: DataFrame, label: str, run_date: dt.date | None = None) -> DataFra
 
 
 def finalize(results: DataFrame, source: DataFrame, label: str, run_date: dt.date | None,
-             source_key: str = "intake_id") -> DataFrame:
+             source_key: str = "intake_id", blocks: DataFrame | None = None) -> DataFrame:
     """Decoded results to published rows: pad codes, compose GEOIDs, join to
     the source rows on the integer id, keep matches and stamp label and date.
 
-    The source's own ``dataset`` column is replaced by the label; the result
-    loses its ``unique_id`` and ``match_type``.
+    With ``blocks``, corrected matches whose state code is missing first get
+    their codes from the block containing their coordinates. The source's own
+    ``dataset`` column is replaced by the label; the result loses its
+    ``unique_id`` and ``match_type``.
     """
     r = normalize_fips(results).withColumn("_key", whole_number(F.col("unique_id")))
     r = r.filter(is_matched(F.col("match_status")) & F.col("_key").isNotNull())
+    if blocks is not None:
+        from geoenrich.operators.geography import locate_points
+        need = backfill_candidates(r, "_key")
+        r = backfill_fips(r, locate_points(need, blocks, "_key").filter(F.col("geoid").isNotNull()), "_key")
+        r = r.drop("backfilled")
     r = drop_rename(r, ["unique_id", "match_type", "reply_id", "batch_id"], {})
     src = source.drop("dataset")
     j = src.join(r.withColumnRenamed("_key", source_key), source_key, "inner")

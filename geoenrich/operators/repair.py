@@ -213,6 +213,7 @@ def _patch(first: DataFrame, fixed: DataFrame) -> DataFrame:
                      *[F.col(c).alias(f"_{c}") for c in cols])
     j = first.join(f, "rid", "left")
     hit = F.col("_status").isNotNull()
+    # A null patch value keeps the first-pass value; any other value, '' included, replaces it.
     return j.select("rid", F.when(hit, F.col("_status")).otherwise(F.col("match_status")).alias("match_status"),
-                    *[F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
+                    *[F.when(hit, F.coalesce(F.col(f"_{c}"), F.col(c))).otherwise(F.col(c)).alias(c) for c in cols],
                     F.when(hit, F.col("tier")).alias("repaired_by"))

@@ -79,3 +79,23 @@ def test_backfill(spark):
     got = {r.archive_id: r for r in publish.backfill_fips(arch, found.filter(F.col("archive_id") == 1)).collect()}
     assert (got[1].state_fips, got[1].tract, got[1].fips_15, got[1].backfilled) == ("26", "525900", "261635259001004", True)
     assert got[2].backfilled is False and got[2].state_fips == "26"
+
+
+def test_finalize_backfills_corrected_rows(spark):
+    replies = spark.createDataFrame([
+        ("7", "a", "Match (AI Corrected - Pro)", "Exact", "m", "0.5,0.5", "1", "L", "", "", "", ""),
+        ("8", "b", "Match", "Exact", "m", "0.5,0.5", "1", "L", "26", "1", "2", "3"),
+        ("9", "c", "No_Match", "", "", "", "", "", "", "", "", "")],
+        "unique_id string, input_address string, match_status string, match_type string, matched_address string, "
+        "coordinates string, tiger_line_id string, side string, state_fips string, county_fips string, tract string, "
+        "block string")
+    source = spark.createDataFrame([(7, "x", "2024-01-01"), (8, "y", "2024-01-02"), (9, "z", None)],
+                                   "intake_id long, ADDRESS string, dateingested string")
+    ring = [{"lon": 0.0, "lat": 0.0}, {"lon": 1.0, "lat": 0.0}, {"lon": 1.0, "lat": 1.0}, {"lon": 0.0, "lat": 1.0},
+            {"lon": 0.0, "lat": 0.0}]
+    blocks = spark.createDataFrame([("261635259001004", [ring])], "geoid string, rings array<array<struct<lon:double,lat:double>>>")
+    out = {r.intake_id: r for r in publish.finalize(replies, source, "demo", dt.date(2025, 1, 1), blocks=blocks).collect()}
+    assert sorted(out) == [7, 8]
+    assert (out[7].state_fips, out[7].fips_15) == ("26", "261635259001004")
+    assert (out[8].state_fips, out[8].fips_11) == ("26", "26001000002")
+    assert out[7].dataset == "demo" and out[7].dategeocoded == dt.date(2025, 1, 1)
