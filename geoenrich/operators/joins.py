@@ -6,10 +6,14 @@ rows per key, so the large side is what must be split.
 
 * When the lookup side has at most ``broadcast_rows`` rows (counted, not
   guessed) it is broadcast, and no shuffle of the large side happens at all.
-* Otherwise both sides are shuffled on the keys plus a salt: each large-side
-  row gets one of ``salt_buckets`` salts from a hash of its own columns, and
-  each lookup row is copied once per salt. A hot key is thereby spread over
-  ``salt_buckets`` tasks; adaptive skew-join splitting still applies on top.
+* Otherwise both sides are shuffled on the keys plus a salt. Hot keys are
+  found from a seeded sample of the large side: keys seen at least
+  ``hot_min_rows`` times in the sample, at most ``max_hot_keys`` of them, so
+  the hot list is small by construction and is broadcast. Large-side rows of
+  a hot key get one of ``salt_buckets`` salts from a hash of their own
+  columns and the lookup rows of that key are copied once per salt; all
+  other rows keep salt 0 and are not copied. Adaptive skew-join splitting
+  still applies on top.
 """
 
 from __future__ import annotations
@@ -23,13 +27,29 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 # Number of salts a hot key is spread over when the lookup side is shuffled.
 DEFAULT_SALT_BUCKETS = 32
 
+# Hot-key detection: sampled share of the large side, the sampled rows that
+# make a key hot, and the most hot keys kept.
+HOT_SAMPLE_FRACTION = 0.01
+HOT_MIN_ROWS = 100
+MAX_HOT_KEYS = 1000
+
 _SALT = "_join_salt"
+_HOT = "_join_hot"
+
+
+def hot_keys(big: DataFrame, keys: list[str], sample_fraction: float = HOT_SAMPLE_FRACTION,
+             min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The most frequent keys of ``big`` in a seeded sample, at most ``max_keys``."""
+    counts = big.select(*keys).sample(fraction=sample_fraction, seed=17).groupBy(*keys).count()
+    top = counts.filter(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys)
+    return top.select(*keys, F.lit(True).alias(_HOT))
 
 
 def lookup_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
                 extra: Column | None = None, *, salt_from: list[str] | None = None,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS, broadcast: bool | None = None) -> DataFrame:
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                broadcast: bool | None = None, hot_sample_fraction: float = HOT_SAMPLE_FRACTION,
+                hot_min_rows: int = HOT_MIN_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys`` (same names on both sides),
     with an optional extra condition over both sides' columns.
 
@@ -45,9 +65,16 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
         broadcast = small.count() <= broadcast_rows
     if broadcast:
         return _join(big, F.broadcast(small), keys, how, extra)
+    hot = F.broadcast(hot_keys(big, keys, hot_sample_fraction, hot_min_rows, max_hot_keys))
     salt_cols = salt_from or big.columns
-    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
-    salted_small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    is_hot = F.coalesce(F.col(_HOT), F.lit(False))
+    salted_big = (big.join(hot, keys, "left")
+                  .withColumn(_SALT, F.when(is_hot, F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
+                              .otherwise(F.lit(0).cast("bigint")))
+                  .drop(_HOT))
+    copies = F.when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))).otherwise(
+        F.array(F.lit(0).cast("bigint")))
+    salted_small = small.join(hot, keys, "left").withColumn(_SALT, F.explode(copies)).drop(_HOT)
     return _join(salted_big, salted_small, keys + [_SALT], how, extra).drop(_SALT)
 
 

@@ -36,10 +36,11 @@ def frames(spark):
     return req, seg
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_statuses_and_points(frames, broadcast):
+@pytest.mark.parametrize("broadcast,hot_min_rows", [(True, 1), (False, 1), (False, 100)])
+def test_statuses_and_points(frames, broadcast, hot_min_rows):
     req, seg = frames
-    out = {r.intake_id: r for r in geocode(req, seg, broadcast=broadcast, salt_buckets=4).collect()}
+    out = {r.intake_id: r for r in geocode(req, seg, broadcast=broadcast, salt_buckets=4, hot_sample_fraction=1.0,
+                                           hot_min_rows=hot_min_rows).collect()}
     assert {k: v.match_status for k, v in out.items()} == {
         1: "Match", 2: "Match", 3: "Match", 4: "Match", 5: "Tie", 6: "Match", 7: "No_Match", 8: "No_Match",
         9: "No_Match"}
@@ -77,3 +78,14 @@ def test_odd_tables_one_result_per_request(spark, odd):
     out = geocoding.geocode_addresses(spark, odd)
     assert out.count() == req.count() == out.select("intake_id").distinct().count()
     assert out.filter(F.col("match_status").isNull()).count() == 0
+
+
+def test_hot_key_salting_matches_plain_join(spark):
+    from geoenrich.operators.joins import lookup_join
+    big = spark.range(3000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))   # key 0..2, each hot
+    big = big.unionByName(spark.range(50).select((F.col("id") + 10).alias("k"), F.col("id").alias("v")))
+    small = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (10, "d"), (99, "z")], "k long, name string")
+    plain = sorted(tuple(r) for r in big.join(small, "k", "left").collect())
+    salted = sorted(tuple(r) for r in lookup_join(big, small, ["k"], "left", broadcast=False, salt_buckets=8,
+                                                  hot_sample_fraction=0.5, hot_min_rows=50).select("k", "v", "name").collect())
+    assert salted == plain
