@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.replies import is_retryable
 from geoenrich.operators import enrich, publish, repair
-from geoenrich.plans.geocoding import first_landed, first_landed_sql
+from geoenrich.plans.geocoding import first_landed, first_landed_sql, intake_requests
 from geoenrich.plans.sqlparts import json_text, reply_object, strip
 from geoenrich.session import read_table
 
@@ -72,6 +72,5 @@ def propose_corrections(spark: SparkSession, tables: str) -> DataFrame:
 def enrich_in_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Every demographics request rendered into batch-upload lines, chunk by
     chunk; a chunk the batch format cannot carry is marked ``Error``."""
-    from geoenrich.plans.geocoding import intake_requests
     req = intake_requests(spark, tables).withColumnRenamed("intake_id", "request_id")
     return enrich.enrich_in_batches(req)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.coords import render_point
 from geoenrich.functions.fips import split_block_geoid
-from geoenrich.functions.street import canonical_street, house_and_name
+from geoenrich.functions.street import canonical_street, canonical_text, house_and_name
 from geoenrich.operators import geocode as gc
 from geoenrich.operators import geography, prepare, publish, repair
 from geoenrich.operators.prepare import SourceProfile
@@ -276,7 +276,6 @@ def unmatched_by_zip(spark: SparkSession, tables: str) -> DataFrame:
     """Where the first geocoding pass fails: per five-character canonical ZIP
     of the requests, how many requests there are, how many tie and how many
     find no segment, and the failing share in percent."""
-    from geoenrich.functions.street import canonical_text
     req = intake_requests(spark, tables).withColumn("zip5", F.substring(canonical_text(F.col("zip")), 1, 5))
     res = gc.geocode(req, read_table(spark, tables, "street_segments"), carry=["zip5"])
     g = res.groupBy("zip5").agg(F.count("*").alias("requests"),
@@ -302,7 +301,6 @@ def ambiguous_street_ranges(spark: SparkSession, tables: str) -> DataFrame:
     """Street ranges published under more than one line: the same canonical
     street, side, ZIP, city, state and number range on several line ids,
     which makes every address in the range a tie."""
-    from geoenrich.functions.street import canonical_text
     s = read_table(spark, tables, "street_segments")
     keyed = s.select("line_id", canonical_street(F.col("street")).alias("street_key"), "side", "zip",
                      canonical_text(F.col("city")).alias("city_key"), canonical_text(F.col("state")).alias("state_key"),
