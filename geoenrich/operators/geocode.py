@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.street import canonical_street, canonical_text, exact_text, house_and_name
-from geoenrich.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from geoenrich.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_fits, lookup_join
 
 RESULT_COLUMNS = ("match_status", "match_type", "line_id", "side", "lon", "lat", "geoid")
 
@@ -82,9 +82,13 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     the ZIP probe, so each segment row counts once. Requests without any
     candidate keep one row with a null ``range_id``.
     """
+    keyed = _keyed_segments(segments)
     if "broadcast" not in join_opts:
-        # Two key rows per segment row; the raw table count reads only footers.
-        join_opts["broadcast"] = 2 * segments.count() <= join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS)
+        # At most two key rows per segment row; the raw table count reads
+        # only footers, and the keyed rows are measured only under that bound.
+        join_opts["broadcast"] = broadcast_fits(keyed, join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS),
+                                                join_opts.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES),
+                                                rows=2 * segments.count())
     req = prepare_requests(requests, id_col, carry)
     probes = F.array(
         F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3")),
@@ -95,7 +99,7 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     in_range = ((F.col("b.h") >= F.col("s.lo")) & (F.col("b.h") <= F.col("s.hi"))
                 & (F.pmod(F.col("b.h"), F.lit(2)) == F.col("s.parity")))
     disjoint = (F.col("b.kind") == "zip") | ~F.coalesce(F.col("s.seg_zip") == F.col("b.req_zip"), F.lit(False))
-    j = lookup_join(probe, _keyed_segments(segments), ["kind", "k1", "k2", "k3"], "left", in_range & disjoint,
+    j = lookup_join(probe, keyed, ["kind", "k1", "k2", "k3"], "left", in_range & disjoint,
                     salt_from=["rid", "kind"], **join_opts)
     span = F.col("to_number") - F.col("from_number")
     t = F.when(span == 0, F.lit(0.5)).otherwise((F.col("h") - F.col("from_number")) / span)

@@ -4,8 +4,10 @@ Address data is heavily skewed: one ZIP, street or map cell can hold a third
 of all rows. The lookup side (street ranges, blocks, per-key results) has few
 rows per key, so the large side is what must be split.
 
-* When the lookup side has at most ``broadcast_rows`` rows (counted, not
-  guessed) it is broadcast, and no shuffle of the large side happens at all.
+* When the lookup side has at most ``broadcast_rows`` rows and its rows
+  measure at most ``broadcast_bytes`` (both counted, not guessed; see
+  ``broadcast_fits``) it is broadcast, and no shuffle of the large side
+  happens at all.
 * Otherwise both sides are shuffled on the keys plus a salt. Hot keys are
   found from a seeded sample of the large side: keys seen at least
   ``hot_min_rows`` times in the sample, at most ``max_hot_keys`` of them, so
@@ -21,8 +23,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast to every executor.
+# Lookup tables are broadcast to every executor only within both bounds:
+# this many rows and this many measured bytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
+
+# Bytes charged per row and per top-level column on top of the row's JSON
+# text, so that rows of mostly nulls (short JSON) are not under-counted.
+ROW_OVERHEAD_BYTES = 16
+FIELD_OVERHEAD_BYTES = 8
 
 # Number of salts a hot key is spread over when the lookup side is shuffled.
 DEFAULT_SALT_BUCKETS = 32
@@ -37,6 +46,33 @@ _SALT = "_join_salt"
 _HOT = "_join_hot"
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """Size of ``df``: its rows as JSON text plus a fixed cost per row and
+    field. JSON spells out field names and numbers as digits, so for the
+    lookup tables joined here it is at least the size Spark holds them in."""
+    per_row = ROW_OVERHEAD_BYTES + FIELD_OVERHEAD_BYTES * len(df.columns)
+    text = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    total = df.select(F.sum(text + F.lit(per_row)).alias("b")).first()[0]
+    return int(total or 0)
+
+
+def broadcast_fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+                   rows: int | None = None) -> bool:
+    """Whether ``df`` may be broadcast: at most ``max_rows`` rows and at most
+    ``max_bytes`` measured bytes.
+
+    ``rows`` is an upper bound on the row count known without running
+    ``df`` (such as a multiple of a Parquet table's footer count); without
+    it the rows are counted. Bytes are measured only once the row bound
+    holds, so a table too large to broadcast costs a count, never a full
+    measurement.
+    """
+    n = df.count() if rows is None else rows
+    if n > max_rows:
+        return False
+    return measured_bytes(df) <= max_bytes
+
+
 def hot_keys(big: DataFrame, keys: list[str], sample_fraction: float = HOT_SAMPLE_FRACTION,
              min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """The most frequent keys of ``big`` in a seeded sample, at most ``max_keys``."""
@@ -47,7 +83,8 @@ def hot_keys(big: DataFrame, keys: list[str], sample_fraction: float = HOT_SAMPL
 
 def lookup_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
                 extra: Column | None = None, *, salt_from: list[str] | None = None,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                salt_buckets: int = DEFAULT_SALT_BUCKETS,
                 broadcast: bool | None = None, hot_sample_fraction: float = HOT_SAMPLE_FRACTION,
                 hot_min_rows: int = HOT_MIN_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys`` (same names on both sides),
@@ -56,13 +93,14 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     ``how`` is ``inner`` or ``left`` (``big`` is the preserved side).
     ``salt_from`` names the ``big`` columns hashed into the salt (default: all
     of them). ``broadcast`` forces the strategy; by default the lookup side is
-    counted and broadcast only when it has at most ``broadcast_rows`` rows.
+    broadcast only when ``broadcast_fits`` within ``broadcast_rows`` rows and
+    ``broadcast_bytes`` bytes.
     Key columns appear once in the result.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     if broadcast is None:
-        broadcast = small.count() <= broadcast_rows
+        broadcast = broadcast_fits(small, broadcast_rows, broadcast_bytes)
     if broadcast:
         return _join(big, F.broadcast(small), keys, how, extra)
     hot = F.broadcast(hot_keys(big, keys, hot_sample_fraction, hot_min_rows, max_hot_keys))

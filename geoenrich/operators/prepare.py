@@ -140,11 +140,14 @@ def dense_index(df: DataFrame, order: list[str], name: str, partitions: int | No
     partition's offset from a per-partition count (one small row per
     partition). The numbered rows are checkpointed first so that recomputing
     after an executor loss cannot renumber them. Rows equal on ``order`` get
-    consecutive positions in an unspecified order.
+    consecutive positions in an unspecified order: a hash of the whole row
+    breaks such ties, so that many distinct rows sharing one ``order`` value
+    spread over several range partitions instead of one.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keys = [*order, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
+    numbered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("_mid", F.monotonically_increasing_id()))
     numbered = materialize(numbered)
     part = F.shiftright("_mid", 33)

@@ -156,7 +156,10 @@ def fuzzy_street_tier(requests: DataFrame, segments: DataFrame, id_col: str = "i
         F.col("zip").isNotNull() & F.col("known").isNotNull())
     zips = names.select("zip").distinct()
     req = req.join(zips, "zip", "left_semi")
-    best = nearest_names(req.filter(F.col("name").isNotNull()), names)
+    # One row per distinct (ZIP, name) of the requests, so it grows with the
+    # data: materialized once, so that the broadcast size check and the join
+    # read it instead of repeating the name search.
+    best = materialize(nearest_names(req.filter(F.col("name").isNotNull()), names))
     out = lookup_join(req, best, ["zip", "name"], "left", salt_from=[id_col])
     keep = F.col("house").isNotNull() & F.col("distance").isNotNull()
     return out.select(id_col, "name", F.when(keep, F.col("best_name")).alias("best_name"),

@@ -89,3 +89,16 @@ def test_hot_key_salting_matches_plain_join(spark):
     salted = sorted(tuple(r) for r in lookup_join(big, small, ["k"], "left", broadcast=False, salt_buckets=8,
                                                   hot_sample_fraction=0.5, hot_min_rows=50).select("k", "v", "name").collect())
     assert salted == plain
+
+
+def test_broadcast_fits_bounds_rows_and_bytes(spark):
+    from geoenrich.operators.joins import broadcast_fits, measured_bytes
+    small = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k long, name string")
+    assert broadcast_fits(small)
+    assert not broadcast_fits(small, max_rows=49)
+    assert not broadcast_fits(small, max_bytes=50 * 100)
+    # A stated row bound is trusted without counting.
+    assert not broadcast_fits(small, max_rows=10, rows=11)
+    # Rows of nulls still cost their fixed per-row and per-field bytes.
+    nulls = spark.createDataFrame([(None, None)] * 10, "k long, name string")
+    assert measured_bytes(nulls) >= 10 * (16 + 2 * 8)

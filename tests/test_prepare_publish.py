@@ -34,6 +34,15 @@ def test_dense_index(spark):
     assert ordered == sorted(rows)
 
 
+def test_dense_index_spreads_one_order_value(spark):
+    # 2,000 distinct rows share one order value: the whole-row hash tie-break
+    # spreads them over several range partitions, positions stay dense.
+    df = spark.range(2000).select(F.lit(1).alias("g"), F.col("id").alias("v"))
+    out = prepare.dense_index(df, ["g"], "pos", partitions=4)
+    assert sorted(r.pos for r in out.collect()) == list(range(2000))
+    assert out.select(F.spark_partition_id().alias("part")).distinct().count() > 1
+
+
 def test_assign_chunks(spark):
     df = spark.range(13001).withColumnRenamed("id", "request_id")
     out = prepare.assign_chunks(df, "request_id")
