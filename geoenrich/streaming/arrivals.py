@@ -9,7 +9,8 @@
   whole-row replays. Its dedupe state is the table itself: each micro-batch
   is anti-joined only against the landing dates it touches, so there is no
   ever-growing state store and no watermark that would drop late rows.
-* ``start_geocode_on_arrival`` geocodes and publishes each routed file's rows.
+* ``start_geocode_on_arrival`` geocodes and publishes each routed file's rows,
+  once per file, keeping a one-row-per-file manifest of what it published.
 
 Every sink writes one partition per micro-batch id in dynamic-overwrite mode,
 so a batch replayed after a failure rewrites its own output instead of
@@ -141,6 +142,12 @@ def read_bronze(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("landed_date", "batch_id")
 
 
+def objects_manifest(target: str) -> str:
+    """Path of the table that lists the objects a file-arrival stream has
+    published into ``target``: one row per object, beside the target."""
+    return target.rstrip("/") + "-objects"
+
+
 def start_geocode_on_arrival(events: DataFrame, checkpoint: str, target: str,
                              process: Callable[[DataFrame, str], DataFrame], routes=DEFAULT_ROUTES,
                              trigger_once: bool = True) -> StreamingQuery:
@@ -148,24 +155,30 @@ def start_geocode_on_arrival(events: DataFrame, checkpoint: str, target: str,
     every routed object not published before.
 
     ``process(names, profile)`` gets a frame of object names for one profile
-    and returns their published rows. Objects already in ``target`` (a replay
-    of an upload) are skipped; each batch writes its own partition per
-    profile, so replaying a batch after a failure writes the same rows again
-    in place.
+    and returns their published rows. Objects already processed (a replay of
+    an upload) are skipped: they are looked up in a manifest of one row per
+    object (``objects_manifest(target)``), not in the published rows, so the
+    check stays small however large the published table grows. Each batch
+    writes its own partition per profile, and its manifest partition only
+    after its rows, so replaying a batch after a failure writes the same
+    rows again in place.
     """
+    manifest = objects_manifest(target)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         routed = (batch.withColumn("profile", route_profile(F.col("name"), routes))
                   .filter(F.col("profile").isNotNull()).select("name", "profile").distinct())
-        if _exists(spark, target):
-            done = spark.read.parquet(target).filter(F.col("batch_id") != batch_id).select(
-                F.col("source_file").alias("name")).distinct()
+        if _exists(spark, manifest):
+            done = spark.read.parquet(manifest).filter(F.col("batch_id") != batch_id).select("name")
             routed = routed.join(done, "name", "left_anti")
         for (profile,) in routed.select("profile").distinct().collect():
             names = routed.filter(F.col("profile") == profile).select("name")
             published = process(names, profile).withColumn("profile", F.lit(profile))
             (published.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("profile", "batch_id").parquet(target))
+        (routed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(manifest))
 
     w = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(w, trigger_once)

@@ -72,3 +72,41 @@ def test_arrivals_count_each_notification_once(spark, tmp_path):
     arrivals.start_arrivals(spark.readStream.schema(schema).parquet(landing), ckpt, target).awaitTermination()
     got = [(r.name, r.profile, r.events) for r in arrivals.read_latest(spark, target).collect()]
     assert got == [("x/Patient Demographics 1.csv", "demographics", 2)]
+
+
+def test_geocode_on_arrival_processes_each_object_once(spark, tmp_path):
+    schema = "event_id long, bucket string, name string, event_time timestamp"
+
+    def events(rows):
+        return spark.createDataFrame(rows, "event_id long, bucket string, name string, event_time string").withColumn(
+            "event_time", F.to_timestamp("event_time"))
+
+    first = events([(1, "b", "in/patient_demographics_1.csv", "2024-01-01 00:00:00"),
+                    (2, "b", "in/van_1.csv", "2024-01-01 00:00:00"),
+                    (3, "b", "in/clinics.csv", "2024-01-01 00:00:00")])
+    second = events([(4, "b", "in/patient_demographics_1.csv", "2024-01-02 00:00:00"),
+                     (5, "b", "in/van_1.csv", "2024-01-02 00:00:00"),
+                     (6, "b", "in/patient_demographics_2.csv", "2024-01-02 00:00:00")])
+    calls = []
+
+    def process(names, profile):
+        got = sorted(r.name for r in names.collect())
+        calls.append((profile, got))
+        # The van upload publishes no rows; it must still count as processed.
+        return names.filter(~F.col("name").contains("van")).select(F.col("name").alias("source_file"))
+
+    landing, ckpt, target = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    _land(spark, first, landing, "a")
+    arrivals.start_geocode_on_arrival(spark.readStream.schema(schema).parquet(landing), ckpt, target,
+                                      process).awaitTermination()
+    _land(spark, second, landing, "b")
+    arrivals.start_geocode_on_arrival(spark.readStream.schema(schema).parquet(landing), ckpt, target,
+                                      process).awaitTermination()
+    arrivals.start_geocode_on_arrival(spark.readStream.schema(schema).parquet(landing), ckpt, target,
+                                      process).awaitTermination()
+    assert sorted(calls) == [("demographics", ["in/patient_demographics_1.csv"]),
+                             ("demographics", ["in/patient_demographics_2.csv"]), ("van", ["in/van_1.csv"])]
+    published = sorted(r.source_file for r in spark.read.parquet(target).collect())
+    assert published == ["in/patient_demographics_1.csv", "in/patient_demographics_2.csv"]
+    manifest = sorted(r.name for r in spark.read.parquet(arrivals.objects_manifest(target)).collect())
+    assert manifest == ["in/patient_demographics_1.csv", "in/patient_demographics_2.csv", "in/van_1.csv"]
