@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.replies import is_retryable
 from geoenrich.operators import enrich, publish, repair
-from geoenrich.plans.geocoding import first_landed, first_landed_sql, intake_requests
+from geoenrich.plans.geocoding import (candidate_ctes, first_landed, first_landed_sql, geocoded_corrections,
+                                       intake_requests)
 from geoenrich.plans.sqlparts import json_text, reply_object, strip
 from geoenrich.session import read_table
 
@@ -74,3 +75,37 @@ def enrich_in_batches(spark: SparkSession, tables: str) -> DataFrame:
     chunk; a chunk the batch format cannot carry is marked ``Error``."""
     req = intake_requests(spark, tables).withColumnRenamed("intake_id", "request_id")
     return enrich.enrich_in_batches(req)
+
+
+def correction_yield_by_tier(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each correction tier repairs. Per tier: replies, requests
+    replied to, replies that parse, requests with a usable correction (the
+    latest parsed reply with a non-blank street), how many of those now
+    match exactly one street range, and that yield in percent (0 without
+    usable corrections)."""
+    replies = repair.parse_replies(read_table(spark, tables, "repair_replies"))
+    seen = replies.groupBy("tier").agg(F.count("*").alias("replies"),
+                                       F.count_distinct("request_id").alias("requests"),
+                                       F.count_if(F.col("parsed")).alias("parsed"))
+    g = geocoded_corrections(spark, tables)
+    fixed = g.groupBy(F.col("proposal.tier").alias("tier")).agg(
+        F.count("*").alias("usable"), F.count_if(F.col("match_status") == "Match").alias("rematched"))
+    out = seen.join(fixed, "tier", "left").fillna(0, ["usable", "rematched"])
+    pct = F.round(F.col("rematched").cast("decimal(38,0)") * 100 / F.col("usable").cast("decimal(38,0)"), 2)
+    return out.select("tier", "replies", "requests", "parsed", "usable", "rematched",
+                      F.coalesce(pct, F.lit(0)).cast("double").alias("yield_percent"))
+
+
+_USABLE_REQUESTS = (f"SELECT CAST(request_id AS VARCHAR) || '|' || tier AS intake_id, tier, street AS ADDRESS, "
+                    f"city AS CITY, state AS STATE, zip AS ZIP FROM ({USABLE_CORRECTIONS_SQL})")
+
+CORRECTION_YIELD_BY_TIER_SQL = candidate_ctes(_USABLE_REQUESTS) + f"""
+, seen AS (SELECT tier, count(*) AS replies, count(DISTINCT request_id) AS requests,
+    count(*) FILTER (WHERE parsed) AS parsed FROM ({PARSE_REPAIR_REPLY_SQL}) GROUP BY tier),
+fixed AS (SELECT q.tier, count(*) AS usable, count(*) FILTER (WHERE n = 1) AS rematched
+  FROM req q LEFT JOIN (SELECT intake_id, count(*) AS n FROM cand GROUP BY intake_id) x ON x.intake_id = q.intake_id
+  GROUP BY q.tier)
+SELECT s.tier, s.replies, s.requests, s.parsed, coalesce(f.usable, 0) AS usable, coalesce(f.rematched, 0) AS rematched,
+  CASE WHEN coalesce(f.usable, 0) = 0 THEN 0.0 ELSE round(100.0 * f.rematched / f.usable, 2) END AS yield_percent
+FROM seen s LEFT JOIN fixed f ON f.tier = s.tier
+"""

@@ -80,8 +80,12 @@ def _exact(x):
     return f"upper(trim(regexp_replace({x}, '\\s+', ' ', 'g')))"
 
 
-_CANDIDATE_CTES = f"""
-WITH req AS (SELECT intake_id, ADDRESS, CITY, STATE, ZIP FROM {first_landed_sql(has_text('ADDRESS'))}),
+def candidate_ctes(requests: str) -> str:
+    """SQL common table expressions: ``req`` (the given query of intake_id,
+    ADDRESS, CITY, STATE, ZIP) and ``cand``, each request with each matching
+    segment."""
+    return f"""
+WITH req AS ({requests}),
 rk AS (
   SELECT intake_id, ADDRESS, k, CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+')
       THEN TRY_CAST(split_part(k, ' ', 1) AS BIGINT) END AS h,
@@ -103,6 +107,9 @@ cand AS (
   WHERE r.h IS NOT NULL)
 """
 
+
+_CANDIDATE_CTES = candidate_ctes(f"SELECT intake_id, ADDRESS, CITY, STATE, ZIP FROM {first_landed_sql(has_text('ADDRESS'))}")
+
 GEOCODE_ADDRESSES_SQL = _CANDIDATE_CTES + """
 SELECT q.intake_id, CASE WHEN n = 1 THEN 'Match' WHEN n > 1 THEN 'Tie' ELSE 'No_Match' END AS match_status,
   CASE WHEN n = 1 THEN c.match_type END AS match_type, CASE WHEN n = 1 THEN c.line_id END AS line_id,
@@ -173,12 +180,18 @@ FROM req r JOIN best b ON b.intake_id = r.intake_id
 
 
 
-def geocode_corrected_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Second pass: usable corrections geocoded, keeping single matches."""
+def geocoded_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Each usable correction (latest per request and tier) geocoded once;
+    ``proposal`` holds request id, tier and reply id."""
     u = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
     props = u.withColumn("proposal", F.struct("request_id", "tier", "reply_id"))
-    g = gc.geocode(props.select("proposal", "street", "city", "state", "zip"),
-                   read_table(spark, tables, "street_segments"), id_col="proposal")
+    return gc.geocode(props.select("proposal", "street", "city", "state", "zip"),
+                      read_table(spark, tables, "street_segments"), id_col="proposal")
+
+
+def geocode_corrected_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Second pass: usable corrections geocoded, keeping single matches."""
+    g = geocoded_corrections(spark, tables)
     hit = g.filter(F.col("match_status") == "Match").select("proposal.*", "*")
     return hit.select("request_id", "tier", "reply_id", "match_type", "line_id", "side", "lon", "lat", "geoid",
                       "matched_address")
