@@ -6,7 +6,9 @@ union of partial counts and one final sum, never by joining one-row tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import decimal
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from geoenrich.functions.replies import is_matched
@@ -33,6 +35,27 @@ def match_rate(results: DataFrame, status: str = "match_status") -> DataFrame:
     return g.select("matched", "total", percent(F.col("matched"), F.col("total")).alias("percent"))
 
 
+def observe_match_rate(results: DataFrame, status: str = "match_status") -> tuple[DataFrame, Observation]:
+    """``results`` unchanged, with matched and all rows counted as they pass
+    through the next action that runs it (for example the write of the
+    published table), so the rate costs no second pass over the results.
+    Read the counts with ``observed_rate`` after that action."""
+    seen = Observation("match_rate")
+    counted = results.observe(seen, F.count_if(is_matched(F.col(status))).alias("matched"),
+                              F.count(F.lit(1)).alias("total"))
+    return counted, seen
+
+
+def observed_rate(seen: Observation) -> dict[str, float | int]:
+    """Matched, total and percent (half up, two decimals; 0 for no rows) of
+    an ``observe_match_rate`` observation whose action has run."""
+    m = seen.get
+    matched, total = int(m.get("matched") or 0), int(m.get("total") or 0)
+    pct = (decimal.Decimal(matched * 100) / decimal.Decimal(total)).quantize(
+        decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP) if total else decimal.Decimal(0)
+    return {"matched": matched, "total": total, "percent": float(pct)}
+
+
 def match_rate_by(results: DataFrame, by: str, status: str = "match_status") -> DataFrame:
     g = results.groupBy(by).agg(F.count_if(is_matched(F.col(status))).alias("matched"),
                                 F.count("*").alias("total"))

@@ -185,15 +185,16 @@ def publish_final_results(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded replies finalized into published demographics rows.
 
     The published table is written to a fresh folder under the shared root,
-    and the written copy is returned; the match rate of the run is logged.
+    and the written copy is returned; the match rate of the run, counted
+    while the replies stream through that write, is logged.
     """
-    d = _decoded(spark, tables)
+    d, seen = metrics.observe_match_rate(_decoded(spark, tables))
     src = read_table(spark, tables, "intake_records")
     final = publish.finalize(d, src, "demographics", PUBLISH_DATE)
     out = new_work_dir(spark, "published")
     final.write.mode("errorifexists").parquet(out)
     written = spark.read.parquet(out)
-    rate = metrics.match_rate(d).first()
+    rate = metrics.observed_rate(seen)
     log.info("published %s of %s replies (%s%%) to %s", rate["matched"], rate["total"], rate["percent"], out)
     return written
 

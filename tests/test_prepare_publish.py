@@ -108,3 +108,15 @@ def test_finalize_backfills_corrected_rows(spark):
     assert (out[7].state_fips, out[7].fips_15) == ("26", "261635259001004")
     assert (out[8].state_fips, out[8].fips_11) == ("26", "26001000002")
     assert out[7].dataset == "demo" and out[7].dategeocoded == dt.date(2025, 1, 1)
+
+
+def test_observed_match_rate_counts_every_result_during_the_write(spark, tmp_path):
+    from geoenrich.operators import metrics
+    res = spark.createDataFrame([("Match",), ("No_Match",), ("Tie",), (None,), ("Match (AI Corrected - Pro)",),
+                                 ("match",), ("Match",)], "match_status string")
+    counted, seen = metrics.observe_match_rate(res)
+    # Only matches are written, yet the counts cover every result.
+    counted.filter(F.col("match_status").startswith("Match")).write.parquet(str(tmp_path / "out"))
+    assert metrics.observed_rate(seen) == {"matched": 3, "total": 7, "percent": 42.86}
+    want = metrics.match_rate(res).first()
+    assert (want["matched"], want["total"], want["percent"]) == (3, 7, 42.86)
