@@ -186,8 +186,10 @@ def repair_unusable(first: DataFrame, usable: DataFrame, segments: DataFrame,
     t2 = (_proposals(usable, tiers[1]).join(failed, "rid", "left_semi").join(t1.select("rid"), "rid", "left_anti")
           .withColumn("tier", F.lit(tiers[1])))
     props = t1.unionByName(t2)
-    second = geocode(props, segments, id_col="rid")
-    fixed = second.filter(F.col("match_status") == "Match").join(props.select("rid", "tier"), "rid")
+    # Each failure has at most one proposal, so its tier rides through the
+    # geocode instead of being joined back.
+    second = geocode(props, segments, id_col="rid", carry=["tier"])
+    fixed = second.filter(F.col("match_status") == "Match")
     return _patch(first, fixed)
 
 
@@ -196,14 +198,15 @@ def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
     """Policy 2: each failure tries tier 1's proposal geocoded at once to its
     first-ranked candidate; tier 2 runs whenever tier 1 did not lead to a
     match. ``first`` and ``usable`` are materialized once, as both feed
-    several branches."""
+    several branches; so is each tier's repaired set, which feeds both the
+    next tier's remainder and the result."""
     first, usable = materialize(first), materialize(usable)
     remaining = first.filter(is_retryable(F.col("match_status"))).select("rid")
     fixed = None
     for tier in tiers:
         props = _proposals(usable, tier).join(remaining, "rid", "left_semi")
         got = geocode(props, segments, id_col="rid", best_candidate=True).filter(F.col("match_status") == "Match")
-        got = got.withColumn("tier", F.lit(tier))
+        got = materialize(got.withColumn("tier", F.lit(tier)))
         fixed = got if fixed is None else fixed.unionByName(got)
         remaining = remaining.join(got.select("rid"), "rid", "left_anti")
     return _patch(first, fixed)
