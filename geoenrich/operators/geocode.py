@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.street import canonical_street, canonical_text, exact_text, house_and_name
 from geoenrich.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_fits, lookup_join
+from geoenrich.session import materialize
 
 RESULT_COLUMNS = ("match_status", "match_type", "line_id", "side", "lon", "lat", "geoid")
 
@@ -90,6 +91,11 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
                                                 join_opts.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES),
                                                 rows=2 * segments.count())
     req = prepare_requests(requests, id_col, carry)
+    if not join_opts["broadcast"]:
+        # The shuffled join reads the requests twice (hot-key sample, then the
+        # join): materialize the narrow request rows once instead of running
+        # their upstream (typically a per-id dedupe shuffle) twice.
+        req = materialize(req)
     probes = F.array(
         F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3")),
         F.struct(F.lit("place").alias("kind"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3")))
