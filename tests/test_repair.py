@@ -90,3 +90,36 @@ def test_policies(spark):
     two = {r.rid: (r.match_status, r.repaired_by) for r in repair.repair_unmatched(first, usable, seg).collect()}
     assert two == {1: ("Match (AI Corrected - Flash)", "Flash"), 2: ("Match (AI Corrected - Flash)", "Flash"),
                    3: ("Match (AI Corrected - Pro)", "Pro")}
+
+
+def test_propose_corrections_isolates_model_failures(spark):
+    from geoenrich.operators.enrich import propose_corrections, street_splitter
+
+    def model(prompt):
+        if "boom" in prompt:
+            raise RuntimeError("model unavailable")
+        if "junk" in prompt:
+            return "Sorry, I cannot parse that."
+        return street_splitter(prompt)
+
+    failed = spark.createDataFrame([("1 Oak St, Flint, MI, 48503",), ("1 Oak St, Flint, MI, 48503",), ("boom",),
+                                    ("junk",), (None,)], "input_address string")
+    got = {r.input_address: (r.street, r.city, r.state, r.zip) for r in propose_corrections(failed, model).collect()}
+    assert got == {"1 Oak St, Flint, MI, 48503": ("1 Oak St", "Flint", "MI", "48503"),
+                   "boom": (None, None, None, None), "junk": (None, None, None, None)}
+
+
+def test_flatten_match(spark):
+    from geoenrich.functions.matches import flatten_match
+    full = ('{"matchType": "Exact", "matchedAddress": "1 OAK ST, FLINT, MI, 48503", '
+            '"coordinates": {"x": -83.7, "y": 43.0}, "geographies": {"Census Tracts": ['
+            '{"STATE": "26", "COUNTY": "049", "TRACT": "000100", "BLOCK": "1000"}, '
+            '{"STATE": "27", "COUNTY": "001", "TRACT": "000200", "BLOCK": "2000"}]}}')
+    bare = '{"matchedAddress": "2 ELM ST", "coordinates": {"x": 1.5, "y": 2.0}}'
+    nopoint = '{"matchType": "Non_Exact", "matchedAddress": "3 ASH ST"}'
+    df = spark.createDataFrame([(1, full, "Flash"), (2, bare, None), (3, nopoint, "")], "id long, m string, tier string")
+    got = {r.id: tuple(r)[1:] for r in df.select("id", *flatten_match(F.col("m"), F.col("tier"))).collect()}
+    assert got[1] == ("Match (AI Corrected - Flash)", "Exact", "1 OAK ST, FLINT, MI, 48503", "-83.7,43.0", None, None,
+                      "26", "049", "000100", "1000")
+    assert got[2] == ("Match (AI Corrected)", "Non_Exact", "2 ELM ST", "1.5,2.0", None, None, None, None, None, None)
+    assert got[3] == ("Match (AI Corrected)", "Non_Exact", "3 ASH ST", "None,None", None, None, None, None, None, None)
