@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.functions.street import canonical_street, canonical_text, exact_text, house_and_name
+from geoenrich.functions.street import canonical_street, canonical_text, exact_text, with_house_and_name
 from geoenrich.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_fits, lookup_join
 from geoenrich.session import materialize
 
@@ -46,17 +46,17 @@ def prepare_segments(segments: DataFrame) -> DataFrame:
 
 def prepare_requests(requests: DataFrame, id_col: str = "intake_id", carry: list[str] = ()) -> DataFrame:
     """Requests (id, street, city, state, zip) with canonical keys."""
-    house, name = house_and_name(F.col("street"))
     zip5 = F.substring(canonical_text(F.col("zip")), 1, 5)
-    return requests.select(
+    fields = requests.select(
         F.col(id_col).alias("rid"), *carry,
-        house.alias("h"),
-        name.alias("k_name"),
+        F.col("street").alias("_street"),
         F.when(zip5 != "", zip5).alias("k_zip"),
         canonical_text(F.col("city")).alias("k_city"),
         canonical_text(F.col("state")).alias("k_state"),
         exact_text(F.col("street")).alias("req_exact"),
     )
+    keyed = with_house_and_name(fields, F.col("_street"), "h", "k_name")
+    return keyed.select("rid", *carry, "h", "k_name", "k_zip", "k_city", "k_state", "req_exact")
 
 
 def _keyed_segments(segments: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.replies import (CORRECTION_KEYS, corrected_status, is_retryable, object_field,
                                          reply_object)
-from geoenrich.functions.street import canonical_street, house_and_name
+from geoenrich.functions.street import canonical_street, with_house_and_name
 from geoenrich.functions.text import collapse_ws, strip_ws
 from geoenrich.operators.geocode import geocode
 from geoenrich.operators.joins import lookup_join
@@ -147,11 +147,11 @@ def fuzzy_street_tier(requests: DataFrame, segments: DataFrame, id_col: str = "i
     """Per request whose ZIP has known streets: its canonical name, the closest
     known name within ``MAX_EDITS`` edits (null otherwise or without a house
     number) and that distance."""
-    house, name = house_and_name(F.col("street"))
     zip5 = F.substring(strip_ws(F.col("zip")), 1, 5)
+    keyed = with_house_and_name(requests.select(id_col, "street", zip5.alias("_zip5")), F.col("street"))
     # The request keys feed both the name search and the join back: materialize
     # them once instead of reading and deduplicating the requests twice.
-    req = materialize(requests.select(id_col, house.alias("house"), name.alias("name"), zip5.alias("zip")))
+    req = materialize(keyed.select(id_col, "house", "name", F.col("_zip5").alias("zip")))
     names = segments.select(F.trim("zip").alias("zip"), canonical_street(F.col("street")).alias("known")).filter(
         F.col("zip").isNotNull() & F.col("known").isNotNull())
     zips = names.select("zip").distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.coords import render_point
 from geoenrich.functions.fips import split_block_geoid
-from geoenrich.functions.street import canonical_street, canonical_text, house_and_name
+from geoenrich.functions.street import canonical_street, canonical_text, with_house_and_name
 from geoenrich.operators import geocode as gc
 from geoenrich.operators import geography, prepare, publish, repair
 from geoenrich.operators.prepare import SourceProfile
@@ -136,9 +136,9 @@ FROM req q LEFT JOIN (SELECT intake_id, arg_min(cand, (NOT zip_match, line_id, s
 
 def canonical_street_key(spark: SparkSession, tables: str) -> DataFrame:
     """House number and canonical street name of intake rows and segments."""
-    one = first_landed(read_table(spark, tables, "intake_records"))
-    house, name = house_and_name(F.col("ADDRESS"))
-    a = one.select(F.lit("intake").alias("src"), F.col("intake_id").alias("id"), house.alias("house"), name.alias("name"))
+    one = first_landed(read_table(spark, tables, "intake_records")).select("intake_id", "ADDRESS")
+    a = with_house_and_name(one, F.col("ADDRESS")).select(F.lit("intake").alias("src"), F.col("intake_id").alias("id"),
+                                                          "house", "name")
     s = read_table(spark, tables, "street_segments").select(
         F.lit("segment").alias("src"), F.col("range_id").alias("id"), F.lit(None).cast("bigint").alias("house"),
         canonical_street(F.col("street")).alias("name"))
