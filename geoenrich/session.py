@@ -26,6 +26,10 @@ def build_session(app: str = "geoenrich", master: str | None = None, **conf) ->
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Checkpoint files of materialized intermediates are removed by Spark
+        # once nothing references them, so long sessions do not fill the
+        # shared folder.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
