@@ -74,6 +74,32 @@ def _keyed_segments(segments: DataFrame) -> DataFrame:
                        "parity", "seg_exact", "seg_address"))
 
 
+def _probes(req: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Two probe rows per prepared request: (name, ZIP) and (name, city, state)."""
+    probes = F.array(
+        F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3")),
+        F.struct(F.lit("place").alias("kind"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3")))
+    return (req.withColumn("_k", F.explode(probes))
+               .select("rid", *carry, "h", "req_exact", F.col("k_zip").alias("req_zip"), F.col("_k.kind").alias("kind"),
+                       F.col("k_name").alias("k1"), F.col("_k.k2").alias("k2"), F.col("_k.k3").alias("k3")))
+
+
+def known_streets(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id", **join_opts) -> DataFrame:
+    """Per request: its house number and whether any segment carries its
+    canonical street name in its ZIP or in its city and state, whatever the
+    number ranges. Tells a street the segments lack from a house number
+    outside the ranges of a known street.
+
+    The lookup side is the distinct (name, locality) keys of the segments,
+    at most two per segment row.
+    """
+    keys = _keyed_segments(segments).select("kind", "k1", "k2", "k3").distinct().withColumn("_known", F.lit(True))
+    probe = _probes(prepare_requests(requests, id_col))
+    j = lookup_join(probe, keys, ["kind", "k1", "k2", "k3"], "left", salt_from=["rid", "kind"], **join_opts)
+    return j.groupBy("rid").agg(F.first("h").alias("h"),
+                                F.max(F.coalesce(F.col("_known"), F.lit(False))).alias("street_known"))
+
+
 def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id", carry: list[str] = (),
                **join_opts) -> DataFrame:
     """Every request with each matching segment row (null when none).
@@ -96,12 +122,7 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
         # join): materialize the narrow request rows once instead of running
         # their upstream (typically a per-id dedupe shuffle) twice.
         req = materialize(req)
-    probes = F.array(
-        F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3")),
-        F.struct(F.lit("place").alias("kind"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3")))
-    probe = (req.withColumn("_k", F.explode(probes))
-                .select("rid", *carry, "h", "req_exact", F.col("k_zip").alias("req_zip"), F.col("_k.kind").alias("kind"),
-                        F.col("k_name").alias("k1"), F.col("_k.k2").alias("k2"), F.col("_k.k3").alias("k3")))
+    probe = _probes(req, carry)
     in_range = ((F.col("b.h") >= F.col("s.lo")) & (F.col("b.h") <= F.col("s.hi"))
                 & (F.pmod(F.col("b.h"), F.lit(2)) == F.col("s.parity")))
     disjoint = (F.col("b.kind") == "zip") | ~F.coalesce(F.col("s.seg_zip") == F.col("b.req_zip"), F.lit(False))

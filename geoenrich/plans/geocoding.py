@@ -310,6 +310,39 @@ FROM status GROUP BY zip5
 """
 
 
+def unmatched_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """A review queue: every request the first pass does not match, with its
+    address, status and why it failed, so that people fixing addresses by hand
+    know where to look. ``tie`` when several ranges fit; ``no_house_number``
+    when the street text does not start with a number; ``unknown_street``
+    when no segment carries the street name in the request's ZIP or city and
+    state; ``number_out_of_range`` when the street is known there but no
+    range of the house number's side holds it."""
+    req = materialize(intake_requests(spark, tables))
+    segments = read_table(spark, tables, "street_segments")
+    res = gc.geocode(req, segments, carry=["street"]).filter(F.col("match_status") != "Match")
+    failed = req.join(res.select("intake_id"), "intake_id", "left_semi")
+    known = gc.known_streets(failed, segments).withColumnRenamed("rid", "intake_id")
+    j = res.join(known, "intake_id")
+    reason = (F.when(F.col("match_status") == "Tie", "tie").when(F.col("h").isNull(), "no_house_number")
+              .when(~F.col("street_known"), "unknown_street").otherwise("number_out_of_range"))
+    return j.select("intake_id", F.col("street").alias("ADDRESS"), "match_status", reason.alias("reason"))
+
+
+UNMATCHED_REASONS_SQL = _CANDIDATE_CTES + """
+, status AS (
+  SELECT q.intake_id, q.ADDRESS, CASE WHEN n > 1 THEN 'Tie' WHEN n = 1 THEN 'Match' ELSE 'No_Match' END AS match_status
+  FROM req q LEFT JOIN (SELECT intake_id, count(*) AS n FROM cand GROUP BY intake_id) x ON x.intake_id = q.intake_id)
+SELECT s.intake_id, s.ADDRESS, s.match_status,
+  CASE WHEN s.match_status = 'Tie' THEN 'tie' WHEN r.h IS NULL THEN 'no_house_number'
+    WHEN NOT EXISTS (SELECT 1 FROM seg g WHERE g.name = r.name
+      AND (g.zip = r.zip5 OR (g.city_c = r.city_c AND g.state_c = r.state_c))) THEN 'unknown_street'
+    ELSE 'number_out_of_range' END AS reason
+FROM status s JOIN rk r ON r.intake_id = s.intake_id
+WHERE s.match_status <> 'Match'
+"""
+
+
 def ambiguous_street_ranges(spark: SparkSession, tables: str) -> DataFrame:
     """Street ranges published under more than one line: the same canonical
     street, side, ZIP, city, state and number range on several line ids,

@@ -102,3 +102,18 @@ def test_broadcast_fits_bounds_rows_and_bytes(spark):
     # Rows of nulls still cost their fixed per-row and per-field bytes.
     nulls = spark.createDataFrame([(None, None)] * 10, "k long, name string")
     assert measured_bytes(nulls) >= 10 * (16 + 2 * 8)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_known_streets_tells_unknown_streets_from_numbers_out_of_range(spark, broadcast):
+    from geoenrich.operators.geocode import known_streets
+    seg = spark.createDataFrame(SEGMENTS, SEG_SCHEMA)
+    req = spark.createDataFrame([(1, "300 Oak St", "x", "y", "48503"),        # known by ZIP, number out of range
+                                 (2, "150 Maple St", "Flint", "MI", "48503"),  # no such street
+                                 (3, "Oak Street", "Flint", "MI", "48503"),    # no house number, street known
+                                 (4, "5 Pine St", "TROY", "mi", "00000"),      # known by city and state only
+                                 (5, "150 Oak St", "Flint", "MI", "99999")],   # known by city and state only
+                                "intake_id long, street string, city string, state string, zip string")
+    got = {r.rid: (r.h, r.street_known) for r in known_streets(req, seg, broadcast=broadcast, salt_buckets=3,
+                                                                 hot_sample_fraction=1.0, hot_min_rows=1).collect()}
+    assert got == {1: (300, True), 2: (150, False), 3: (None, True), 4: (5, True), 5: (150, True)}
