@@ -1,5 +1,7 @@
 """CSV round trips, multi-line repair, typed scans, folder loads and tables."""
 
+# Rows, places and workbook contents in this module are made up for the test.
+
 import io
 import os
 import zipfile

@@ -1,5 +1,7 @@
 """Range-join geocoding on small hand-built street segments."""
 
+# Street segments and addresses in this module are made up for the test.
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,5 +1,7 @@
 """Correction tiers and repair policies."""
 
+# Addresses in this module are made up for the test.
+
 import random
 
 from pyspark.sql import functions as F

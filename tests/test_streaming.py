@@ -1,5 +1,7 @@
 """Streaming jobs: restarts and replays write nothing twice."""
 
+# Upload names, events and rows built in this module are made up for the test.
+
 import os
 import shutil
 
