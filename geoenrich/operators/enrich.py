@@ -12,8 +12,6 @@ address once, in Arrow batches, and parses the replies on the JVM side.
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -30,19 +28,14 @@ BATCH_SCHEMA = "request_id bigint, chunk bigint, status string, detail string"
 def upload_lines(chunk: pd.DataFrame) -> pd.DataFrame:
     """Batch client that renders a chunk as the geocoder's upload file: one
     ``id,street,city,state,zip`` CSV line per request. The service reads one
-    record per line, so line breaks inside fields become spaces."""
+    record per line, so line breaks inside fields become spaces; the chunk
+    is rendered by one vectorized CSV write, not row by row."""
     fields = ["request_id", "street", "city", "state", "zip"]
     flat = chunk[fields].copy()
     for f in fields[1:]:
         flat[f] = flat[f].fillna("").str.replace(r"\r\n|\r|\n", " ", regex=True)
-    buf = io.StringIO()
-    out = []
-    for row in flat.itertuples(index=False):
-        buf.seek(0)
-        buf.truncate()
-        csv.writer(buf, lineterminator="").writerow(["" if v is None else v for v in row])
-        out.append(buf.getvalue())
-    return pd.DataFrame({"request_id": chunk["request_id"], "status": "Ready", "detail": out})
+    text = flat.to_csv(header=False, index=False, lineterminator="\n")
+    return pd.DataFrame({"request_id": chunk["request_id"], "status": "Ready", "detail": text.split("\n")[:-1]})
 
 
 def enrich_in_batches(requests: DataFrame, client: Callable[[pd.DataFrame], pd.DataFrame] = upload_lines,

@@ -120,3 +120,21 @@ def test_observed_match_rate_counts_every_result_during_the_write(spark, tmp_pat
     assert metrics.observed_rate(seen) == {"matched": 3, "total": 7, "percent": 42.86}
     want = metrics.match_rate(res).first()
     assert (want["matched"], want["total"], want["percent"]) == (3, 7, 42.86)
+
+
+def test_upload_lines_render_one_csv_record_per_request():
+    import csv
+    import io
+
+    import pandas as pd
+    from geoenrich.operators.enrich import upload_lines
+    # Made-up rows with quotes, commas, line breaks, tabs and non-ASCII text.
+    rows = [(1, '12 "Oak" St', "Flint, MI", None, "48503"), (2, "a\nb", "c\r\nd", "MI", ""), (3, "", "", "", ""),
+            (4, 'x,"y"', "tab\there", " sp ", "0042"), (5, "é ü", "北京", "MI", "1")]
+    df = pd.DataFrame(rows, columns=["request_id", "street", "city", "state", "zip"])
+    got = list(upload_lines(df)["detail"])
+    parsed = [next(csv.reader(io.StringIO(line))) for line in got]
+    want = [[str(r[0])] + [("" if v is None else v).replace("\r\n", " ").replace("\n", " ") for v in r[1:]]
+            for r in rows]
+    assert parsed == want and all("\n" not in line for line in got)
+    assert list(upload_lines(df.iloc[:0])["detail"]) == []
