@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from geoenrich.plans import archive, freeform, geocoding, intake, replies
+from geoenrich.operators import geography, prepare, publish
+from geoenrich.plans import archive, corrections, freeform, geocoding, intake, replies
+from geoenrich.session import read_table
 
 
 def plan(df):
@@ -35,9 +37,31 @@ def test_expression_jobs_stay_on_the_jvm(spark, sf001, job):
     assert "Python" not in p and "Pandas" not in p
 
 
+def _published(spark, tables):
+    """The frame the publish job writes (the job itself returns the written copy)."""
+    d = replies._decoded(spark, tables)
+    return publish.finalize(d, read_table(spark, tables, "intake_records"), "demographics", replies.PUBLISH_DATE)
+
+
+def _backfilled(spark, tables):
+    """The frame the backfill job writes."""
+    a = read_table(spark, tables, "geocoded_archive")
+    found = geography.locate_points(publish.backfill_candidates(a), read_table(spark, tables, "census_blocks"),
+                                    "archive_id")
+    return publish.backfill_fips(a, found)
+
+
+def _profile(spark, tables):
+    """The frame the profile job writes: prepare, geocode, repair, publish."""
+    profiles = prepare.load_profiles(read_table(spark, tables, "source_profiles"))
+    return geocoding.run_profile(spark, tables, read_table(spark, tables, "intake_records"),
+                                 profiles["demographics"], "intake_id")
+
+
 @pytest.mark.parametrize("job", [geocoding.geocode_addresses, geocoding.repair_unusable_policy, archive.point_to_block,
-                                 archive.backfill_missing_fips, geocoding.nearest_street_in_zip,
-                                 replies.publish_final_results, intake.stage_counts])
+                                 _backfilled, geocoding.nearest_street_in_zip, _published, _profile,
+                                 intake.stage_counts, geocoding.unmatched_reasons, corrections.correction_yield_by_tier,
+                                 archive.archive_summary_by_month])
 def test_no_keyless_pairing(spark, sf001, job):
     p = plan(job(spark, sf001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
