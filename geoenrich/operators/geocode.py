@@ -100,6 +100,17 @@ def known_streets(requests: DataFrame, segments: DataFrame, id_col: str = "intak
                                 F.max(F.coalesce(F.col("_known"), F.lit(False))).alias("street_known"))
 
 
+def segment_join_options(segments: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                         broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> dict:
+    """The join strategy for geocoding against ``segments``: broadcast only
+    when their keyed rows fit both bounds. At most two key rows per segment
+    row; the raw table count reads only footers, and the keyed rows are
+    measured only under that bound. Jobs that geocode several times against
+    the same segments decide once and pass the result to each call."""
+    keyed = _keyed_segments(segments)
+    return {"broadcast": broadcast_fits(keyed, broadcast_rows, broadcast_bytes, rows=2 * segments.count())}
+
+
 def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id", carry: list[str] = (),
                **join_opts) -> DataFrame:
     """Every request with each matching segment row (null when none).
@@ -111,11 +122,8 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     """
     keyed = _keyed_segments(segments)
     if "broadcast" not in join_opts:
-        # At most two key rows per segment row; the raw table count reads
-        # only footers, and the keyed rows are measured only under that bound.
-        join_opts["broadcast"] = broadcast_fits(keyed, join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS),
-                                                join_opts.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES),
-                                                rows=2 * segments.count())
+        join_opts.update(segment_join_options(segments, join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS),
+                                              join_opts.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES)))
     req = prepare_requests(requests, id_col, carry)
     if not join_opts["broadcast"]:
         # The shuffled join reads the requests twice (hot-key sample, then the

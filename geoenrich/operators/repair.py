@@ -172,10 +172,11 @@ def _proposals(usable: DataFrame, tier: str) -> DataFrame:
 
 
 def repair_unusable(first: DataFrame, usable: DataFrame, segments: DataFrame,
-                    tiers: tuple[str, str] = ("Flash", "Pro")) -> DataFrame:
+                    tiers: tuple[str, str] = ("Flash", "Pro"), **join_opts) -> DataFrame:
     """Policy 1: failures take tier 1's proposal, or tier 2's where tier 1
     gave no street; all proposals are geocoded once and only single matches
-    are patched in as ``Match (AI Corrected - <tier>)``.
+    are patched in as ``Match (AI Corrected - <tier>)``. ``join_opts`` go to
+    the geocoder (for example a join strategy decided once by the caller).
 
     ``first`` is the first-pass result keyed by ``rid``. It and ``usable``
     feed several branches, so both are materialized once.
@@ -188,13 +189,13 @@ def repair_unusable(first: DataFrame, usable: DataFrame, segments: DataFrame,
     props = t1.unionByName(t2)
     # Each failure has at most one proposal, so its tier rides through the
     # geocode instead of being joined back.
-    second = geocode(props, segments, id_col="rid", carry=["tier"])
+    second = geocode(props, segments, id_col="rid", carry=["tier"], **join_opts)
     fixed = second.filter(F.col("match_status") == "Match")
     return _patch(first, fixed)
 
 
 def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
-                     tiers: tuple[str, str] = ("Flash", "Pro")) -> DataFrame:
+                     tiers: tuple[str, str] = ("Flash", "Pro"), **join_opts) -> DataFrame:
     """Policy 2: each failure tries tier 1's proposal geocoded at once to its
     first-ranked candidate; tier 2 runs whenever tier 1 did not lead to a
     match. ``first`` and ``usable`` are materialized once, as both feed
@@ -205,7 +206,8 @@ def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
     fixed = None
     for tier in tiers:
         props = _proposals(usable, tier).join(remaining, "rid", "left_semi")
-        got = geocode(props, segments, id_col="rid", best_candidate=True).filter(F.col("match_status") == "Match")
+        got = geocode(props, segments, id_col="rid", best_candidate=True, **join_opts).filter(
+            F.col("match_status") == "Match")
         got = materialize(got.withColumn("tier", F.lit(tier)))
         fixed = got if fixed is None else fixed.unionByName(got)
         remaining = remaining.join(got.select("rid"), "rid", "left_anti")

@@ -197,24 +197,25 @@ def geocode_corrected_requests(spark: SparkSession, tables: str) -> DataFrame:
                       "matched_address")
 
 
-def _first_pass(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _first_pass(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
     segments = read_table(spark, tables, "street_segments")
-    first = gc.geocode(intake_requests(spark, tables), segments).withColumnRenamed("intake_id", "rid")
+    opts = gc.segment_join_options(segments)
+    first = gc.geocode(intake_requests(spark, tables), segments, **opts).withColumnRenamed("intake_id", "rid")
     usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
-    return first, usable, segments
+    return first, usable, segments, opts
 
 
 def repair_unusable_policy(spark: SparkSession, tables: str) -> DataFrame:
     """Final status per request under the repair-on-unusable policy."""
-    first, usable, segments = _first_pass(spark, tables)
-    out = repair.repair_unusable(first, usable, segments)
+    first, usable, segments, opts = _first_pass(spark, tables)
+    out = repair.repair_unusable(first, usable, segments, **opts)
     return out.withColumnRenamed("rid", "intake_id")
 
 
 def repair_unmatched_policy(spark: SparkSession, tables: str) -> DataFrame:
     """Final status per request under the repair-on-unmatched policy."""
-    first, usable, segments = _first_pass(spark, tables)
-    out = repair.repair_unmatched(first, usable, segments)
+    first, usable, segments, opts = _first_pass(spark, tables)
+    out = repair.repair_unmatched(first, usable, segments, **opts)
     return out.withColumnRenamed("rid", "intake_id")
 
 
@@ -245,9 +246,11 @@ def run_profile(spark: SparkSession, tables: str, source: DataFrame, profile: So
     segments = read_table(spark, tables, "street_segments")
     req = prepare.build_requests(source, profile, key, key)
     req = prepare.one_row_per_key(req, key, ["street", "city", "state", "zip"])
-    first = gc.geocode(req, segments, id_col=key).withColumnRenamed(key, "rid")
+    # Both geocoding passes join the same segments: decide the strategy once.
+    opts = gc.segment_join_options(segments)
+    first = gc.geocode(req, segments, id_col=key, **opts).withColumnRenamed(key, "rid")
     usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
-    final = materialize(repair.repair_unusable(first, usable, segments).withColumnRenamed("rid", key))
+    final = materialize(repair.repair_unusable(first, usable, segments, **opts).withColumnRenamed("rid", key))
     return publish_geocoded(final, source, read_table(spark, tables, "census_blocks"), key, profile.dataset_label,
                             run_date)
 
