@@ -240,14 +240,17 @@ def publish_geocoded(results: DataFrame, source: DataFrame, blocks: DataFrame, k
 
 
 def run_profile(spark: SparkSession, tables: str, source: DataFrame, profile: SourceProfile, key: str,
-                run_date: dt.date | None = RUN_DATE) -> DataFrame:
+                run_date: dt.date | None = RUN_DATE, join_opts: dict | None = None) -> DataFrame:
     """Prepare, geocode, repair through the stored correction tiers and
-    publish one source under one profile. Returns the published rows."""
+    publish one source under one profile. Returns the published rows.
+
+    ``join_opts`` is the segment join strategy when the caller has decided
+    it already (``geocode.segment_join_options``)."""
     segments = read_table(spark, tables, "street_segments")
     req = prepare.build_requests(source, profile, key, key)
     req = prepare.one_row_per_key(req, key, ["street", "city", "state", "zip"])
     # Both geocoding passes join the same segments: decide the strategy once.
-    opts = gc.segment_join_options(segments)
+    opts = join_opts if join_opts is not None else gc.segment_join_options(segments)
     first = gc.geocode(req, segments, id_col=key, **opts).withColumnRenamed(key, "rid")
     usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
     final = materialize(repair.repair_unusable(first, usable, segments, **opts).withColumnRenamed("rid", key))
@@ -274,6 +277,8 @@ def geocode_all_profiles(spark: SparkSession, tables: str) -> DataFrame:
     columns; each profile's matches carry its own dataset label."""
     profiles = prepare.load_profiles(read_table(spark, tables, "source_profiles"))
     sources = {"intake_records": "intake_id", "place_listings": "listing_id"}
+    # Every profile geocodes against the same segments: decide the strategy once.
+    opts = gc.segment_join_options(read_table(spark, tables, "street_segments"))
     parts = []
     for name, key in sources.items():
         src = read_table(spark, tables, name)
@@ -281,7 +286,8 @@ def geocode_all_profiles(spark: SparkSession, tables: str) -> DataFrame:
             if prepare.missing_columns(src, p):
                 log.info("profile %s does not fit %s; skipped", p.name, name)
                 continue
-            parts.append(run_profile(spark, tables, src, p, key).withColumn("source_table", F.lit(name)))
+            published = run_profile(spark, tables, src, p, key, join_opts=opts)
+            parts.append(published.withColumn("source_table", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
