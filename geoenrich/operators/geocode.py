@@ -94,6 +94,12 @@ def known_streets(requests: DataFrame, segments: DataFrame, id_col: str = "intak
     at most two per segment row.
     """
     keys = _keyed_segments(segments).select("kind", "k1", "k2", "k3").distinct().withColumn("_known", F.lit(True))
+    if "broadcast" not in join_opts:
+        # Two keys per segment row at most bound the distinct keys, so the
+        # footer count decides without running the distinct first.
+        join_opts["broadcast"] = broadcast_fits(keys, join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS),
+                                                join_opts.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES),
+                                                rows=2 * segments.count())
     probe = _probes(prepare_requests(requests, id_col))
     j = lookup_join(probe, keys, ["kind", "k1", "k2", "k3"], "left", salt_from=["rid", "kind"], **join_opts)
     return j.groupBy("rid").agg(F.first("h").alias("h"),
