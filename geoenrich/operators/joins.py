@@ -46,15 +46,20 @@ _SALT = "_join_salt"
 _HOT = "_join_hot"
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Size of ``df``: its rows as JSON text plus a fixed cost per row and
-    field. JSON spells out field names and numbers as digits, so for the
-    lookup tables joined here (numbers, short text, coordinate rings) it
+def row_bytes(df: DataFrame) -> Column:
+    """Size of one row of ``df``: the row as JSON text plus a fixed cost per
+    row and field. JSON spells out field names and numbers as digits, so for
+    the lookup tables joined here (numbers, short text, coordinate rings) it
     comes out above the size of Spark's binary rows; it is an estimate, not
     an exact bound, for arbitrary data."""
     per_row = ROW_OVERHEAD_BYTES + FIELD_OVERHEAD_BYTES * len(df.columns)
     text = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
-    total = df.select(F.sum(text + F.lit(per_row)).alias("b")).first()[0]
+    return text + F.lit(per_row)
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Total ``row_bytes`` of ``df``."""
+    total = df.select(F.sum(row_bytes(df)).alias("b")).first()[0]
     return int(total or 0)
 
 
