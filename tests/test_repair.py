@@ -125,3 +125,14 @@ def test_flatten_match(spark):
                       "26", "049", "000100", "1000")
     assert got[2] == ("Match (AI Corrected)", "Non_Exact", "2 ELM ST", "1.5,2.0", None, None, None, None, None, None)
     assert got[3] == ("Match (AI Corrected)", "Non_Exact", "3 ASH ST", "None,None", None, None, None, None, None, None)
+
+
+def test_policies_agree_across_join_strategies(spark, sf001):
+    seg = spark.read.parquet(f"{sf001}/street_segments.parquet")
+    from geoenrich.plans.geocoding import intake_requests
+    first = geocode(intake_requests(spark, sf001), seg).withColumnRenamed("intake_id", "rid")
+    usable = repair.usable_corrections(spark.read.parquet(f"{sf001}/repair_replies.parquet"))
+    for policy in (repair.repair_unusable, repair.repair_unmatched):
+        shuffled = sorted(tuple(r) for r in policy(first, usable, seg, broadcast=False).collect())
+        broadcast = sorted(tuple(r) for r in policy(first, usable, seg, broadcast=True).collect())
+        assert shuffled == broadcast
