@@ -12,10 +12,12 @@ rows per key, so the large side is what must be split.
   found from a seeded sample of the large side: keys seen at least
   ``hot_min_rows`` times in the sample, at most ``max_hot_keys`` of them, so
   the hot list is small by construction and is broadcast. Large-side rows of
-  a hot key get one of ``salt_buckets`` salts from a hash of their own
-  columns and the lookup rows of that key are copied once per salt; all
-  other rows keep salt 0 and are not copied. Adaptive skew-join splitting
-  still applies on top.
+  a hot key get one of that key's salts from a hash of their own columns
+  (``salt_buckets`` at least, more for keys estimated above
+  ``ROWS_PER_SALT`` rows per salt, so a key holding a third of a huge table
+  still spreads to tasks of bounded size) and the lookup rows of that key
+  are copied once per salt; all other rows keep salt 0 and are not copied.
+  Adaptive skew-join splitting still applies on top.
 """
 
 from __future__ import annotations
@@ -33,8 +35,12 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 ROW_OVERHEAD_BYTES = 16
 FIELD_OVERHEAD_BYTES = 8
 
-# Number of salts a hot key is spread over when the lookup side is shuffled.
+# Salts a hot key is spread over when the lookup side is shuffled: at least
+# this many, more for keys whose estimated rows exceed ROWS_PER_SALT each,
+# up to MAX_SALT_BUCKETS (the lookup rows of a hot key are copied per salt).
 DEFAULT_SALT_BUCKETS = 32
+ROWS_PER_SALT = 1_000_000
+MAX_SALT_BUCKETS = 4096
 
 # Hot-key detection: sampled share of the large side, the sampled rows that
 # make a key hot, and the most hot keys kept.
@@ -44,6 +50,7 @@ MAX_HOT_KEYS = 1000
 
 _SALT = "_join_salt"
 _HOT = "_join_hot"
+_SALTS = "_join_salts"
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -81,11 +88,17 @@ def broadcast_fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_by
 
 
 def hot_keys(big: DataFrame, keys: list[str], sample_fraction: float = HOT_SAMPLE_FRACTION,
-             min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The most frequent keys of ``big`` in a seeded sample, at most ``max_keys``."""
+             min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS, salt_buckets: int = DEFAULT_SALT_BUCKETS,
+             rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALT_BUCKETS) -> DataFrame:
+    """The most frequent keys of ``big`` in a seeded sample, at most
+    ``max_keys``, each with its number of salts: ``salt_buckets``, or more
+    when the key's estimated rows (sampled count / fraction) exceed
+    ``rows_per_salt`` per salt, at most ``max_salts``."""
     counts = big.select(*keys).sample(fraction=sample_fraction, seed=17).groupBy(*keys).count()
     top = counts.filter(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys)
-    return top.select(*keys, F.lit(True).alias(_HOT))
+    needed = F.ceil(F.col("count") / F.lit(sample_fraction) / F.lit(rows_per_salt))
+    salts = F.least(F.greatest(needed, F.lit(salt_buckets)), F.lit(max(max_salts, salt_buckets))).cast("bigint")
+    return top.select(*keys, F.lit(True).alias(_HOT), salts.alias(_SALTS))
 
 
 def lookup_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
@@ -110,16 +123,16 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
         broadcast = broadcast_fits(small, broadcast_rows, broadcast_bytes)
     if broadcast:
         return _join(big, F.broadcast(small), keys, how, extra)
-    hot = F.broadcast(hot_keys(big, keys, hot_sample_fraction, hot_min_rows, max_hot_keys))
+    hot = F.broadcast(hot_keys(big, keys, hot_sample_fraction, hot_min_rows, max_hot_keys, salt_buckets))
     salt_cols = salt_from or big.columns
     is_hot = F.coalesce(F.col(_HOT), F.lit(False))
     salted_big = (big.join(hot, keys, "left")
-                  .withColumn(_SALT, F.when(is_hot, F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
+                  .withColumn(_SALT, F.when(is_hot, F.pmod(F.xxhash64(*salt_cols), F.col(_SALTS)))
                               .otherwise(F.lit(0).cast("bigint")))
-                  .drop(_HOT))
-    copies = F.when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))).otherwise(
+                  .drop(_HOT, _SALTS))
+    copies = F.when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.col(_SALTS) - 1)).otherwise(
         F.array(F.lit(0).cast("bigint")))
-    salted_small = small.join(hot, keys, "left").withColumn(_SALT, F.explode(copies)).drop(_HOT)
+    salted_small = small.join(hot, keys, "left").withColumn(_SALT, F.explode(copies)).drop(_HOT, _SALTS)
     return _join(salted_big, salted_small, keys + [_SALT], how, extra).drop(_SALT)
 
 

@@ -119,3 +119,13 @@ def test_known_streets_tells_unknown_streets_from_numbers_out_of_range(spark, br
     got = {r.rid: (r.h, r.street_known) for r in known_streets(req, seg, broadcast=broadcast, salt_buckets=3,
                                                                  hot_sample_fraction=1.0, hot_min_rows=1).collect()}
     assert got == {1: (300, True), 2: (150, False), 3: (None, True), 4: (5, True), 5: (150, True)}
+
+
+def test_hot_keys_get_salts_by_their_estimated_rows(spark):
+    from geoenrich.operators.joins import hot_keys
+    big = spark.range(5000).select(F.lit(0).alias("k")).unionByName(spark.range(200).select(F.lit(1).alias("k")))
+    big = big.unionByName(spark.range(50).select(F.lit(2).alias("k")))
+    got = {r.k: r._join_salts for r in hot_keys(big, ["k"], sample_fraction=1.0, min_rows=100, salt_buckets=4,
+                                                 rows_per_salt=100, max_salts=30).collect()}
+    # 5,000 rows want 50 salts (capped at 30); 200 rows keep the minimum of 4; 50 rows are not hot.
+    assert got == {0: 30, 1: 4}
