@@ -108,7 +108,8 @@ cand AS (
 """
 
 
-_CANDIDATE_CTES = candidate_ctes(f"SELECT intake_id, ADDRESS, CITY, STATE, ZIP FROM {first_landed_sql(has_text('ADDRESS'))}")
+_CANDIDATE_CTES = candidate_ctes(
+    f"SELECT intake_id, ADDRESS, CITY, STATE, ZIP FROM {first_landed_sql(has_text('ADDRESS'))}")
 
 GEOCODE_ADDRESSES_SQL = _CANDIDATE_CTES + """
 SELECT q.intake_id, CASE WHEN n = 1 THEN 'Match' WHEN n > 1 THEN 'Tie' ELSE 'No_Match' END AS match_status,

@@ -119,7 +119,8 @@ def test_flatten_match(spark):
             '{"STATE": "27", "COUNTY": "001", "TRACT": "000200", "BLOCK": "2000"}]}}')
     bare = '{"matchedAddress": "2 ELM ST", "coordinates": {"x": 1.5, "y": 2.0}}'
     nopoint = '{"matchType": "Non_Exact", "matchedAddress": "3 ASH ST"}'
-    df = spark.createDataFrame([(1, full, "Flash"), (2, bare, None), (3, nopoint, "")], "id long, m string, tier string")
+    df = spark.createDataFrame([(1, full, "Flash"), (2, bare, None), (3, nopoint, "")],
+                               "id long, m string, tier string")
     got = {r.id: tuple(r)[1:] for r in df.select("id", *flatten_match(F.col("m"), F.col("tier"))).collect()}
     assert got[1] == ("Match (AI Corrected - Flash)", "Exact", "1 OAK ST, FLINT, MI, 48503", "-83.7,43.0", None, None,
                       "26", "049", "000100", "1000")
