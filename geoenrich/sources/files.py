@@ -98,15 +98,15 @@ def read_csv_typed(spark: SparkSession, path: str, text_columns: list[str] = (),
                    F.bool_and(v.isNull() | v.rlike(_DECIMAL)).alias(f"{c}\x00d"),
                    F.bool_and(v.isNull() | (v.rlike(_TIMESTAMP)
                                             & F.try_to_timestamp(v, F.lit(timestamp_format)).isNotNull())).alias(f"{c}\x00t")]
-    verdict = raw.agg(*checks).first() if checks else None
+    reads_as = raw.agg(*checks).first() if checks else None
     cols = []
     for c in raw.columns:
         v = F.col(f"`{c}`")
-        if c in guess and verdict[f"{c}\x00i"]:
+        if c in guess and reads_as[f"{c}\x00i"]:
             v = v.try_cast("bigint")
-        elif c in guess and verdict[f"{c}\x00d"]:
+        elif c in guess and reads_as[f"{c}\x00d"]:
             v = v.try_cast("double")
-        elif c in guess and verdict[f"{c}\x00t"]:
+        elif c in guess and reads_as[f"{c}\x00t"]:
             v = F.try_to_timestamp(v, F.lit(timestamp_format))
         cols.append(v.alias(c))
     return raw.select(*cols)
