@@ -13,8 +13,11 @@ The join finds all such pairs without comparing all documents:
   must agree in some part (pigeonhole). Empty parts say nothing; a set with
   too few others is dealt again with another seed.
 * **Candidates.** Sets that agree in a part are paired. Where many do, they
-  are paired with the smallest only, and pairs that this may miss are made up
+  are paired with a few of them only, and pairs that this may miss are made up
   for afterwards, between different components alone.
+* **Bit sketches.** Of each set there is also a small bit sketch, in which every
+  shingle flips one bit. A pair whose sketches differ in more bits than
+  linked sets can have differences is dropped.
 * **Verification** counts the shingles that the two sets share.
 
 Equal sets are one class throughout, so exact copies cost nothing. Sets and
@@ -23,16 +26,22 @@ shingles are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from geoenrich.llm.staging import components, key_filter, may_have, write_stage
 from geoenrich.llm.textbatch import map_text, mix, range_hashes, repeat_ranges, split_words, utf8, windows
 
 SHINGLE_WORDS = 5
-#: More sets than this in one part are paired with the smallest only.
+#: More sets than this in one part are paired with a few leaders only.
 CROWD = 16
+#: In a crowded part, the sets that are smallest after XOR with these numbers are paired with all.
+LEADERS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
+#: Sets of a crowded part that are compared with each other at a time.
+BLOCK = 1024
 #: Lower ends of the size bands.
 BANDS = [1, 5]
 while BANDS[-1] < 1 << 40:
@@ -62,6 +71,23 @@ def set_classes(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.where(rows[1:] > rows[:-1], mix(sums[rows[1:]] - sums[rows[:-1]]), np.uint64(0))
 
 
+def bit_sketches(hashes: np.ndarray, rows: np.ndarray) -> pa.Array:
+    """Each set's parity bits: at least two for every shingle, a power of two of them, 64 or more."""
+    sizes = np.diff(rows)
+    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    place = (hashes & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(ends - bits, sizes)
+    flipped = np.packbits(np.bincount(place, minlength=int(bits.sum())) & 1)
+    offsets = np.r_[0, ends // 8].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(flipped)])
+
+
+def unequal_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, after folding the longer; never more than the sets' differences."""
+    short, long_ = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long_.reshape(-1, len(short)), 0) ^ short).sum())
+
+
 def sketch_parts(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The parts of all sets' parity sketches that are not empty: the row of each, and its hash.
 
@@ -81,7 +107,7 @@ def sketch_parts(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.n
     seed = 0
     while len(row):
         most = lower[band + 1] - 1
-        parts = most * 235 // 1000 + 3
+        parts = most * 3 // 10 + 3
         size = sizes[row]
         place = np.repeat(np.cumsum(parts) - parts, size)
         values = mix(hashes[repeat_ranges(rows[row], size)] + np.uint64(seed + 1))
@@ -106,19 +132,20 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 
 def _sketches(docs: DataFrame, repeated: np.ndarray | None = None) -> DataFrame:
-    """Rows ``(part, class, spare)`` of all documents, or of the parts that a key filter lets pass."""
+    """Rows ``(part, class)`` of all documents, or with ``spare`` the parts that a key filter lets pass."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def sketch(batch: pa.RecordBatch) -> dict:
         hashes, rows = shingle_sets(batch.column("text"))
         row, parts, spare = sketch_parts(hashes, rows)
-        if shared.value is not None:
-            keep = may_have(shared.value, parts)
-            row, parts = row[keep], parts[keep]
-        return {"part": _signed(parts), "class": _signed(set_classes(hashes, rows)[row]),
-                "spare": pa.array(spare[row], pa.int64())}
+        classes = set_classes(hashes, rows)
+        if shared.value is None:
+            return {"part": _signed(parts), "class": _signed(classes[row])}
+        keep = may_have(shared.value, parts)
+        row, parts = row[keep], parts[keep]
+        return {"part": _signed(parts), "class": _signed(classes[row]), "spare": pa.array(spare[row], pa.int64())}
 
-    return map_text(docs.select("text"), "text", "part long, class long, spare long", sketch)
+    return map_text(docs.select("text"), "text", "part long, class long" + ", spare long" * (repeated is not None), sketch)
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -137,12 +164,25 @@ def _sets_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFram
     return found.join(chosen, ["class", "at"], "left_semi").dropDuplicates(["class"]).select("class", "shingles")
 
 
+def _bit_sketches(classes: DataFrame) -> DataFrame:
+    return classes.groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
+
+
 def _verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of classes whose similarity is at least ``percent`` %."""
-    sizes = classes.select("class", "n_shingles").distinct()
+    sketches = _bit_sketches(classes)
     for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
-    pairs = write_stage(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "pairs")
+        pairs = pairs.join(sketches.select(*(F.col(c).alias(f"{c}_{side}") for c in ("n", "bits")),
+                                           F.col("class").alias(side)), side)
+    pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unequal = np.array([unequal_bits(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("bits_a", "bits_b")))])
+            most = (100 - percent) * (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy())
+            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array((100 + percent) * unequal <= most))
+
+    pairs = write_stage(pairs.mapInArrow(close, "a long, b long, n_a long, n_b long"), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     sets = write_stage(_sets_of(docs, classes, wanted), "sets")
     for side in ("b", "a"):
@@ -171,26 +211,30 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     def classify(batch: pa.RecordBatch) -> dict:
         hashes, rows = shingle_sets(batch.column("text"))
         return {"doc_id": batch.column("doc_id"), "at": batch.column("at"), "class": _signed(set_classes(hashes, rows)),
-                "n_shingles": pa.array(np.diff(rows))}
+                "n_shingles": pa.array(np.diff(rows)), "bits": bit_sketches(hashes, rows)}
 
-    classes = write_stage(map_text(docs, "text", "doc_id long, at long, class long, n_shingles long", classify), "classes")
+    classes = write_stage(map_text(docs, "text", "doc_id long, at long, class long, n_shingles long, bits binary",
+                                   classify), "classes")
     filled = classes.where("n_shingles > 0")
 
     # Parts that at least two classes have, then which classes have them.
     shared = _sketches(docs).groupBy("part").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     shared = write_stage(shared.where("low <> high").select("part"), "parts")
     members = write_stage(_sketches(docs, key_filter(shared)).distinct(), "members")
-    parts = members.groupBy("part").agg(F.min("class").alias("low"), F.count("*").alias("n"))
+    chosen = [F.min(F.col("class").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in LEADERS]
+    parts = members.groupBy("part").agg(F.array(*chosen).alias("leaders"), F.count("*").alias("n"))
     parts = write_stage(parts.where("n > 1"), "parts")
     few = members.join(parts.where(F.col("n") <= CROWD), "part").groupBy("part").agg(
         F.array_sort(F.collect_list("class")).alias("c"))
     few = few.select(F.explode(F.expr(
         "flatten(transform(c, (a, i) -> transform(slice(c, i + 2, size(c)), b -> struct(a, b))))")).alias("pair")).select("pair.a", "pair.b")
     crowded = members.join(parts.where(F.col("n") > CROWD), "part")
-    stars = crowded.where("class > low").select(F.col("low").alias("a"), F.col("class").alias("b"))
+    stars = crowded.select("class", F.explode("leaders").alias("leader")).where("class <> leader").select(
+        F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b"))
+    crowded = crowded.drop("leaders").withColumnRenamed("n", "crowd")
     links = _verify(docs, filled, few.unionAll(stars).distinct(), percent)
     roots = components(links)
-    missed = _missed(crowded, roots)
+    missed = _missed(filled, crowded, roots, percent)
     if not missed.isEmpty():
         roots = components(links.unionAll(_verify(docs, filled, missed, percent)))
     grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
@@ -202,20 +246,46 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.col("at").alias("row_hash"))
 
 
-def _missed(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+def _missed(classes: DataFrame, crowded: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that crowded parts may have hidden.
 
-    A set with more uncrowded parts than it can have differences meets all
-    its partners in one of them. Of two others that share a crowded part and
-    are not connected yet, at least one is outside the component of the
-    part's smallest set; it is paired with all outside its own.
+    A set may pass over ``spare`` parts, and passes over its most crowded
+    ones; with fewer crowded parts than that, it has met all its partners.
+    Two others that agree in a part that one of them can't pass over are
+    compared by their bit sketches, unless they are connected already.
     """
-    hidden = crowded.groupBy("class").agg(F.count("*").alias("crowds"), F.first("spare").alias("spare"))
-    hidden = hidden.where("crowds >= spare").select("class")
-    found = crowded.join(hidden, "class", "left_semi").join(roots.withColumnRenamed("node", "class"), "class", "left")
-    found = found.select("part", "low", "class", F.coalesce("root", "class").alias("root"))
-    main = roots.select(F.col("node").alias("low"), F.col("root").alias("main"))
-    apart = found.join(main, "low", "left").where(F.col("root") != F.coalesce("main", "low"))
-    others = found.select("part", F.col("class").alias("other"), F.col("root").alias("other_root"))
-    pairs = apart.join(others, "part").where("root <> other_root")
-    return pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+    order = Window.partitionBy("class").orderBy("crowd", "part")
+    crowds = F.count("*").over(Window.partitionBy("class"))
+    hidden = crowded.withColumn("needed", F.row_number().over(order) <= crowds - F.col("spare") + 1)
+    hidden = hidden.withColumn("crowds", crowds).where("crowds >= spare")
+    root = roots.select(F.col("node").alias("class"), "root")
+    found = hidden.join(root, "class", "left").join(_bit_sketches(classes), "class")
+    # Large parts are compared block by block, so that a task holds two blocks at most.
+    blocks = F.ceil(F.col("crowd") / BLOCK)
+    block = F.pmod(F.xxhash64("class"), blocks)
+    found = found.select("part", "class", "needed", F.coalesce("root", "class").alias("root"), "n", "bits",
+                         block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    found = found.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
+    return found.groupBy("part", "i", "j").applyInArrow(
+        lambda group: close_pairs(group, percent), "a long, b long").distinct()
+
+
+def close_pairs(group: pa.Table, percent: int) -> pa.Table:
+    """Pairs of different components whose bit sketches allow them to be linked, among two blocks of a part."""
+    n, root, block, label = (group.column(c).to_numpy() for c in ("n", "root", "block", "class"))
+    needed = group.column("needed").to_numpy()
+    sketches = [np.frombuffer(b, np.uint64) for b in group.column("bits").to_pylist()]
+    short = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(b.reshape(-1, short), 0) for b in sketches])
+    inner = group.column("i")[0].as_py() == group.column("j")[0].as_py()
+    step = max(1, (1 << 21) // bits.size)
+    found = [np.zeros((0, 2), np.int64)]
+    for low in range(0, len(n), step):
+        some = slice(low, low + step)
+        unequal = np.bitwise_count(bits[some, None] ^ bits[None]).sum(2, dtype=np.int64)
+        may = ((100 + percent) * unequal <= (100 - percent) * (n[some, None] + n)) & (root[some, None] != root)
+        may &= (needed[some, None] | needed) & (label[some, None] < label) & (inner | (block[some, None] != block))
+        x, y = np.nonzero(may)
+        found.append(np.stack([label[some][x], label[y]], 1))
+    found = np.concatenate(found)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
