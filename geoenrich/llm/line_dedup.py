@@ -1,10 +1,10 @@
 """Removal of passages of several lines that stand in an earlier document.
 
-Texts are cut into chunks of lines where a hash of the last two lines says
-so, on average after every third line. The cuts depend on nearby lines only,
-so a passage that several documents share is cut alike in all of them,
-wherever it starts. Chunks of two lines and more are grouped by hash over
-all documents, compared byte by byte with the first of their group, and
+Texts are cut into chunks of lines: a hash rolls over the last two lines, and
+a cut is made where it turns even, after four lines on average and never
+after one. The cuts depend on nearby lines only, so a passage that several
+documents share is cut alike in all of them, wherever it starts. Chunks of
+two lines and more are grouped by hash over all documents, compared byte by byte with the first of their group, and
 removed where equal.
 
 All steps are DataFrame expressions. Texts leave their partition only where
@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from geoenrich.llm.staging import write_stage
 
-#: Lines in a chunk, on average.
-MEAN_LINES = 3
 #: 64-bit words of the row filter that is broadcast: 8 MB of bits.
 FILTER_WORDS = 1 << 20
 
@@ -32,11 +30,12 @@ def with_chunks(docs: DataFrame, text: str) -> DataFrame:
     """Append ``_chunks``, an array of each text's chunks: every one an array of lines."""
     rows = _fix(docs, _lines=F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
     rows = _fix(rows, _hashes=F.expr("transform(_lines, l -> xxhash64(l))"))
-    cut = f"i > 1 and pmod(xxhash64(_hashes[i - 2], _hashes[i - 1]), {MEAN_LINES}) = 0"
+    rows = _fix(rows, _even=F.expr("transform(_hashes, (h, i) -> i > 0 and xxhash64(_hashes[i - 1], h) & 1 = 0)"))
+    cut = "i > 1 and _even[i - 1] and not _even[i - 2]"
     rows = _fix(rows, _cuts=F.expr(f"filter(sequence(0, size(_lines)), i -> i = 0 or i = size(_lines) or ({cut}))"))
     chunks = F.expr("transform(sequence(0, size(_cuts) - 2), "
                     "k -> slice(_lines, _cuts[k] + 1, _cuts[k + 1] - _cuts[k]))")
-    return _fix(rows, _chunks=chunks).drop("_lines", "_hashes", "_cuts")
+    return _fix(rows, _chunks=chunks).drop("_lines", "_hashes", "_even", "_cuts")
 
 
 def _where_listed(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
