@@ -72,7 +72,7 @@ def corrected_status(tier: Column) -> Column:
 
 def reply_payload(text: Column) -> Column:
     """Text inside the first ```json fence, else the whole text; trimmed."""
-    after = F.substring_index(text, "```json", -1)
+    after = F.get(F.split(text, "```json"), F.lit(1))
     inner = F.substring_index(after, "```", 1)
     return strip_ws(F.when(F.instr(text, "```json") > 0, inner).otherwise(text))
 

@@ -41,11 +41,6 @@ def key_parts(key: Column) -> tuple[Column, Column]:
     return house, name
 
 
-def house_and_name(c: Column) -> tuple[Column, Column]:
-    """House number and street name of street text (see ``key_parts``)."""
-    return key_parts(canonical_street(c))
-
-
 def with_house_and_name(df: DataFrame, street: Column, house: str = "house", name: str = "name") -> DataFrame:
     """``df`` with the house number and street name of ``street`` added.
 

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.session import materialize
+
 # Lookup tables are broadcast to every executor only within both bounds:
 # this many rows and this many measured bytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -123,7 +125,8 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
         broadcast = broadcast_fits(small, broadcast_rows, broadcast_bytes)
     if broadcast:
         return _join(big, F.broadcast(small), keys, how, extra)
-    hot = F.broadcast(hot_keys(big, keys, hot_sample_fraction, hot_min_rows, max_hot_keys, salt_buckets))
+    # Both sides read the hot keys, so they are fixed once: a second sample could disagree with the first.
+    hot = F.broadcast(materialize(hot_keys(big, keys, hot_sample_fraction, hot_min_rows, max_hot_keys, salt_buckets)))
     salt_cols = salt_from or big.columns
     is_hot = F.coalesce(F.col(_HOT), F.lit(False))
     salted_big = (big.join(hot, keys, "left")

@@ -17,10 +17,11 @@ from geoenrich.functions.replies import is_matched
 def percent(matched: Column, total: Column) -> Column:
     """100 * matched / total rounded half up to two decimals; 0 for no rows.
 
-    Computed in decimal arithmetic so the rounding sees the exact quotient.
+    Whole hundredths are counted in integers, so nothing is rounded twice.
     """
-    q = F.round(matched.cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), 2)
-    return F.when(total > 0, q.cast("double")).otherwise(F.lit(0.0))
+    twice, rest = 2 * total.cast("bigint"), 20_000 * matched.cast("bigint") + total.cast("bigint")
+    hundredths = (rest - F.pmod(rest, F.when(total > 0, twice))) / twice
+    return F.when(total > 0, F.round(hundredths) / 100).otherwise(F.lit(0.0))
 
 
 def status_counts(results: DataFrame, status: str = "match_status") -> DataFrame:
@@ -77,7 +78,7 @@ def combine_counts(parts: list[DataFrame], names: list[str]) -> DataFrame:
 def tract_counts(published: DataFrame, corrected: Column) -> DataFrame:
     """Published rows per valid tract code, with the county and how many were
     corrected matches. Invalid or all-zero codes are left out."""
-    ok = F.col("fips_11").rlike("^[0-9]{11}$") & ~F.col("fips_11").rlike("^0+$")
+    ok = F.col("fips_11").rlike(r"\A[0-9]{11}\z") & ~F.col("fips_11").rlike(r"\A0+\z")
     rows = published.filter(is_matched(F.col("match_status")) & ok)
     g = rows.groupBy("fips_11").agg(F.count("*").alias("addresses"), F.count_if(corrected).alias("corrected"))
     return g.select("fips_11", F.substring("fips_11", 1, 5).alias("county"), "addresses", "corrected")

@@ -76,10 +76,6 @@ def attach_tier(results: DataFrame, replies: DataFrame) -> DataFrame:
     return j.withColumn("replies", F.coalesce(F.col("replies"), F.lit(0)).cast("bigint"))
 
 
-# Unit designators removed from the end of a street by the rule tier.
-UNIT_WORDS = ("APT", "UNIT", "#")
-
-
 def rewrite_street(street):
     """Rule tier: drop an ``ATTN`` prefix, move a trailing house number to the
     front, drop a trailing unit (``APT``, ``UNIT`` or ``#`` and one word)."""
@@ -87,7 +83,7 @@ def rewrite_street(street):
     s = F.regexp_replace(s, r"(?i)^ATTN ", "")
     moved = F.regexp_replace(s, r"^(.*) ([0-9]+)$", "$2 $1")
     s = F.when(~s.rlike("^[0-9]") & s.rlike(r" [0-9]+$"), moved).otherwise(s)
-    return F.regexp_replace(s, r"(?i),? (APT|UNIT|#) ?[^ ]+$", "")
+    return F.regexp_replace(s, r"(?i),? (?:(?:APT|UNIT) +|# *)[^ ]+$", "")
 
 
 def rule_tier(requests: DataFrame, id_col: str = "request_id") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.functions.replies import is_retryable
+from geoenrich.operators.metrics import percent
 from geoenrich.operators import enrich, publish, repair
 from geoenrich.plans.geocoding import (candidate_ctes, first_landed, first_landed_sql, geocoded_corrections,
                                        intake_requests)
@@ -91,9 +92,8 @@ def correction_yield_by_tier(spark: SparkSession, tables: str) -> DataFrame:
     fixed = g.groupBy(F.col("proposal.tier").alias("tier")).agg(
         F.count("*").alias("usable"), F.count_if(F.col("match_status") == "Match").alias("rematched"))
     out = seen.join(fixed, "tier", "left").fillna(0, ["usable", "rematched"])
-    pct = F.round(F.col("rematched").cast("decimal(38,0)") * 100 / F.col("usable").cast("decimal(38,0)"), 2)
     return out.select("tier", "replies", "requests", "parsed", "usable", "rematched",
-                      F.coalesce(pct, F.lit(0)).cast("double").alias("yield_percent"))
+                      percent(F.col("rematched"), F.col("usable")).alias("yield_percent"))
 
 
 _USABLE_REQUESTS = (f"SELECT CAST(request_id AS VARCHAR) || '|' || tier AS intake_id, tier, street AS ADDRESS, "

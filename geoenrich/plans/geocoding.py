@@ -4,7 +4,6 @@ policies and the end-to-end profile job."""
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +13,12 @@ from geoenrich.functions.fips import split_block_geoid
 from geoenrich.functions.street import canonical_street, canonical_text, with_house_and_name
 from geoenrich.operators import geocode as gc
 from geoenrich.operators import geography, prepare, publish, repair
+from geoenrich.functions.replies import is_retryable
+from geoenrich.operators.metrics import percent
 from geoenrich.operators.prepare import SourceProfile
 from geoenrich.plans.sqlparts import has_text, strip
 from geoenrich.session import materialize, new_work_dir, read_table
 
-log = logging.getLogger(__name__)
 
 # Run date stamped on rows published by the sample end-to-end jobs.
 RUN_DATE = dt.date(2025, 1, 15)
@@ -229,9 +229,12 @@ def publish_geocoded(results: DataFrame, source: DataFrame, blocks: DataFrame, k
     containing their point.
     """
     matched = results.filter(F.col("match_status").startswith("Match"))
-    missing = matched.filter(F.col("geoid").isNull() | (F.length("geoid") != 15)).select(key, "lon", "lat")
-    found = geography.locate_points(missing, blocks, key).withColumnRenamed("geoid", "_found")
-    m = matched.join(found, key, "left").withColumn("geoid", F.coalesce("geoid", "_found")).drop("_found")
+    coded = F.coalesce(F.length("geoid") == 15, F.lit(False))
+    # Only rows without a code go through the block lookup.
+    missing = matched.filter(~coded)
+    found = geography.locate_points(missing.select(key, "lon", "lat"), blocks, key).withColumnRenamed("geoid", "_found")
+    located = missing.join(found, key, "left").withColumn("geoid", F.coalesce("geoid", "_found")).drop("_found")
+    m = matched.filter(coded).unionByName(located)
     parts = split_block_geoid(F.col("geoid"))
     r = m.select(key, "match_status", "matched_address", render_point(F.col("lon"), F.col("lat")).alias("coordinates"),
                  F.col("line_id").cast("string").alias("tiger_line_id"), "side", *parts,
@@ -241,22 +244,38 @@ def publish_geocoded(results: DataFrame, source: DataFrame, blocks: DataFrame, k
 
 
 def run_profile(spark: SparkSession, tables: str, source: DataFrame, profile: SourceProfile, key: str,
-                run_date: dt.date | None = RUN_DATE, join_opts: dict | None = None) -> DataFrame:
+                run_date: dt.date | None = RUN_DATE, join_opts: dict | None = None,
+                corrections: DataFrame | None = None) -> DataFrame:
     """Prepare, geocode, repair through the stored correction tiers and
     publish one source under one profile. Returns the published rows.
 
+    Rows of one id with different addresses are different requests, so each
+    row is published at its own address; rows without a street are not
+    published. ``corrections`` are usable replies on this source's ids
+    (``repair.usable_corrections``), and apply to all requests of an id.
     ``join_opts`` is the segment join strategy when the caller has decided
     it already (``geocode.segment_join_options``)."""
     segments = read_table(spark, tables, "street_segments")
-    req = prepare.build_requests(source, profile, key, key)
-    req = prepare.one_row_per_key(req, key, ["street", "city", "state", "zip"])
+    fields = F.xxhash64(*[F.col(f"`{c}`") for c in profile.mapped if c in source.columns])
+    source = source.withColumn("_request", F.concat_ws(":", F.col(f"`{key}`"), F.hex(fields)))
+    req = prepare.build_requests(source, profile, "_request", "_request")
+    req = prepare.one_row_per_key(req, "_request", ["street", "city", "state", "zip"])
     # Both geocoding passes join the same segments: decide the strategy once.
     opts = join_opts if join_opts is not None else gc.segment_join_options(segments)
-    first = gc.geocode(req, segments, id_col=key, **opts).withColumnRenamed(key, "rid")
-    usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
-    final = materialize(repair.repair_unusable(first, usable, segments, **opts).withColumnRenamed("rid", key))
-    return publish_geocoded(final, source, read_table(spark, tables, "census_blocks"), key, profile.dataset_label,
-                            run_date)
+    final = gc.geocode(req, segments, id_col="_request", **opts)
+    if corrections is not None:
+        # First-pass matches go straight to publishing; only failures are repaired.
+        first = materialize(final)
+        failed = first.filter(is_retryable(F.col("match_status"))).withColumnRenamed("_request", "rid")
+        ids = failed.select("rid", F.substring_index("rid", ":", 1).alias("_id"))
+        usable = corrections.withColumn("_id", F.col("request_id").cast("string")).join(ids, "_id").drop("_id")
+        usable = usable.drop("request_id").withColumnRenamed("rid", "request_id")
+        repaired = repair.repair_unusable(failed, usable, segments, **opts).withColumnRenamed("rid", "_request")
+        matched = first.filter(~is_retryable(F.col("match_status")))
+        final = matched.unionByName(repaired, allowMissingColumns=True)
+    published = publish_geocoded(final, source, read_table(spark, tables, "census_blocks"), "_request",
+                                 profile.dataset_label, run_date)
+    return published.drop("_request")
 
 
 def _write(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -270,28 +289,38 @@ def geocode_profile_batch(spark: SparkSession, tables: str) -> DataFrame:
     and read back."""
     profiles = prepare.load_profiles(read_table(spark, tables, "source_profiles"))
     intake = read_table(spark, tables, "intake_records")
-    return _write(spark, run_profile(spark, tables, intake, profiles["demographics"], "intake_id"), "published")
+    usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
+    return _write(spark, run_profile(spark, tables, intake, profiles["demographics"], "intake_id", corrections=usable),
+                  "published")
+
+
+#: The profile under which each category of the health-facility directory is published.
+PLACE_PROFILES = {
+    "dental_place": "DentalPlaces", "medical_place": "medicalPLACES", "fqhc": "fqhc", "rhc": "rhc",
+    "pharmacy": "pharmacy", "oralhealth_place": "oralhealthPLACES", "oralhealth_clinic": "oralhealthCLINICS",
+    "mmhc": "mmhcTotalCounts",
+}
 
 
 def geocode_all_profiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Every configured profile run against each source table that holds its
-    columns; each profile's matches carry its own dataset label."""
+    """The landed intake rows under the demographics profile, and each
+    category of the facility directory under its own, with the directory's
+    address headers named as the profile has them. Corrections are on intake
+    ids and apply to intake rows only."""
     profiles = prepare.load_profiles(read_table(spark, tables, "source_profiles"))
-    sources = {"intake_records": "intake_id", "place_listings": "listing_id"}
     # Every profile geocodes against the same segments: decide the strategy once.
     opts = gc.segment_join_options(read_table(spark, tables, "street_segments"))
-    parts = []
-    for name, key in sources.items():
-        src = read_table(spark, tables, name)
-        for p in sorted(profiles.values(), key=lambda p: p.name):
-            if prepare.missing_columns(src, p):
-                log.info("profile %s does not fit %s; skipped", p.name, name)
-                continue
-            published = run_profile(spark, tables, src, p, key, join_opts=opts)
-            parts.append(published.withColumn("source_table", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
+    out = run_profile(spark, tables, read_table(spark, tables, "intake_records"), profiles["demographics"],
+                      "intake_id", join_opts=opts, corrections=usable).withColumn("source_table", F.lit("intake_records"))
+    places = read_table(spark, tables, "place_listings")
+    for category, name in PLACE_PROFILES.items():
+        profile = profiles[name]
+        headers = dict(zip(("street_address", "city", "state", "zip"), profile.mapped))
+        listed = places.filter(F.col("category") == category).withColumnsRenamed(headers)
+        published = run_profile(spark, tables, listed, profile, "listing_id", join_opts=opts)
+        published = published.withColumnsRenamed({new: old for old, new in headers.items()})
+        out = out.unionByName(published.withColumn("source_table", F.lit("place_listings")), allowMissingColumns=True)
     return _write(spark, out, "published-all")
 
 
@@ -304,8 +333,7 @@ def unmatched_by_zip(spark: SparkSession, tables: str) -> DataFrame:
     g = res.groupBy("zip5").agg(F.count("*").alias("requests"),
                               F.count_if(F.col("match_status") == "Tie").alias("ties"),
                               F.count_if(F.col("match_status") == "No_Match").alias("no_match"))
-    failing = (F.col("ties") + F.col("no_match")).cast("decimal(38,0)") * 100 / F.col("requests").cast("decimal(38,0)")
-    return g.withColumn("failing_percent", F.round(failing, 2).cast("double"))
+    return g.withColumn("failing_percent", percent(F.col("ties") + F.col("no_match"), F.col("requests")))
 
 
 UNMATCHED_BY_ZIP_SQL = _CANDIDATE_CTES + f"""

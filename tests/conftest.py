@@ -39,7 +39,3 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def odd(data_dir):
     return os.path.join(data_dir, "odd")
-
-
-def one_col(spark, values, name="v"):
-    return spark.createDataFrame([(v,) for v in values], f"{name} string")

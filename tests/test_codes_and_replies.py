@@ -5,7 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from conftest import one_col
+from frames import one_col
 from geoenrich.functions import coords, fips, replies
 from geoenrich.operators import publish
 from geoenrich.sources.clean import integer_or_null
@@ -104,3 +104,29 @@ def test_integer_or_null(spark):
     df = one_col(spark, ["12345.0", "45", "12.5", "", "n/a", "approx 300", "1,204", " 7 ", None], "totalServed")
     got = [r[0] for r in integer_or_null(df, ["totalServed", "absent"]).collect()]
     assert got == [12345, 45, None, None, None, None, None, 7, None]
+
+
+def test_reply_takes_the_first_json_fence(spark):
+    # Made-up model replies.
+    text = 'See ```json\n{"street": "1 A St"}\n``` or ```json\n{"street": "2 B St"}\n```'
+    got = one_col(spark, [text]).select(replies.reply_payload(F.col("v"))).first()[0]
+    assert got == '{"street": "1 A St"}'
+
+
+def test_state_code_with_a_line_break_is_missing(spark):
+    assert one_col(spark, ["26\n"]).select(fips.missing_state_code(F.col("v"))).first()[0]
+
+
+def test_percent_is_rounded_once(spark):
+    from geoenrich.operators.metrics import percent
+
+    rows = spark.createDataFrame([(1, 20_001), (1, 20_000), (2, 3), (3, 3), (0, 5), (0, 0)], "m long, t long")
+    got = [r[0] for r in rows.select(percent(F.col("m"), F.col("t"))).collect()]
+    assert got == [0.0, 0.01, 66.67, 100.0, 0.0, 0.0]
+
+
+def test_integers_with_any_fraction_are_dropped(spark):
+    from geoenrich.sources.clean import integer_or_null
+
+    got = integer_or_null(one_col(spark, ["12.0000001", "12.000", "-7", "5.", "x"]), ["v"]).collect()
+    assert [r[0] for r in got] == [None, 12, -7, 5, None]

@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from geoenrich.operators import geography, prepare, publish
+from pyspark.sql import functions as F
+
+from geoenrich.operators import geography, prepare, publish, repair
 from geoenrich.plans import archive, corrections, freeform, geocoding, intake, replies
 from geoenrich.session import read_table
 
@@ -55,7 +57,24 @@ def _profile(spark, tables):
     """The frame the profile job writes: prepare, geocode, repair, publish."""
     profiles = prepare.load_profiles(read_table(spark, tables, "source_profiles"))
     return geocoding.run_profile(spark, tables, read_table(spark, tables, "intake_records"),
-                                 profiles["demographics"], "intake_id")
+                                 profiles["demographics"], "intake_id",
+                                 corrections=repair.usable_corrections(read_table(spark, tables, "repair_replies")))
+
+
+def test_rows_are_published_at_their_own_address(spark, odd):
+    rows = geocoding.geocode_profile_batch(spark, odd).filter("match_status = 'Match'")
+    house = F.regexp_extract(F.trim("ADDRESS"), "^([0-9]+) ", 1)
+    found = F.regexp_extract("matched_address", "^([0-9]+) ", 1)
+    assert rows.count() > 0
+    assert rows.filter((house != "") & (house != found)).count() == 0
+    assert rows.filter(F.trim("ADDRESS") == "").count() == 0
+
+
+def test_place_categories_are_published_once_under_their_own_profile(spark, sf001):
+    rows = geocoding.geocode_all_profiles(spark, sf001).filter("source_table = 'place_listings'")
+    assert rows.filter(F.col("match_status") != "Match").count() == 0
+    pairs = {tuple(r) for r in rows.select("category", "dataset").distinct().collect()}
+    assert pairs == set(geocoding.PLACE_PROFILES.items())
 
 
 @pytest.mark.parametrize("job", [geocoding.geocode_addresses, geocoding.repair_unusable_policy, archive.point_to_block,

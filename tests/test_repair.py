@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import one_col
+from frames import one_col
 from geoenrich.operators import repair
 from geoenrich.operators.geocode import geocode
 from test_geocode import SEG_SCHEMA, SEGMENTS
@@ -38,10 +38,10 @@ def test_nearest_names_is_exact(spark):
 
 def test_rewrite_street(spark):
     vals = ["ATTN 12 Oak St", "attn  Oak St 12", "12 Oak St, Apt 4", "12 Oak St #5", "12 Oak St Unit B",
-            "Oak St 12", "12 Aptos St", "  12   Oak St  "]
+            "Oak St 12", "12 Aptos St", "  12   Oak St  ", "12 Aptos", "12 United"]
     got = [r[0] for r in one_col(spark, vals).select(repair.rewrite_street(F.col("v"))).collect()]
     assert got == ["12 Oak St", "12 Oak St", "12 Oak St", "12 Oak St", "12 Oak St", "12 Oak St", "12 Aptos St",
-                   "12 Oak St"]
+                   "12 Oak St", "12 Aptos", "12 United"]
 
 
 # Correction-model replies below are made up for the test.
