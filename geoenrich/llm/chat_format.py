@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geoenrich.session import ship_package
+from geoenrich.llm.textbatch import prepare_workers
 
 #: A turn is ``<turn ROLE>`` + text + ``</turn>`` and a line break. In roles and texts, the characters that could
 #: start a control string or end a mark are written as a backslash and a letter.
@@ -93,7 +93,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
     withdrawn has an empty text. Only the final messages of one conversation
     are held in memory at a time.
     """
-    ship_package(events.sparkSession)
+    prepare_workers(events.sparkSession)
     columns = ["conv_id", "seq", "message_id", "kind", "role", "text"]
     ordered = events.select(*columns).repartition("conv_id").sortWithinPartitions(*columns)
 
@@ -128,7 +128,7 @@ def digest(formatted: DataFrame) -> DataFrame:
     """Turns and loss texts read back from formatted conversations, as counts and SHA-256 digests."""
     import hashlib
 
-    ship_package(formatted.sparkSession)
+    prepare_workers(formatted.sparkSession)
     schema = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
               "formatted_chars long")
 

@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
-from geoenrich.session import ship_package
-from geoenrich.llm.textbatch import code_points, map_text, mix, range_hashes, slices
+from geoenrich.llm.textbatch import code_points, prepare_workers, map_text, mix, range_hashes, slices
 
 SLOTS = 128
 #: Levels whose phrase names enter the fingerprint: about 10 and 30 characters a phrase, and longer.
@@ -163,7 +162,7 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double")
     rows = _in_order(docs, doc_id, text)
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None

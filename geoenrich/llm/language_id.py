@@ -58,7 +58,7 @@ def _count_grams(labelled: DataFrame, depth: int) -> DataFrame:
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", depth: int = 4,
-          sample_docs: int = 500, max_grams: int = 1_000_000, min_count: int = 64) -> LanguageModel:
+          sample_docs: int = 500, max_grams: int = 200_000, min_count: int = 100) -> LanguageModel:
     """Fit context trees on labelled texts.
 
     About ``sample_docs`` texts of each language are read, chosen by a hash
@@ -77,8 +77,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str =
     for name, n in totals.items():
         share = F.when(F.col("lang") == name, min(1.0, sample_docs / n)).otherwise(share)
     chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
-    grams = _count_grams(chosen, depth).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
-    return _build(grams, depth, min_count)
+    grams = _count_grams(chosen, depth).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow()
+    return _build(grams.to_pandas(), depth, min_count)
 
 
 def _build(grams: pd.DataFrame, depth: int, min_count: int) -> LanguageModel:
@@ -100,8 +100,8 @@ def _build(grams: pd.DataFrame, depth: int, min_count: int) -> LanguageModel:
     contexts = [(k, int(c)) for k in range(depth + 1) for c in sorted(tree[k]["context"].unique())]
     index = {c: i for i, c in enumerate(contexts)}
     following = np.zeros((len(contexts), width), np.int32)
-    costs = np.full((len(contexts), width, len(languages)), 8.0)
-    seen = np.zeros((len(contexts), width, len(languages)))
+    costs = np.full((len(contexts), width, len(languages)), 8, np.float32)
+    seen = np.zeros((len(contexts), width, len(languages)), np.float32)
     for k, rows in enumerate(tree):
         at = [index[k, c] for c in rows["context"]]
         np.add.at(seen, (at, classes[rows["gram"] & 255], [languages.index(x) for x in rows["lang"]]), rows["n"])
@@ -121,7 +121,8 @@ def _build(grams: pd.DataFrame, depth: int, min_count: int) -> LanguageModel:
                     following[i, classes[byte]] = longer
     following[:, 0] = following[:, classes[0]]
     costs[:, 0] = 0
-    return LanguageModel(languages, depth, classes, following, np.rint(costs * PARTS).astype(np.int32))
+    costs *= PARTS
+    return LanguageModel(languages, depth, classes, following, np.rint(costs, out=costs).astype(np.int32))
 
 
 def score(model: LanguageModel, column: pa.Array) -> np.ndarray:

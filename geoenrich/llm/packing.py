@@ -36,8 +36,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from geoenrich.llm import bpe
 from geoenrich.llm.lookup import Memory
-from geoenrich.llm.textbatch import code_points, range_hashes, repeat_ranges, slices, utf8
-from geoenrich.session import new_work_dir, ship_package
+from geoenrich.llm.textbatch import code_points, prepare_workers, range_hashes, repeat_ranges, slices, utf8
+from geoenrich.session import new_work_dir
 
 #: Contractions that are tokens of their own after a word.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -146,7 +146,7 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, end_token:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part long, number long"
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from geoenrich.session import ship_package
 
@@ -29,6 +29,10 @@ NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+#: Rows in an Arrow batch: whole texts are long, and a batch is held several times over.
+BATCH_ROWS = 500
+
+
 class Words(NamedTuple):
     """Words of a slice: a hash and the byte range of each, and each row's range of words."""
 
@@ -38,6 +42,14 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small where the session leaves their size at the default."""
+    ship_package(spark)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = x ^ (x >> np.uint64(30))
@@ -135,7 +147,7 @@ def slices(batch: pa.RecordBatch, text: int | str) -> Iterator[pa.RecordBatch]:
 def map_text(df: DataFrame, text: str, schema: str,
              function: Callable[[pa.RecordBatch], pa.RecordBatch | dict]) -> DataFrame:
     """Apply ``function`` to slices of ``df`` in Arrow batches; a dict gives the columns by name."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
