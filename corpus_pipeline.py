@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from geoenrich.llm import decontamination, jaccard_join, language_id, line_dedup, packing
 from geoenrich.llm.jobs import vocabulary
 from geoenrich.llm.staging import write_stage
 from geoenrich.session import read_table
 
-ROW_HASH = F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+
+def row_hash() -> Column:
+    """The hash by which the operators tell rows apart, also those of one id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,14 +44,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")
     kept = found.groupBy(F.coalesce("group", "row_hash").alias("group"), F.col("group").isNull()).agg(
         F.min(order)["row_hash"].alias("_row"), F.count("*").alias("_rows"))
-    chosen = docs.withColumn("_row", ROW_HASH).join(write_stage(kept.select("_row", "_rows"), "kept"), "_row")
+    chosen = docs.withColumn("_row", row_hash()).join(write_stage(kept.select("_row", "_rows"), "kept"), "_row")
     alone = chosen.where("_rows = 1")
     return alone.unionAll(chosen.where("_rows > 1").dropDuplicates(["_row"])).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain an item of the ``benchmark`` table."""
-    rows = docs.withColumn("_row", ROW_HASH)
+    rows = docs.withColumn("_row", row_hash())
     found = decontamination.contaminated(rows.select(F.col("_row").alias("doc_id"), "text"),
                                          read_table(spark, tables_dir, "benchmark"))
     found = write_stage(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
