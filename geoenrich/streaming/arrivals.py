@@ -66,17 +66,24 @@ def start_arrivals(events: DataFrame, checkpoint: str, target: str, routes=DEFAU
     ``events`` is a streaming frame with ``bucket, name, event_time`` and a
     notification id ``event_key``: a notification delivered twice counts
     once (the dedupe state holds one id per upload). Each micro-batch writes
-    the complete current table under its batch id.
+    only the objects that it changed; ``read_arrivals`` gives the current table.
     """
     if event_key:
         events = events.dropDuplicates([event_key])
     routed = events.withColumn("profile", route_profile(F.col("name"), routes)).filter(F.col("profile").isNotNull())
     agg = routed.groupBy("bucket", "name", "profile").agg(F.min("event_time").alias("first_seen"),
                                                          F.count("*").alias("events"))
-    w = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_batch_sink(target))
+    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_sink(target))
     return _run(w, trigger_once)
 
 
+def read_arrivals(spark: SparkSession, target: str) -> DataFrame:
+    """Every object as the newest micro-batch that saw it wrote it."""
+    newest = F.max(F.struct("batch_id", "profile", "first_seen", "events")).alias("newest")
+    return spark.read.parquet(target).groupBy("bucket", "name").agg(newest).select(
+        "bucket", "name", "newest.profile", "newest.first_seen", "newest.events")
+
+
 def start_status_counts(replies: DataFrame, checkpoint: str, target: str, trigger_once: bool = True) -> StreamingQuery:
     """Reply lines per non-null status (third CSV field of ``line``)."""
     st = replies.select(F.get(csv_fields(F.col("line")), 2).alias("match_status")).filter(
@@ -94,7 +101,8 @@ def read_latest(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _row_key(cols: list[str]) -> Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])), 256)
+    """Checksum of a row's values as text; a null differs from every text."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols])), 256)
 
 
 def start_bronze_append(rows: DataFrame, checkpoint: str, target: str, time_col: str = "landed_at",
@@ -104,24 +112,23 @@ def start_bronze_append(rows: DataFrame, checkpoint: str, target: str, time_col:
 
     The table is partitioned by landing date and batch id. A micro-batch is
     deduplicated in itself and anti-joined with the earlier batches of the
-    dates it touches; partition pruning keeps that read to those dates.
+    dates it touches. Rows are stored with their checksum, so that read takes
+    one column of those dates.
     """
     cols = rows.columns
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        b = (batch.dropDuplicates(cols).withColumn("_key", _row_key(cols))
+        b = (batch.withColumn("_key", _row_key(cols)).dropDuplicates(["_key"])
              .withColumn("landed_date", F.to_date(F.col(time_col))))
         # The dates a batch touches are few (one per landing day), so reading
         # them to the driver is cheap.
         dates = [r[0] for r in b.select("landed_date").distinct().collect()]
         if dates and _exists(spark, target):
-            seen = (spark.read.parquet(target).filter(F.col("landed_date").isin(dates)
-                                                      & (F.col("batch_id") != batch_id))
-                    .select(_row_key(cols).alias("_key"), *cols))
-            cond = [b["_key"] == seen["_key"]] + [b[f"`{c}`"].eqNullSafe(seen[f"`{c}`"]) for c in cols]
-            b = b.join(seen, cond, "left_anti")
-        out = b.drop("_key").withColumn("batch_id", F.lit(batch_id))
+            touched = F.col("landed_date").isNull() | F.col("landed_date").isin([d for d in dates if d is not None])
+            seen = spark.read.parquet(target).filter(touched & (F.col("batch_id") != batch_id)).select("_key")
+            b = b.join(seen, "_key", "left_anti")
+        out = b.withColumn("batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("landed_date", "batch_id").parquet(target))
 
@@ -139,7 +146,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_bronze(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop("landed_date", "batch_id")
+    """The rows of a bronze table as they landed."""
+    return spark.read.parquet(target).drop("_key", "landed_date", "batch_id")
 
 
 def objects_manifest(target: str) -> str:
@@ -154,8 +162,8 @@ def start_geocode_on_arrival(events: DataFrame, checkpoint: str, target: str,
     """For each micro-batch of upload events, geocode and publish the rows of
     every routed object not published before.
 
-    ``process(names, profile)`` gets a frame of object names for one profile
-    and returns their published rows. Objects already processed (a replay of
+    ``process(objects, profile)`` gets the ``bucket`` and ``name`` of one
+    profile's objects and returns their published rows. Objects already processed (a replay of
     an upload) are skipped: they are looked up in a manifest of one row per
     object (``objects_manifest(target)``), not in the published rows, so the
     check stays small however large the published table grows. Each batch
@@ -168,13 +176,13 @@ def start_geocode_on_arrival(events: DataFrame, checkpoint: str, target: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         routed = (batch.withColumn("profile", route_profile(F.col("name"), routes))
-                  .filter(F.col("profile").isNotNull()).select("name", "profile").distinct())
+                  .filter(F.col("profile").isNotNull()).select("bucket", "name", "profile").distinct())
         if _exists(spark, manifest):
-            done = spark.read.parquet(manifest).filter(F.col("batch_id") != batch_id).select("name")
-            routed = routed.join(done, "name", "left_anti")
+            done = spark.read.parquet(manifest).filter(F.col("batch_id") != batch_id).select("bucket", "name")
+            routed = routed.join(done, ["bucket", "name"], "left_anti")
         for (profile,) in routed.select("profile").distinct().collect():
-            names = routed.filter(F.col("profile") == profile).select("name")
-            published = process(names, profile).withColumn("profile", F.lit(profile))
+            objects = routed.filter(F.col("profile") == profile).select("bucket", "name")
+            published = process(objects, profile).withColumn("profile", F.lit(profile))
             (published.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("profile", "batch_id").parquet(target))
         (routed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")

@@ -72,7 +72,7 @@ def test_arrivals_count_each_notification_once(spark, tmp_path):
     arrivals.start_arrivals(spark.readStream.schema(schema).parquet(landing), ckpt, target).awaitTermination()
     _land(spark, ev, landing, "b")
     arrivals.start_arrivals(spark.readStream.schema(schema).parquet(landing), ckpt, target).awaitTermination()
-    got = [(r.name, r.profile, r.events) for r in arrivals.read_latest(spark, target).collect()]
+    got = [(r.name, r.profile, r.events) for r in arrivals.read_arrivals(spark, target).collect()]
     assert got == [("x/Patient Demographics 1.csv", "demographics", 2)]
 
 
@@ -88,7 +88,8 @@ def test_geocode_on_arrival_processes_each_object_once(spark, tmp_path):
                     (3, "b", "in/clinics.csv", "2024-01-01 00:00:00")])
     second = events([(4, "b", "in/patient_demographics_1.csv", "2024-01-02 00:00:00"),
                      (5, "b", "in/van_1.csv", "2024-01-02 00:00:00"),
-                     (6, "b", "in/patient_demographics_2.csv", "2024-01-02 00:00:00")])
+                     (6, "b", "in/patient_demographics_2.csv", "2024-01-02 00:00:00"),
+                     (7, "other", "in/van_1.csv", "2024-01-02 00:00:00")])
     calls = []
 
     def process(names, profile):
@@ -107,8 +108,9 @@ def test_geocode_on_arrival_processes_each_object_once(spark, tmp_path):
     arrivals.start_geocode_on_arrival(spark.readStream.schema(schema).parquet(landing), ckpt, target,
                                       process).awaitTermination()
     assert sorted(calls) == [("demographics", ["in/patient_demographics_1.csv"]),
-                             ("demographics", ["in/patient_demographics_2.csv"]), ("van", ["in/van_1.csv"])]
+                             ("demographics", ["in/patient_demographics_2.csv"]), ("van", ["in/van_1.csv"]),
+                             ("van", ["in/van_1.csv"])]  # the same name in another bucket is another object
     published = sorted(r.source_file for r in spark.read.parquet(target).collect())
     assert published == ["in/patient_demographics_1.csv", "in/patient_demographics_2.csv"]
     manifest = sorted(r.name for r in spark.read.parquet(arrivals.objects_manifest(target)).collect())
-    assert manifest == ["in/patient_demographics_1.csv", "in/patient_demographics_2.csv", "in/van_1.csv"]
+    assert manifest == ["in/patient_demographics_1.csv", "in/patient_demographics_2.csv", "in/van_1.csv", "in/van_1.csv"]
