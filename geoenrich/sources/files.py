@@ -195,8 +195,11 @@ def load_folder(spark: SparkSession, folder: str, sheet=None) -> DataFrame:
     ``.csv`` and ``.txt`` files are headed delimited text; ``.xlsx`` files are
     decoded on the executors (one task per workbook) and ``sheet`` picks a
     sheet by name or 0-based index (default: the first). Other extensions
-    raise. Files are combined by column name; ``source_file`` names each
-    row's file.
+    raise. Missing cells are null whatever the format. Files are combined by
+    column name; ``source_file`` names each row's file.
+
+    Text files with the same first line, which holds the header, are read
+    together, so the plan grows with the number of layouts, not of files.
     """
     listing = spark.read.format("binaryFile").load(folder).select("path")
     paths = [r["path"] for r in listing.collect()]
@@ -207,12 +210,19 @@ def load_folder(spark: SparkSession, folder: str, sheet=None) -> DataFrame:
             raise ValueError(f"unsupported input extension {ext!r}: {p}")
         by_ext.setdefault(".csv" if ext == ".txt" else ext, []).append(p)
     parts = []
-    for p in by_ext.get(".csv", []):
-        parts.append(read_csv_text(spark, p, tokens=()).withColumn("source_file", F.lit(p)))
+    # Spark gives paths URL-encoded, save for the plus sign.
+    source = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    if by_ext.get(".csv"):
+        lines = spark.read.text(by_ext[".csv"]).where("_metadata.file_block_start = 0").select(
+            source.alias("path"), "value", F.monotonically_increasing_id().alias("place"))
+        first = lines.groupBy("path").agg(F.min_by("value", "place").alias("header"))
+        for _, same in first.groupBy("header").agg(F.collect_list("path")).orderBy("header").collect():
+            rows = spark.read.options(**READ_OPTIONS).csv(same)
+            parts.append(rows.select(*[F.col(f"`{c}`") for c in rows.columns], source.alias("source_file")))
     books = by_ext.get(".xlsx", [])
     if books:
         ship_package(spark)
-        content = spark.read.format("binaryFile").load(books)
+        content = spark.read.format("binaryFile").load(books).select(source.alias("path"), "content")
 
         def decode(batches):
             import pandas as pd

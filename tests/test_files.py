@@ -88,6 +88,11 @@ def test_load_folder(spark, tmp_path):
     (d / "c.xlsx").write_bytes(_xlsx([["Zip", "City"], ["00501", "Holtsville"]], "Data"))
     by_name = {r.City: r.Zip for r in files.load_folder(spark, str(d), sheet="Data").collect()}
     assert by_name == {"Flint": "01234", "Troy": "48084", "Holtsville": "00501"}
+    for n in range(3):
+        (d / f"more {n}.csv").write_text(f"City,Zip\nPlace{n},\n")
+    loaded = files.load_folder(spark, str(d), sheet="Data")
+    assert {r.City: r.Zip for r in loaded.collect()} == by_name | {f"Place{n}": None for n in range(3)}
+    assert loaded.select("source_file").distinct().count() == 6
     by_index = {r.City for r in files.load_folder(spark, str(d), sheet=1).collect()}
     assert "Holtsville" in by_index
     (d / "d.json").write_text("{}")
