@@ -107,15 +107,12 @@ MATCH_RATE_SQL = (f"SELECT matched, total, CASE WHEN total = 0 THEN 0.0 ELSE rou
 def union_result_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Reply batches as f1..fk columns of differing widths, combined by name.
 
-    Each batch's width is its widest line, found by one grouped max; every
-    line is then laid out to its batch's width, so no batch is collected.
+    A field is null past the end of its line, and so is a column that a whole
+    batch lacks; each line can be laid out by itself, without a shuffle.
     """
     r = read_table(spark, tables, "geocoder_replies").select("reply_id", "batch_id",
                                                              csv_fields(F.col("line")).alias("f"))
-    width = r.groupBy("batch_id").agg(F.max(F.size("f")).alias("w"))
-    j = r.join(width, "batch_id")
-    cols = [F.when(F.lit(i) < F.col("w"), F.get(F.col("f"), i)).alias(f"f{i + 1}") for i in range(12)]
-    return j.select("reply_id", "batch_id", *cols)
+    return r.select("reply_id", "batch_id", *[F.get(F.col("f"), i).alias(f"f{i + 1}") for i in range(12)])
 
 
 UNION_RESULT_BATCHES_SQL = (f"SELECT reply_id, batch_id, " + ", ".join(f"f[{i}] AS f{i}" for i in range(1, 13))
