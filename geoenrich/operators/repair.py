@@ -162,39 +162,55 @@ def fuzzy_street_tier(requests: DataFrame, segments: DataFrame, id_col: str = "i
                       F.when(keep, F.col("distance")).cast("int").alias("distance"))
 
 
+def computed_proposals(failed: DataFrame, segments: DataFrame) -> DataFrame:
+    """Proposals that need no model, in the columns that the policies read:
+    tier ``Rules`` where rewriting changed the street, and ``Fuzzy`` where a
+    known street of the ZIP is close. ``failed`` has ``request_id`` (unique)
+    and the address fields."""
+    rules = rule_tier(failed).filter("changed").select("request_id", F.lit("Rules").alias("tier"), "street", "city",
+                                                       "state", "zip")
+    near = fuzzy_street_tier(failed, segments, "request_id").filter("distance > 0").select("request_id", "best_name")
+    known = with_house_and_name(failed, F.col("street")).join(near, "request_id")
+    fuzzy = known.select("request_id", F.lit("Fuzzy").alias("tier"),
+                         F.concat_ws(" ", F.col("house").cast("string"), "best_name").alias("street"), "city", "state", "zip")
+    return rules.unionByName(fuzzy)
+
+
 def _proposals(usable: DataFrame, tier: str) -> DataFrame:
     return usable.filter(F.col("tier") == tier).select(
         F.col("request_id").alias("rid"), "street", "city", "state", "zip")
 
 
 def repair_unusable(first: DataFrame, usable: DataFrame, segments: DataFrame,
-                    tiers: tuple[str, str] = ("Flash", "Pro"), **join_opts) -> DataFrame:
-    """Policy 1: failures take tier 1's proposal, or tier 2's where tier 1
-    gave no street; all proposals are geocoded once and only single matches
-    are patched in as ``Match (AI Corrected - <tier>)``. ``join_opts`` go to
-    the geocoder (for example a join strategy decided once by the caller).
+                    tiers: tuple[str, ...] = ("Flash", "Pro"), geocoder=geocode, **join_opts) -> DataFrame:
+    """Policy 1: failures take the proposal of the first tier that gave a
+    street; all proposals are geocoded once and only single matches are
+    patched in as ``Match (AI Corrected - <tier>)``. ``geocoder`` is any
+    function with the signature and result columns of ``geocode``;
+    ``join_opts`` go to it (for example a join strategy decided once by the
+    caller).
 
     ``first`` is the first-pass result keyed by ``rid``. It and ``usable``
     feed several branches, so both are materialized once.
     """
     first, usable = materialize(first), materialize(usable)
     failed = first.filter(is_retryable(F.col("match_status"))).select("rid")
-    t1 = _proposals(usable, tiers[0]).join(failed, "rid", "left_semi").withColumn("tier", F.lit(tiers[0]))
-    t2 = (_proposals(usable, tiers[1]).join(failed, "rid", "left_semi").join(t1.select("rid"), "rid", "left_anti")
-          .withColumn("tier", F.lit(tiers[1])))
-    props = t1.unionByName(t2)
+    rank = F.array_position(F.lit(list(tiers)), F.col("tier"))
+    first_tier = F.min_by(F.struct("tier", "street", "city", "state", "zip"), rank).alias("p")
+    props = (usable.filter(rank > 0).groupBy(F.col("request_id").alias("rid")).agg(first_tier).select("rid", "p.*")
+             .join(failed, "rid", "left_semi"))
     # Each failure has at most one proposal, so its tier rides through the
     # geocode instead of being joined back.
-    second = geocode(props, segments, id_col="rid", carry=["tier"], **join_opts)
+    second = geocoder(props, segments, id_col="rid", carry=["tier"], **join_opts)
     fixed = second.filter(F.col("match_status") == "Match")
     return _patch(first, fixed)
 
 
 def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
-                     tiers: tuple[str, str] = ("Flash", "Pro"), **join_opts) -> DataFrame:
+                     tiers: tuple[str, ...] = ("Flash", "Pro"), geocoder=geocode, **join_opts) -> DataFrame:
     """Policy 2: each failure tries tier 1's proposal geocoded at once to its
-    first-ranked candidate; tier 2 runs whenever tier 1 did not lead to a
-    match. ``first`` and ``usable`` are materialized once, as both feed
+    first-ranked candidate; a later tier runs whenever those before did not
+    lead to a match. ``geocoder`` is as for ``repair_unusable``. ``first`` and ``usable`` are materialized once, as both feed
     several branches; so is each tier's repaired set, which feeds both the
     next tier's remainder and the result."""
     first, usable = materialize(first), materialize(usable)
@@ -202,7 +218,7 @@ def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
     fixed = None
     for tier in tiers:
         props = _proposals(usable, tier).join(remaining, "rid", "left_semi")
-        got = geocode(props, segments, id_col="rid", best_candidate=True, **join_opts).filter(
+        got = geocoder(props, segments, id_col="rid", best_candidate=True, **join_opts).filter(
             F.col("match_status") == "Match")
         got = materialize(got.withColumn("tier", F.lit(tier)))
         fixed = got if fixed is None else fixed.unionByName(got)

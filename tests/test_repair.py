@@ -94,6 +94,26 @@ def test_policies(spark):
                    3: ("Match (AI Corrected - Pro)", "Pro")}
 
 
+def test_computed_proposals_are_geocoded_and_patched_in(spark):
+    seg = spark.createDataFrame(SEGMENTS, SEG_SCHEMA)
+    req = spark.createDataFrame([(1, "ATTN 150 Oak St", "Flint", "MI", "48503"),
+                                 (2, "150 Oakk St", "Flint", "MI", "48503"),
+                                 (3, "150 Nowhere Blvd", "Flint", "MI", "48503")],
+                                "request_id long, street string, city string, state string, zip string")
+    first = geocode(req, seg, id_col="request_id").withColumnRenamed("request_id", "rid")
+    calls = []
+
+    def own_geocoder(*args, **options):
+        calls.append(options)
+        return geocode(*args, **options)
+
+    proposals = repair.computed_proposals(req, seg)
+    for policy in (repair.repair_unusable, repair.repair_unmatched):
+        out = policy(first, proposals, seg, tiers=("Rules", "Fuzzy"), geocoder=own_geocoder).collect()
+        assert {r.rid: r.repaired_by for r in out} == {1: "Rules", 2: "Fuzzy", 3: None}
+    assert len(calls) == 3
+
+
 def test_propose_corrections_isolates_model_failures(spark):
     from geoenrich.operators.enrich import propose_corrections, street_splitter
 
@@ -113,6 +133,7 @@ def test_propose_corrections_isolates_model_failures(spark):
 
 def test_flatten_match(spark):
     from geoenrich.functions.matches import flatten_match
+    from geoenrich.functions.replies import corrected_status
     full = ('{"matchType": "Exact", "matchedAddress": "1 OAK ST, FLINT, MI, 48503", '
             '"coordinates": {"x": -83.7, "y": 43.0}, "geographies": {"Census Tracts": ['
             '{"STATE": "26", "COUNTY": "049", "TRACT": "000100", "BLOCK": "1000"}, '
@@ -121,7 +142,12 @@ def test_flatten_match(spark):
     nopoint = '{"matchType": "Non_Exact", "matchedAddress": "3 ASH ST"}'
     df = spark.createDataFrame([(1, full, "Flash"), (2, bare, None), (3, nopoint, "")],
                                "id long, m string, tier string")
-    got = {r.id: tuple(r)[1:] for r in df.select("id", *flatten_match(F.col("m"), F.col("tier"))).collect()}
+    fields = flatten_match(F.col("id"), F.lit("1 Oak St"), F.col("m"), corrected_status(F.col("tier")))
+    rows = df.select("id", *fields).collect()
+    assert {(r.unique_id, r.input_address) for r in rows} == {(i, "1 Oak St") for i in "123"}
+    got = {r.id: tuple(r)[3:] for r in rows}
+    plain = df.select(*flatten_match(F.col("id"), F.lit(None), F.col("m"), F.lit("Match"))).collect()
+    assert {r.match_status for r in plain} == {"Match"} and len(plain[0]) == 12
     assert got[1] == ("Match (AI Corrected - Flash)", "Exact", "1 OAK ST, FLINT, MI, 48503", "-83.7,43.0", None, None,
                       "26", "049", "000100", "1000")
     assert got[2] == ("Match (AI Corrected)", "Non_Exact", "2 ELM ST", "1.5,2.0", None, None, None, None, None, None)
