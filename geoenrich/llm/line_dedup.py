@@ -1,14 +1,13 @@
 """Removal of passages of several lines that stand in an earlier document.
 
-Texts are cut into chunks of lines: a hash rolls over the last two lines, and
-a cut is made where it turns even, after four lines on average and never
-after one. The cuts depend on nearby lines only, so a passage that several
-documents share is cut alike in all of them, wherever it starts. Chunks of
-two lines and more are grouped by hash over all documents, compared byte by byte with the first of their group, and
-removed where equal.
+A window is two neighbouring lines that have text, with the blank lines
+between them. Every passage of two lines or more is made of such windows, so
+it is found whole, wherever it starts and however short it is. Windows are
+grouped by hash over all documents, compared byte by byte with the first of
+their group, and their lines removed where equal.
 
 All steps are DataFrame expressions. Texts leave their partition only where
-they may hold a repeated chunk.
+they may hold a repeated window.
 """
 
 from __future__ import annotations
@@ -26,16 +25,15 @@ def _fix(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def with_chunks(docs: DataFrame, text: str) -> DataFrame:
-    """Append ``_chunks``, an array of each text's chunks: every one an array of lines."""
+def with_lines(docs: DataFrame, text: str) -> DataFrame:
+    """Append ``_lines``, each text's lines, and ``_full``, the places of those that are not blank."""
     rows = _fix(docs, _lines=F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
-    rows = _fix(rows, _hashes=F.expr("transform(_lines, l -> xxhash64(l))"))
-    rows = _fix(rows, _even=F.expr("transform(_hashes, (h, i) -> i > 0 and xxhash64(_hashes[i - 1], h) & 1 = 0)"))
-    cut = "i > 1 and _even[i - 1] and not _even[i - 2]"
-    rows = _fix(rows, _cuts=F.expr(f"filter(sequence(0, size(_lines)), i -> i = 0 or i = size(_lines) or ({cut}))"))
-    chunks = F.expr("transform(sequence(0, size(_cuts) - 2), "
-                    "k -> slice(_lines, _cuts[k] + 1, _cuts[k + 1] - _cuts[k]))")
-    return _fix(rows, _chunks=chunks).drop("_lines", "_hashes", "_even", "_cuts")
+    return _fix(rows, _full=F.expr(r"filter(sequence(0, size(_lines) - 1), i -> _lines[i] rlike r'\S')"))
+
+
+def _window(k: str) -> str:
+    """SQL for the text of the window that ends at the line with place ``k`` in ``_full``."""
+    return f"array_join(slice(_lines, _full[{k} - 1] + 1, _full[{k}] - _full[{k} - 1] + 1), '\\n')"
 
 
 def _where_listed(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,39 +47,44 @@ def _where_listed(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without line chunks that an earlier document, or an earlier place in one, has.
+    """The documents without passages of lines that an earlier document, or an earlier place in one, has.
 
     All columns stay; ``text`` loses the removed lines, and ``n_lines`` and
     ``n_removed`` are appended, replacing columns of these names. Earlier
     means a smaller id; null ids come first, and rows of one id go by a hash
-    of their text. Of fully repeated rows, all are cut alike. A null text stays null
-    and has 0 lines. A text that is removed wholly becomes empty.
+    of their text. Of fully repeated rows, all are cut alike. Windows are
+    judged on the input, and one that overlaps its own first place stays. A
+    null text stays null and has 0 lines. A text of which only blank lines
+    would stay becomes empty.
     """
     docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64(doc_id, text))
-    chunk = F.posexplode(F.expr("transform(_chunks, c -> if(size(c) > 1, xxhash64(array_join(c, '\\n')), null))"))
-    chunks = with_chunks(docs.select(F.col(doc_id).alias("_id"), "_row", text), text).select("_id", "_row", chunk.alias("_k", "_hash"))
-    chunks = chunks.where("_hash is not null")
-    first = chunks.groupBy("_hash").agg(F.min(F.struct("_id", "_row", "_k")).alias("_first"),
-                                        F.max(F.struct("_id", "_row", "_k")).alias("_last"))
-    first = write_stage(first.where("_first <> _last").select("_hash", "_first"), "first-chunks")
-    places = write_stage(chunks.join(first, "_hash").distinct(), "repeated-chunks")
+    window = F.posexplode(F.expr(f"transform(_full, (i, k) -> if(k > 0, xxhash64({_window('k')}), null))"))
+    windows = with_lines(docs.select(F.col(doc_id).alias("_id"), "_row", text), text).select(
+        "_id", "_row", window.alias("_k", "_hash")).where("_hash is not null")
+    first = windows.groupBy("_hash").agg(F.min(F.struct("_id", "_row", "_k")).alias("_first"),
+                                         F.max(F.struct("_id", "_row", "_k")).alias("_last"))
+    first = write_stage(first.where("_first <> _last").select("_hash", "_first"), "first-windows")
+    places = windows.join(first, "_hash").where("not (_row = _first._row and _id <=> _first._id and _k = _first._k + 1)")
+    places = write_stage(places.distinct(), "repeated-windows")
 
     # Byte comparison with the first of the group.
     listed, _ = _where_listed(docs.select("_row", text), places.select("_row"))
     wanted = places.groupBy("_row").agg(F.collect_set(F.struct(
         "_hash", "_k", (F.struct("_id", "_row", "_k") == F.col("_first")).alias("_is_first"))).alias("_wanted"))
-    texts = with_chunks(listed.dropDuplicates(["_row"]).join(wanted, "_row"), text)
-    texts = write_stage(texts.select("_row", "_chunks", F.inline("_wanted")).select(
-        "_row", "_hash", "_k", "_is_first", F.array_join(F.expr("_chunks[_k]"), "\n").alias("_lines")), "chunk-texts")
+    texts = with_lines(listed.dropDuplicates(["_row"]).join(wanted, "_row"), text)
+    texts = write_stage(texts.select("_row", "_lines", "_full", F.inline("_wanted")).select(
+        "_row", "_hash", "_k", "_is_first", F.expr(_window("_k")).alias("_text")), "window-texts")
     same = texts.where("not _is_first").join(
-        texts.where("_is_first").select("_hash", F.col("_lines").alias("_first_lines")), "_hash")
-    removed = same.where("_lines = _first_lines").groupBy("_row").agg(F.collect_set("_k").alias("_removed"))
-    removed = write_stage(removed, "removed-chunks")
+        texts.where("_is_first").select("_hash", F.col("_text").alias("_first_text")), "_hash")
+    removed = same.where("_text = _first_text").groupBy("_row").agg(F.collect_set("_k").alias("_removed"))
+    removed = write_stage(removed, "removed-windows")
 
     listed, others = _where_listed(docs, removed.select("_row"))
-    cut = with_chunks(listed.join(removed, "_row", "left"), text)
-    kept = F.expr("flatten(filter(_chunks, (c, k) -> not coalesce(array_contains(_removed, k), false)))")
-    cut = _fix(cut, _kept=kept).withColumn("n_lines", F.size(F.flatten("_chunks")))
+    cut = with_lines(listed.join(removed, "_row", "left"), text)
+    gone = "flatten(transform(_removed, k -> sequence(_full[k - 1], _full[k])))"
+    cut = _fix(cut, _left=F.expr(f"array_except(sequence(0, size(_lines) - 1), coalesce({gone}, array()))"))
+    cut = _fix(cut, _kept=F.expr("if(_removed is null or arrays_overlap(_left, _full), "
+                                 "transform(_left, i -> _lines[i]), array())")).withColumn("n_lines", F.size("_lines"))
     cut = cut.withColumn("n_removed", F.col("n_lines") - F.size("_kept")).withColumn(
         text, F.when(F.col("n_removed") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))
     lines = F.coalesce(F.size(F.split(text, "\n")), F.lit(0))

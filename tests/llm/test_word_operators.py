@@ -103,6 +103,31 @@ def test_repeated_lines_go_from_later_documents(spark):
     assert got[3].n_lines == 1 and got[4].n_lines == 0
 
 
+def test_short_passages_go_wherever_they_stand(spark):
+    r = random.Random(8)
+    line = lambda: " ".join(r.choices(["ab", "cd", "ef", "gh", "ij"], k=12))
+    passages = [[line() for _ in range(n)] for n in range(2, 9) for _ in range(6)]
+    around = lambda: [line() for _ in range(r.randint(0, 4))]
+    lists = [[*around(), *p, *around()] for p in passages]
+    lists += [[*around(), *p, *around()] for p in passages] + passages
+    lists += [["one", "", "two", ""], ["x", "one", "", "two", "y"], ["", "one", "", "two", ""], ["one", "", "three"],
+              ["same"] * 5, ["alone"], ["alone"]]
+    first, want = {}, []
+    for doc, lines in enumerate(lists):
+        full = [i for i, x in enumerate(lines) if x.strip()]
+        gone = set()
+        for a, b in zip(full, full[1:]):
+            place = first.setdefault(tuple(lines[a:b + 1]), (doc, a, b))
+            if place != (doc, a, b) and not (place[0] == doc and place[2] == a):
+                gone |= set(range(a, b + 1))
+        kept = [x for i, x in enumerate(lines) if i not in gone]
+        want.append("\n".join(kept) if any(x.strip() for x in kept) else "")
+    assert want[2 * len(passages):3 * len(passages)] == [""] * len(passages)
+    got = line_dedup.remove_repeated_lines(docs_table(spark, ["\n".join(x) for x in lists])).collect()
+    assert [x.text for x in sorted(got)] == want
+    assert want[-7:] == ["one\n\ntwo\n", "x\ny", "", "one\n\nthree", "same\nsame", "alone", "alone"]
+
+
 def test_every_fifth_word_may_be_replaced_in_a_benchmark_passage(spark):
     r = random.Random(1)
     item = [f"q{i}" for i in range(20)]
