@@ -1,11 +1,12 @@
 """Licence texts and notices in documents, by word-bigram overlap with templates.
 
-Words are compared without case and punctuation. A passage of whole lines is
-a licence where the Dice coefficient of its distinct word bigrams and a
-template's reaches a threshold. The coefficient bounds the size: a passage
-with less than ``t / (2 - t)`` or more than ``(2 - t) / t`` times as many
-bigrams can't reach ``t``, so each template is tried on passages of its own
-size only, and only around lines that share bigrams with it.
+Words are compared without case and punctuation. A passage is a licence where
+the Dice coefficient of its distinct word bigrams and a template's reaches a
+threshold. Passages start and end at any word, so line breaks don't matter.
+The coefficient bounds them: a passage with more than ``(2 - t) / t`` times as
+many bigrams as the template, or with less than ``t / (2 - t)`` of the
+template's, can't reach ``t``. The best passages start and end with a bigram of
+the template, and the first doesn't recur, so only such passages are tried.
 """
 
 from __future__ import annotations
@@ -33,34 +34,50 @@ class Templates:
         self.hashes = np.unique(np.concatenate(sets))
         self.has = np.stack([np.isin(self.hashes, s) for s in sets])
 
-    def scan(self, bigrams: np.ndarray, lines: np.ndarray, known: np.ndarray, least: float) -> dict[str, tuple]:
-        """The best passage for each licence in one text.
+    def scan(self, bigrams: np.ndarray, known: np.ndarray, least: float) -> dict[str, tuple[float, int, int]]:
+        """The best passage for each licence in one text: coefficient, first and last bigram.
 
-        ``bigrams`` are hashes, ``lines`` the line in which each starts and
-        ``known`` its place in ``hashes``, or -1. A bigram belongs to the line of
-        its first word.
+        ``bigrams`` are hashes and ``known`` their places in ``hashes``, or -1.
+        Where passages overlap, the one counts that shares most with its
+        template, less what only one of the two has.
         """
-        found: dict[str, tuple] = {}
         hits = np.flatnonzero(known >= 0)
-        shared = self.has[:, np.unique(known[hits])].sum(1)
-        ends = np.r_[np.flatnonzero(np.diff(lines)) + 1, len(lines)]
-        for t in np.flatnonzero(shared >= least * self.sizes / (2 - least)):
-            low, high = least * self.sizes[t] / (2 - least), (2 - least) * self.sizes[t] / least
-            own = hits[self.has[t, known[hits]]]
-            for line in np.unique(lines[own]):
-                start = int(np.searchsorted(lines, line))
-                for end in ends[np.searchsorted(ends, start, side="right"):]:
-                    size = len(np.unique(bigrams[start:end]))
-                    if size > high:
+        needed = np.ceil(least * self.sizes / (2 - least) - 1e-9).astype(int)
+        tried = np.flatnonzero(self.has[:, np.unique(known[hits])].sum(1) >= needed)
+        if not len(tried):
+            return {}
+        order = np.argsort(bigrams, kind="stable")
+        same = np.flatnonzero(bigrams[order[1:]] == bigrams[order[:-1]])
+        before, after = np.full(len(bigrams), -1), np.full(len(bigrams), len(bigrams))
+        before[order[same + 1]], after[order[same]] = order[same], order[same + 1]
+        distinct = np.r_[0, np.cumsum(before < 0)]
+        passages = []
+        for t in tried:
+            size, most = self.sizes[t], (2 - least) * self.sizes[t] / least + 1e-9
+            own = np.zeros(len(bigrams), bool)
+            own[hits] = self.has[t, known[hits]]
+            at = np.flatnonzero(own)
+            first, last = at[:len(at) - needed[t] + 1], at[needed[t] - 1:]
+            for start in first[(last < after[first]) & (distinct[last + 1] - distinct[first] <= most)].tolist():
+                length = int(2 * most)
+                while True:
+                    stop = min(start + length, int(after[start]))
+                    new = before[start:stop] < start
+                    sizes = np.cumsum(new)
+                    if stop == after[start] or sizes[-1] > most:
                         break
-                    if size < low:
-                        continue
-                    inside = known[start:end]
-                    both = int(self.has[t, np.unique(inside[inside >= 0])].sum())
-                    dice = 2 * both / (size + self.sizes[t])
-                    best = found.get(self.names[t])
-                    if dice >= least and (best is None or dice > best[0]):
-                        found[self.names[t]] = (dice, int(line), int(lines[end - 1]))
+                    length *= 2
+                both = np.cumsum(new & own[start:stop])
+                dice = 2 * both / (sizes + size)
+                end = int(dice.argmax())
+                if dice[end] >= least:
+                    passages.append((int(3 * both[end] - sizes[end] - size), float(dice[end]), start, start + end, self.names[t]))
+        found: dict[str, tuple[float, int, int]] = {}
+        taken = np.zeros(len(bigrams), bool)
+        for _, dice, start, end, name in sorted(passages, key=lambda p: (-p[0], -p[1], *p[2:])):
+            if not taken[start:end + 1].any():
+                taken[start:end + 1] = True
+                found.setdefault(name, (dice, start, end))
         return found
 
 
@@ -83,15 +100,15 @@ def scan_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None
         at = np.minimum(np.searchsorted(index.hashes, bigrams), len(index.hashes) - 1)
         known = np.where(index.hashes[at] == bigrams, at, -1)
         breaks = np.flatnonzero(data == 10)
-        lines = np.searchsorted(breaks, words.starts[first])
         bounds = np.searchsorted(first, words.rows)
         hit = np.r_[0, np.cumsum(known >= 0)]
         out = []
         ids = batch.column("doc_id").to_pylist()
         for row in np.flatnonzero(hit[bounds[1:]] > hit[bounds[:-1]]):
             part = slice(bounds[row], bounds[row + 1])
-            before = int(np.searchsorted(breaks, offsets[row]))
-            for name, (dice, top, bottom) in index.scan(bigrams[part], lines[part] - before, known[part], least).items():
+            for name, (dice, start, end) in index.scan(bigrams[part], known[part], least).items():
+                words_at = words.starts[first[part][[start, end]] + [0, 1]]
+                top, bottom = np.searchsorted(breaks, words_at) - np.searchsorted(breaks, offsets[row])
                 out.append((ids[row], name, dice, top, bottom))
         names = ["doc_id", "licence", "dice", "first_line", "last_line"]
         kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]

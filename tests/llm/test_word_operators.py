@@ -149,6 +149,15 @@ def test_licences_are_found_in_their_lines(spark):
     assert next(r.first_line for r in got if r.doc_id == 0) == 1
 
 
+def test_licences_are_found_within_lines(spark):
+    mit = licence_scan.TEMPLATES["MIT"][0]
+    filler = " ".join(f"w{i}" for i in range(400))
+    texts = ["My tool is free software. Released under the MIT License. See the docs.", f"{filler} {mit} {filler}",
+             f"{filler}\n{filler} Released under\nthe MIT License. {filler}", "under the " * 3000 + filler]
+    got = sorted(licence_scan.scan_licences(docs_table(spark, texts)).collect())
+    assert [tuple(r) for r in got] == [(0, "MIT", 1.0, 0, 0), (1, "MIT", 1.0, 0, mit.count("\n")), (2, "MIT", 1.0, 1, 2)]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = dict(tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect())
