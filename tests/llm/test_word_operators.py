@@ -158,6 +158,37 @@ def test_licences_are_found_within_lines(spark):
     assert [tuple(r) for r in got] == [(0, "MIT", 1.0, 0, 0), (1, "MIT", 1.0, 0, mit.count("\n")), (2, "MIT", 1.0, 1, 2)]
 
 
+def test_usual_notices_name_their_licence_and_version(spark):
+    gnu = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published "
+           "by the Free Software Foundation; either version {2} of the License, or (at your option) any later version. This "
+           "{0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
+           "of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details.")
+    notices = {
+        "Licensed under the MIT License.": {"MIT"}, "It is distributed under the terms of the MIT license": {"MIT"},
+        "Licensed under the Apache License 2.0": {"Apache-2.0"}, "SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "SPDX-License-Identifier: GPL-2.0-only": {"GPL-2.0"}, "Released under GPLv3": {"GPL-3.0"}, "Licensed under GPLv3": {"GPL-3.0"},
+        "Licensed under the GNU General Public License": {"GPL-1.0-or-later"},
+        "Licensed under the GNU General Public License v2.0": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        gnu.format("program", "General Public License", "2"): {"GPL-2.0"},
+        gnu.format("program", "General Public License", "3"): {"GPL-3.0"},
+        gnu.format("library", "Lesser General Public License", "2.1"): {"LGPL-2.1"},
+        gnu.format("program", "Lesser General Public License", "3"): {"LGPL-3.0"},
+        gnu.format("program", "Affero General Public License", "3"): {"AGPL-3.0"},
+        gnu.format("program", "General Public License", "2") + " Parts are released under the MIT License.": {"GPL-2.0", "MIT"},
+        "Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0"}, "Licensed under CC BY-SA 3.0.": {"CC-BY-SA-3.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike License": {"CC-BY-SA"},
+        "This work is licensed under a Creative Commons license": set(),
+        **{licence_scan.TEMPLATES[x][0]: {x} for x in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "MPL-2.0", "Zlib")},
+        "Licensed under the terms of the agreement": set(), "SPDX-License-Identifier: Foo-1.0": set(),
+        "Licensed under the Foo License, version 2.0": set(), "He studied under the MIT professor.": set(),
+        "This work is licensed under a contract, under the terms of the law": set()}
+    got = {i: set() for i in range(len(notices))}
+    for r in licence_scan.scan_licences(docs_table(spark, [f"Some words. {x} More of them." for x in notices])).collect():
+        got[r.doc_id].add(r.licence)
+    assert dict(zip(notices, got.values())) == notices
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = dict(tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect())
