@@ -7,7 +7,10 @@ benchmark's hashes. Around each hit the two texts are laid over each other
 and compared word by word: a document is contaminated where at least
 ``min_share`` of ``window`` neighbouring words agree (of all words, for
 shorter items). For items of 10 words or more, the masks find every such
-place with up to a fifth of its words replaced.
+place with up to a fifth of its words replaced. Items under eight words hold
+no seed; they are found by a hash of the whole item, word for word.
+
+In scripts without spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from geoenrich.llm.textbatch import NOT_ALPHANUMERIC, Words, map_text, mix, split_words, utf8
+from geoenrich.llm.textbatch import (NOT_ALPHANUMERIC, Words, map_text, mix, range_hashes, repeat_ranges, split_words,
+                                     utf8, windows)
 
 #: Word positions that count, out of eight.
 MASKS = ((0, 1, 2, 3, 7), (0, 2, 4, 5, 7), (0, 3, 4, 6, 7))
@@ -46,13 +50,22 @@ class Benchmark:
 
     def __init__(self, ids: list[int | None], texts: list[str]):
         self.ids = ids
-        self.words = split_words(*utf8(pa.array(texts, pa.string())), NOT_ALPHANUMERIC, fold_case=True)
+        self.words = split_words(*utf8(pa.array(texts, pa.string())), NOT_ALPHANUMERIC, fold_case=True, split_unspaced=True)
         found = [seeds(self.words, m) for m in range(len(MASKS))]
         places, hashes = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(hashes, kind="stable")
         self.places, self.hashes = places[order], hashes[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
+        # Items too short for a seed, by length: sorted hashes and the items that have them.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        lengths = np.diff(self.words.rows)
+        for length in np.unique(lengths[(lengths > 0) & (lengths < SPAN)]).tolist():
+            items = np.flatnonzero(lengths == length)
+            starts = self.words.rows[items]
+            hashes = range_hashes(self.words.hashes, starts, starts + length)
+            order = np.argsort(hashes, kind="stable")
+            self.short[length] = hashes[order], items[order]
 
     def search(self, words: Words, window: int, min_share: float) -> dict[tuple[int, int], tuple[int, int]]:
         """Contaminated (row, item) pairs with their best place: agreeing words and first document word."""
@@ -81,6 +94,14 @@ class Benchmark:
             if (same[size:] - same[:-size]).max() >= min_share * size:
                 found = (int(same[-1]), int(low + shift - words.rows[row]))
                 best[row, item] = max(best.get((row, item), (0, 0)), found)
+        for length, (known, items) in self.short.items():
+            at, hashes = windows(words, length)
+            low, high = (np.searchsorted(known, hashes, side=s) for s in ("left", "right"))
+            at, low, counts = (x[high > low] for x in (at, low, high - low))
+            row = np.repeat(np.searchsorted(words.rows, at, side="right") - 1, counts)
+            pairs, first = np.unique(np.stack([row, items[repeat_ranges(low, counts)]], 1), axis=0, return_index=True)
+            places = np.repeat(at, counts)[first] - words.rows[pairs[:, 0]]
+            best.update({(r, i): (length, place) for (r, i), place in zip(pairs.tolist(), places.tolist())})
         return best
 
 
@@ -92,8 +113,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_sh
     ``text``. Case and punctuation are ignored. The benchmark is sent to the
     tasks in blocks of about ``block_bytes`` of text, each of which scans all
     documents, so its size is bounded whatever the benchmark's. Items under
-    eight words can't be told from ordinary phrases and are ignored, as are
-    null texts. Repeated rows give repeated results.
+    eight words count where a document has them word for word. Items without
+    words and null texts are ignored. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
@@ -107,8 +128,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_sh
 
         def search(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
             index, ids = shared.value, batch.column("doc_id")
-            words = split_words(*utf8(batch.column("text")), NOT_ALPHANUMERIC, fold_case=True)
-            best = index.search(words, window, min_share) if len(index.places) else {}
+            words = split_words(*utf8(batch.column("text")), NOT_ALPHANUMERIC, fold_case=True, split_unspaced=True)
+            best = index.search(words, window, min_share) if len(index.places) or index.short else {}
             where = list(best)
             return pa.RecordBatch.from_pydict({
                 "doc_id": ids.take(pa.array([r for r, _ in where], pa.int64())),

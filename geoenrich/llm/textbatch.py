@@ -26,6 +26,12 @@ WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Everything in ASCII but letters and digits, for comparisons that ignore punctuation.
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: First two UTF-8 bytes of Thai and Lao, Burmese, Khmer, kana and Han characters.
+UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB),
+            (0xF0A0, 0xF0BF))
+#: UTF-8 bytes of East Asian punctuation, ideographic and full-width.
+PUNCTUATION = ((0xE38080, 0xE38084), (0xE38088, 0xE380A0), (0xE380B0, 0xE380B0), (0xE383BB, 0xE383BB),
+               (0xEFBC81, 0xEFBC8F), (0xEFBC9A, 0xEFBCA0), (0xEFBCBB, 0xEFBD80), (0xEFBD9B, 0xEFBDA5))
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
@@ -102,11 +108,33 @@ def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, np.r_[0, np.cumsum((data & 0xC0) != 0x80)][offsets]
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of characters of scripts without spaces, and bytes of East Asian punctuation."""
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[lead + 2 < len(data)]
+    codes = data[lead].astype(np.int64) << 16 | data[lead + 1].astype(np.int64) << 8 | data[lead + 2]
+    marks = np.zeros(len(codes), bool)
+    for low, high in PUNCTUATION:
+        marks |= (codes >= low) & (codes <= high)
+    alone = np.zeros(len(codes), bool)
+    for low, high in UNSPACED:
+        alone |= (codes >> 8 >= low) & (codes >> 8 <= high)
+    return lead[alone & ~marks], (lead[marks][:, None] + np.arange(3)).ravel()
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE,
-                fold_case: bool = False) -> Words:
-    """Find and hash the words of every row."""
+                fold_case: bool = False, split_unspaced: bool = False) -> Words:
+    """Find and hash the words of every row.
+
+    With ``split_unspaced``, each character of a script that puts no spaces
+    between words is a word, and East Asian punctuation separates words.
+    """
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~separators[data]
+    alone = np.zeros(0, np.int64)
+    if split_unspaced:
+        alone, marks = _unspaced(data)
+        inside[marks] = False
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = np.zeros(len(data) + 1, bool)
@@ -115,6 +143,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     first[edges] = inside[edges]
     inner = edges[edges > 0]
     last[inner] |= inside[inner - 1]
+    if len(alone):
+        cuts = np.concatenate([alone, alone + np.where(data[alone] >= 0xF0, 4, 3)])
+        cuts = cuts[cuts > 0]
+        cuts = cuts[inside[cuts - 1] & inside[cuts]]
+        first[cuts] = last[cuts] = True
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
     values = (LOWER[data] if fold_case else data).astype(np.uint64) + np.uint64(1)
     return Words(range_hashes(values, starts, ends), starts, ends, np.searchsorted(starts, offsets))

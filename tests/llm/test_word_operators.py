@@ -141,6 +141,15 @@ def test_every_fifth_word_may_be_replaced_in_a_benchmark_passage(spark):
     assert sorted(in_blocks) == sorted(got)
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    items = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "Paris"), (3, "日本で一番高い山は何ですか？"), (4, "長城在哪裡"), (5, "?!"),
+                                   (6, "paris")], "item_id long, text string")
+    texts = ["So, what is 7 times 8", "what is 7 or 8 times", "In PARIS, Paris.", "問題。日本で一番高い山は何ですか。富士山です", "他問：「長城在哪裡？」abc長城",
+             "長城在哪", "what is 7 times", *ODD]
+    got = decontamination.contaminated(docs_table(spark, texts), items).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 1, 5, 5, 1), (2, 2, 1, 1, 1), (2, 6, 1, 1, 1), (3, 3, 13, 13, 2), (4, 4, 5, 5, 2)]
+
+
 def test_licences_are_found_in_their_lines(spark):
     texts = ["Some text.\nReleased under the MIT License.\nMore of it.", "The licence was released under the bridge.",
              "x\n" + licence_scan.TEMPLATES["ISC"][0], *ODD]
