@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from geoenrich.llm.textbatch import map_text, slices, utf8
 
@@ -62,7 +62,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str =
     """Fit context trees on labelled texts.
 
     About ``sample_docs`` texts of each language are read, chosen by a hash
-    of the id, and at most ``max_grams`` distinct byte runs, the most
+    of the id, and at most ``max_grams`` distinct byte runs of each, the most
     frequent, reach the driver. Contexts seen less than ``min_count`` times
     are cut. Rows without text or label are ignored; without any labelled
     text the model knows no language.
@@ -77,7 +77,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str =
     for name, n in totals.items():
         share = F.when(F.col("lang") == name, min(1.0, sample_docs / n)).otherwise(share)
     chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
-    grams = _count_grams(chosen, depth).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    grams = _count_grams(chosen, depth).withColumn("place", place).where(F.col("place") <= max_grams).drop("place").toArrow()
     return _build(grams.to_pandas(), depth, min_count)
 
 

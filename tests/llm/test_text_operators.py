@@ -87,6 +87,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {x.lang_pred for x in language_id.predict(docs, language_id.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_a_language_with_few_texts_is_kept_beside_frequent_ones(spark):
+    rows = [(i, "some words of a text " * 20, "aa") for i in range(40)] + [(50, "ich bin ein kurzer satz", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs, min_count=2, max_grams=20)
+    assert model.languages == ["aa", "bb"]
+    assert {(x.lang, x.lang_pred) for x in language_id.predict(docs, model).collect()} == {("aa", "aa"), ("bb", "bb")}
+
+
 def test_code_lengths_do_not_depend_on_neighbouring_rows(spark):
     docs = spark.createDataFrame([(i, "some words of text " * 9, "en") for i in range(5)], "doc_id long, text string, lang string")
     model = language_id.train(docs, min_count=2)
