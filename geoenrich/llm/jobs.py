@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table of a folder, one for each operator of this package.
+"""Jobs over the tables of a folder, most of them over ``documents``, one for each operator of this package.
 
 Each takes the session and the folder of Parquet tables, works on all rows
 and whole texts, and returns its full result. Vocabulary files of tokenizers
@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from geoenrich.llm import (decontamination, fingerprints, jaccard_join, language_id, licence_scan, line_dedup, packing,
-                           substring_dedup, token_counts)
+from geoenrich.llm import (decontamination, fill_in_middle, fingerprints, jaccard_join, language_id, licence_scan, line_dedup,
+                           nearest_vectors, packing, substring_dedup, token_counts)
 from geoenrich.session import read_table
 
 #: Documents with more tokens don't fit the context of the model that they are counted for.
@@ -79,3 +79,17 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents tokenised and packed into sequences of 1,024 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors.MultiIndex(vectors).search(vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def reorder_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents prepared for filling in the middle, and of the texts restored from them."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(text, 256).alias("restored_sha256"))
