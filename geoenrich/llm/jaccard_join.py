@@ -42,6 +42,8 @@ CROWD = 16
 LEADERS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 #: Sets of a crowded part that are compared with each other at a time.
 BLOCK = 1024
+#: Parts before one that are looked up to see whether a pair was found there.
+EARLIER = 4
 #: Lower ends of the size bands.
 BANDS = [1, 5]
 while BANDS[-1] < 1 << 40:
@@ -164,13 +166,8 @@ def _sets_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFram
     return found.join(chosen, ["class", "at"], "left_semi").dropDuplicates(["class"]).select("class", "shingles")
 
 
-def _bit_sketches(classes: DataFrame) -> DataFrame:
-    return classes.groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
-
-
-def _verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _verify(docs: DataFrame, classes: DataFrame, sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of classes whose similarity is at least ``percent`` %."""
-    sketches = _bit_sketches(classes)
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(*(F.col(c).alias(f"{c}_{side}") for c in ("n", "bits")),
                                            F.col("class").alias(side)), side)
@@ -221,22 +218,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     shared = _sketches(docs).groupBy("part").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     shared = write_stage(shared.where("low <> high").select("part"), "parts")
     members = write_stage(_sketches(docs, key_filter(shared)).distinct(), "members")
-    chosen = [F.min(F.col("class").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in LEADERS]
-    parts = members.groupBy("part").agg(F.array(*chosen).alias("leaders"), F.count("*").alias("n"))
-    parts = write_stage(parts.where("n > 1"), "parts")
-    few = members.join(parts.where(F.col("n") <= CROWD), "part").groupBy("part").agg(
-        F.array_sort(F.collect_list("class")).alias("c"))
-    few = few.select(F.explode(F.expr(
+    crowds = members.groupBy("part").agg(F.count("*").alias("crowd")).where(F.col("crowd") > CROWD)
+    crowds = write_stage(crowds, "crowds")
+    few = members.join(crowds, "part", "left_anti").groupBy("part").agg(F.array_sort(F.collect_list("class")).alias("c"))
+    few = few.where(F.size("c") > 1).select(F.explode(F.expr(
         "flatten(transform(c, (a, i) -> transform(slice(c, i + 2, size(c)), b -> struct(a, b))))")).alias("pair")).select("pair.a", "pair.b")
-    crowded = members.join(parts.where(F.col("n") > CROWD), "part")
-    stars = crowded.select("class", F.explode("leaders").alias("leader")).where("class <> leader").select(
+    crowded = write_stage(members.join(crowds, "part"), "crowded")
+    chosen = [F.min(F.col("class").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in LEADERS]
+    leaders = crowded.groupBy("part").agg(F.array(*chosen).alias("leaders"))
+    stars = crowded.join(leaders, "part").select("class", F.explode("leaders").alias("leader")).where("class <> leader").select(
         F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b"))
-    crowded = crowded.drop("leaders").withColumnRenamed("n", "crowd")
-    links = _verify(docs, filled, few.unionAll(stars).distinct(), percent)
+    sketches = write_stage(filled.groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits")), "sketches")
+    links = _verify(docs, filled, sketches, few.unionAll(stars).distinct(), percent)
     roots = components(links)
-    missed = _missed(filled, crowded, roots, percent)
+    missed = write_stage(_missed(sketches, crowded, roots, percent), "missed")
     if not missed.isEmpty():
-        roots = components(links.unionAll(_verify(docs, filled, missed, percent)))
+        roots = components(links.unionAll(_verify(docs, filled, sketches, missed, percent)))
     grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
     # Documents without words stay alone; all others share a root with their class at least.
     grouped = grouped.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")))
@@ -246,25 +243,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.col("at").alias("row_hash"))
 
 
-def _missed(classes: DataFrame, crowded: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _missed(sketches: DataFrame, crowded: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that crowded parts may have hidden.
 
-    A set may pass over ``spare`` parts, and passes over its most crowded
-    ones; with fewer crowded parts than that, it has met all its partners.
-    Two others that agree in a part that one of them can't pass over are
-    compared by their bit sketches, unless they are connected already.
+    Two linked sets agree in at least ``spare`` parts of each. A set with
+    fewer crowded parts has met all its partners. With all sets' parts in one
+    order, the first in which two agree can't be among the last ``spare - 1``
+    of either, so these are passed over, and they are the most crowded ones.
+    In each other part, sets that are not connected yet are compared by their
+    bit sketches. A pair that also agrees in one of the few parts just before
+    is left to that part.
     """
     order = Window.partitionBy("class").orderBy("crowd", "part")
-    crowds = F.count("*").over(Window.partitionBy("class"))
-    hidden = crowded.withColumn("needed", F.row_number().over(order) <= crowds - F.col("spare") + 1)
-    hidden = hidden.withColumn("crowds", crowds).where("crowds >= spare")
+    hidden = crowded.select("*", F.count("*").over(Window.partitionBy("class")).alias("crowds"), F.row_number().over(order).alias("place"),
+                            F.collect_list("part").over(order.rowsBetween(-EARLIER, -1)).alias("earlier"))
+    hidden = hidden.where((F.col("crowds") >= F.col("spare")) & (F.col("place") <= F.col("crowds") - F.greatest("spare", F.lit(1)) + 1))
+    # Joined once for each set, not for each of its parts.
+    hidden = hidden.groupBy("class").agg(F.collect_list(F.struct("part", "crowd", "earlier")).alias("parts"))
     root = roots.select(F.col("node").alias("class"), "root")
-    found = hidden.join(root, "class", "left").join(_bit_sketches(classes), "class")
+    found = hidden.join(root, "class", "left").join(sketches, "class").select(
+        "class", F.coalesce("root", "class").alias("root"), "n", "bits", F.inline("parts"))
     # Large parts are compared block by block, so that a task holds two blocks at most.
     blocks = F.ceil(F.col("crowd") / BLOCK)
     block = F.pmod(F.xxhash64("class"), blocks)
-    found = found.select("part", "class", "needed", F.coalesce("root", "class").alias("root"), "n", "bits",
-                         block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    found = found.select("part", "class", "earlier", "root", "n", "bits", block.alias("block"),
+                         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     found = found.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
     return found.groupBy("part", "i", "j").applyInArrow(
         lambda group: close_pairs(group, percent), "a long, b long").distinct()
@@ -273,7 +276,7 @@ def _missed(classes: DataFrame, crowded: DataFrame, roots: DataFrame, percent: i
 def close_pairs(group: pa.Table, percent: int) -> pa.Table:
     """Pairs of different components whose bit sketches allow them to be linked, among two blocks of a part."""
     n, root, block, label = (group.column(c).to_numpy() for c in ("n", "root", "block", "class"))
-    needed = group.column("needed").to_numpy()
+    earlier = np.array([(e + [0] * EARLIER)[:EARLIER] for e in group.column("earlier").to_pylist()])
     sketches = [np.frombuffer(b, np.uint64) for b in group.column("bits").to_pylist()]
     short = min(map(len, sketches))
     bits = np.stack([np.bitwise_xor.reduce(b.reshape(-1, short), 0) for b in sketches])
@@ -284,8 +287,11 @@ def close_pairs(group: pa.Table, percent: int) -> pa.Table:
         some = slice(low, low + step)
         unequal = np.bitwise_count(bits[some, None] ^ bits[None]).sum(2, dtype=np.int64)
         may = ((100 + percent) * unequal <= (100 - percent) * (n[some, None] + n)) & (root[some, None] != root)
-        may &= (needed[some, None] | needed) & (label[some, None] < label) & (inner | (block[some, None] != block))
+        may &= (label[some, None] < label) & (inner | (block[some, None] != block))
         x, y = np.nonzero(may)
+        before = earlier[some][x][:, :, None]
+        new = ~((before == earlier[y][:, None]) & (before != 0)).any((1, 2))
+        x, y = x[new], y[new]
         found.append(np.stack([label[some][x], label[y]], 1))
     found = np.concatenate(found)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
