@@ -91,7 +91,7 @@ def unequal_bits(a: bytes, b: bytes) -> int:
 
 
 def sketch_parts(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The parts of all sets' parity sketches that are not empty: the row of each, and its hash.
+    """Parts of all sets' parity sketches that are not empty, enough to find every linked set: the row of each, and its hash.
 
     The hash covers band, seed and place, so equal hashes are equal parts of
     comparable sketches. The third result says for each row how many of its
@@ -121,10 +121,15 @@ def sketch_parts(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.n
         index = np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)
         label = (band[which] * 64 + seed).astype(np.uint64) << np.uint64(40)
         found = mix(sketch ^ mix(label + index.astype(np.uint64)))
-        out_row.append(row[which[filled]])
-        out_hash.append(found[filled])
-        beyond = np.bincount(which[filled], minlength=len(row)) - (size + np.minimum(most, size * 5 // 4)) // 9
-        np.minimum.at(spare, row, np.maximum(beyond, 0))
+        differences = (size + np.minimum(most, size * 5 // 4)) // 9
+        beyond = np.bincount(which[filled], minlength=len(row)) - differences
+        # The first parts do, as many as there can be differences and a few more, in the same order for all sets.
+        extra = most // 32 + 1
+        count = np.cumsum(filled)
+        kept = filled & (count - np.repeat(np.r_[0, count[np.cumsum(parts)[:-1] - 1]], parts) <= np.where(beyond > 0, differences + extra, size)[which])
+        out_row.append(row[which[kept]])
+        out_hash.append(found[kept])
+        np.minimum.at(spare, row, np.clip(beyond, 0, extra))
         row, band, seed = row[beyond <= 0], band[beyond <= 0], seed + 1
     return np.concatenate(out_row), np.concatenate(out_hash), spare
 
@@ -134,7 +139,7 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 
 def _sketches(docs: DataFrame, repeated: np.ndarray | None = None) -> DataFrame:
-    """Rows ``(part, class)`` of all documents, or with ``spare`` the parts that a key filter lets pass."""
+    """Rows ``(part, class, spare)`` of the parts that a key filter lets pass, or ``(part, class)`` of all."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def sketch(batch: pa.RecordBatch) -> dict:
