@@ -6,6 +6,10 @@ each chunk is shuffled whole to one task (a chunk is bounded, so no task
 holds more than one chunk's rows at a time), and a failing chunk marks only
 its own rows with status ``Error``.
 
+``geocode_in_calls`` is the same for services that locate addresses: it
+returns typed answers beside each request and stores them, so that a caller's
+own geocoder can take the place of the street table.
+
 ``propose_corrections`` asks a correction model about each distinct failed
 address once, in Arrow batches, and parses the replies on the JVM side.
 """
@@ -19,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.replies import CORRECTION_KEYS, object_field, render_prompt, reply_object
-from geoenrich.operators.prepare import CHUNK_ROWS, assign_chunks
-from geoenrich.session import ship_package
+from geoenrich.operators.prepare import CHUNK_ROWS, assign_chunks, dense_index
+from geoenrich.session import new_work_dir, ship_package
 
 BATCH_SCHEMA = "request_id bigint, chunk bigint, status string, detail string"
 
@@ -56,19 +60,25 @@ def enrich_in_batches(requests: DataFrame, client: Callable[[pd.DataFrame], pd.D
     by_chunk = chunked.repartition(parts, "chunk").sortWithinPartitions("chunk")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: dict[int, list[pd.DataFrame]] = {}
-        for b in batches:
-            for c, g in b.groupby("chunk"):
-                pending.setdefault(int(c), []).append(g)
-            done = [c for c in pending if c < int(b["chunk"].max())]
-            for c in done:
-                yield _call(client, c, pd.concat(pending.pop(c)))
-        for c, gs in pending.items():
-            yield _call(client, c, pd.concat(gs))
+        for number, chunk in whole_chunks(batches):
+            yield _call(client, number, chunk)
 
     return by_chunk.mapInPandas(run, BATCH_SCHEMA)
 
 
+def whole_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Each chunk in one piece, from batches sorted by ``chunk``."""
+    pending: dict[int, list[pd.DataFrame]] = {}
+    for b in batches:
+        for c, g in b.groupby("chunk"):
+            pending.setdefault(int(c), []).append(g)
+        done = [c for c in pending if c < int(b["chunk"].max())]
+        for c in done:
+            yield c, pd.concat(pending.pop(c))
+    for c, gs in pending.items():
+        yield c, pd.concat(gs)
+
+
 def _call(client, chunk_no: int, chunk: pd.DataFrame) -> pd.DataFrame:
     try:
         res = client(chunk.drop(columns=["chunk"]))
@@ -79,6 +89,54 @@ def _call(client, chunk_no: int, chunk: pd.DataFrame) -> pd.DataFrame:
     return res
 
 
+#: Most tasks that one pass through a service is dealt over; up to here each call is a task of its own.
+MAX_CALL_TASKS = 10_000
+
+
+def geocode_in_calls(requests: DataFrame, service: Callable[[pd.DataFrame], pd.DataFrame], answer: str,
+                     chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """``requests`` with a unique number ``call_row``, ``match_status`` and the
+    columns of ``answer`` (a schema such as ``"lon double, lat double"``), as
+    the batch geocoder ``service`` gives them.
+
+    One call gets at most ``chunk_rows`` rows of ``call_row``, ``street``,
+    ``city``, ``state`` and ``zip``, and returns ``call_row``, ``match_status``
+    and the answer's columns. Requests that it leaves out are ``No_Match``. If
+    it raises, or returns columns or rows that don't fit, the rows of this call
+    alone get status ``Error`` and an empty answer.
+
+    Answers are written to the shared folder as each task ends, and read from
+    there: what follows never calls the service again, and a lost executor
+    repeats only calls that hadn't ended. ``requests`` has plain columns, named
+    other than those added.
+    """
+    spark = requests.sparkSession
+    ship_package(spark)
+    numbered = dense_index(requests, requests.columns, "call_row")
+    numbered = numbered.withColumn("chunk", F.floor(F.col("call_row") / chunk_rows).cast("bigint"))
+    n_chunks = -(-numbered.count() // chunk_rows)
+    by_chunk = numbered.repartition(max(1, min(n_chunks, MAX_CALL_TASKS)), "chunk").sortWithinPartitions("chunk")
+    answers = spark.createDataFrame([], f"match_status string, {answer}").columns
+    sent = ["call_row", "street", "city", "state", "zip"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, chunk in whole_chunks(batches):
+            chunk = chunk.drop(columns="chunk").reset_index(drop=True)
+            try:
+                got = service(chunk[sent].copy()).set_index("call_row", verify_integrity=True)[answers]
+                got = got.reindex(chunk["call_row"]).reset_index(drop=True)
+                got["match_status"] = got["match_status"].fillna("No_Match")
+            except Exception:  # a failed call marks only its own rows
+                got = pd.DataFrame({c: [None] * len(chunk) for c in answers}).assign(match_status="Error")
+            yield pd.concat([chunk, got.astype(object).where(got.notna(), None)], axis=1)
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.drop("chunk").schema)
+    found = by_chunk.mapInPandas(run, f"{schema}, match_status string, {answer}")
+    path = new_work_dir(spark, "service-answers")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def street_splitter(prompt: str) -> str:
     """Offline correction model: reads the quoted address out of the prompt
     and answers with its comma-separated parts as the four-key object."""

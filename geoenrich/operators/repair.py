@@ -8,10 +8,12 @@ addresses. Three kinds are provided:
 * a fuzzy tier that replaces a street name by the closest known name in the
   same ZIP (exact Levenshtein, blocked by the pass-join partition rule).
 
-Two policies chain the tiers with the geocoder: ``repair_unusable`` (tier 2
+Three policies chain the tiers with the geocoder: ``repair_unusable`` (tier 2
 only where tier 1 proposed no street; one re-geocode; only single matches are
 patched in) and ``repair_unmatched`` (each tier's proposal is geocoded at once
-with the first-ranked candidate; tier 2 runs whenever tier 1 did not match).
+with the first-ranked candidate; tier 2 runs whenever tier 1 did not match),
+and ``repair_in_turn`` (any tiers; the first whose proposal matches a single
+range).
 """
 
 from __future__ import annotations
@@ -162,16 +164,16 @@ def fuzzy_street_tier(requests: DataFrame, segments: DataFrame, id_col: str = "i
                       F.when(keep, F.col("distance")).cast("int").alias("distance"))
 
 
-def computed_proposals(failed: DataFrame, segments: DataFrame) -> DataFrame:
+def computed_proposals(failed: DataFrame, segments: DataFrame, id_col: str = "request_id") -> DataFrame:
     """Proposals that need no model, in the columns that the policies read:
     tier ``Rules`` where rewriting changed the street, and ``Fuzzy`` where a
-    known street of the ZIP is close. ``failed`` has ``request_id`` (unique)
-    and the address fields."""
-    rules = rule_tier(failed).filter("changed").select("request_id", F.lit("Rules").alias("tier"), "street", "city",
-                                                       "state", "zip")
-    near = fuzzy_street_tier(failed, segments, "request_id").filter("distance > 0").select("request_id", "best_name")
-    known = with_house_and_name(failed, F.col("street")).join(near, "request_id")
-    fuzzy = known.select("request_id", F.lit("Fuzzy").alias("tier"),
+    known street of the ZIP is close to the rewritten one. ``failed`` has
+    ``id_col`` (unique, of any type) and the address fields."""
+    rewritten = rule_tier(failed, id_col)
+    rules = rewritten.filter("changed").select(id_col, F.lit("Rules").alias("tier"), *CORRECTION_KEYS)
+    near = fuzzy_street_tier(rewritten, segments, id_col).filter("distance > 0").select(id_col, "best_name")
+    known = with_house_and_name(rewritten, F.col("street")).join(near, id_col)
+    fuzzy = known.select(id_col, F.lit("Fuzzy").alias("tier"),
                          F.concat_ws(" ", F.col("house").cast("string"), "best_name").alias("street"), "city", "state", "zip")
     return rules.unionByName(fuzzy)
 
@@ -226,6 +228,24 @@ def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
     return _patch(first, fixed)
 
 
+def repair_in_turn(first: DataFrame, proposals: DataFrame, segments: DataFrame,
+                   tiers: tuple[str, ...] = ("Rules", "Fuzzy", "Flash", "Pro"), geocoder=geocode, **join_opts) -> DataFrame:
+    """Policy 3: each failure takes the first tier, in the order of ``tiers``,
+    whose proposal matches a single range.
+
+    ``first`` is the first-pass result keyed by ``rid``; ``proposals`` has
+    ``rid``, ``tier`` and the address fields, at most one row for each tier.
+    Proposals of all tiers are geocoded in one pass and the first match is
+    picked afterwards, which gives the same result as one pass for each tier.
+    """
+    rank = F.array_position(F.lit(list(tiers)), F.col("tier"))
+    ranked = proposals.filter(rank > 0).select(F.struct("rid", rank.alias("rank")).alias("proposal"), "tier", *CORRECTION_KEYS)
+    got = geocoder(ranked, segments, id_col="proposal", carry=["tier"], **join_opts).filter(F.col("match_status") == "Match")
+    found = [c for c in got.columns if c != "proposal"]
+    best = got.groupBy(F.col("proposal.rid").alias("rid")).agg(F.min_by(F.struct(*found), F.col("proposal.rank")).alias("b"))
+    return _patch(first, best.select("rid", "b.*"))
+
+
 def _patch(first: DataFrame, fixed: DataFrame) -> DataFrame:
     """Overwrite first-pass results with repaired matches; no inserts."""
     cols = ["match_type", "line_id", "side", "lon", "lat", "geoid", "matched_address"]

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.replies import is_retryable
 from geoenrich.operators.metrics import percent
-from geoenrich.operators import enrich, publish, repair
-from geoenrich.plans.geocoding import (candidate_ctes, first_landed, first_landed_sql, geocoded_corrections,
-                                       intake_requests)
+from geoenrich.operators import enrich, prepare, publish, repair
+from geoenrich.operators import geocode as gc
+from geoenrich.plans.geocoding import (candidate_ctes, distinct_requests, first_landed, first_landed_sql, geocoded_corrections,
+                                       intake_requests, repaired_sql, write_table)
+from geoenrich.plans.intake import PREPARE_GEOCODE_REQUESTS_SQL
 from geoenrich.plans.sqlparts import json_text, reply_object, strip
-from geoenrich.session import read_table
+from geoenrich.session import materialize, read_table
 
 
 def parse_repair_reply(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,3 +111,30 @@ SELECT s.tier, s.replies, s.requests, s.parsed, coalesce(f.usable, 0) AS usable,
   CASE WHEN coalesce(f.usable, 0) = 0 THEN 0.0 ELSE round(100.0 * f.rematched / f.usable, 2) END AS yield_percent
 FROM seen s LEFT JOIN fixed f ON f.tier = s.tier
 """
+
+
+def repair_through_all_tiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every request after the tiers Rules, Fuzzy, Flash and Pro were tried in
+    turn; the repaired table is written and read back. Requests that share an
+    id but not an address are repaired separately."""
+    segments = read_table(spark, tables, "street_segments")
+    opts = gc.segment_join_options(segments)
+    requests = distinct_requests(spark, tables)
+    first = materialize(gc.geocode(requests.select(F.struct(*requests.columns).alias("rid"), *prepare.ADDRESS_FIELDS),
+                                   segments, id_col="rid", **opts))
+    failed = materialize(first.filter(is_retryable(F.col("match_status"))).select("rid", "rid.*"))
+    computed = repair.computed_proposals(failed.drop("request_id"), segments, "rid")
+    usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
+    stored = usable.join(failed.select("rid", "request_id"), "request_id").select("rid", "tier", *prepare.ADDRESS_FIELDS)
+    final = repair.repair_in_turn(first, computed.unionByName(stored), segments, **opts)
+    return write_table(spark, final.select("rid.*", "match_status", "line_id", "side", "lon", "lat", "geoid"), "repaired")
+
+
+#: The distinct rows of the demographics request table, numbered.
+_NUMBERED = ("SELECT row_number() OVER (ORDER BY request_id, street, city, state, zip) AS rn, * "
+             f"FROM (SELECT DISTINCT * FROM ({PREPARE_GEOCODE_REQUESTS_SQL}))")
+
+REPAIR_THROUGH_ALL_TIERS_SQL = f"""
+SELECT request_id, street, city, state, zip, match_status, line_id, side, lon, lat, geoid FROM ({_NUMBERED}) JOIN (
+  {repaired_sql(_NUMBERED, f"SELECT r.rn, u.* FROM ({_NUMBERED}) r JOIN ({USABLE_CORRECTIONS_SQL}) u USING (request_id)")}) USING (rn)
+"""

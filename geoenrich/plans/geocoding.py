@@ -13,10 +13,12 @@ from geoenrich.functions.fips import split_block_geoid
 from geoenrich.functions.street import canonical_street, canonical_text, with_house_and_name
 from geoenrich.operators import geocode as gc
 from geoenrich.operators import geography, prepare, publish, repair
-from geoenrich.functions.replies import is_retryable
+from geoenrich.functions.replies import corrected_status, is_retryable
+from geoenrich.operators.enrich import geocode_in_calls
 from geoenrich.operators.metrics import percent
+from geoenrich.operators.nearest import nearest_places
 from geoenrich.operators.prepare import SourceProfile
-from geoenrich.plans.sqlparts import has_text, strip
+from geoenrich.plans.sqlparts import WS, has_text, strip
 from geoenrich.session import materialize, new_work_dir, read_table
 
 
@@ -68,12 +70,12 @@ _SUFFIX = ("CASE w WHEN 'STREET' THEN 'ST' WHEN 'AVENUE' THEN 'AVE' WHEN 'ROAD'
            "WHEN 'HIGHWAY' THEN 'HWY' ELSE w END")
 
 
-def _canon(x):
+def canon(x):
     return f"trim(regexp_replace(upper({x}), '[^\\pL\\p{{Nd}}]+', ' ', 'g'))"
 
 
-def _canon_street(x):
-    return f"array_to_string(list_transform(string_split({_canon(x)}, ' '), lambda w: {_SUFFIX}), ' ')"
+def canon_street(x):
+    return f"array_to_string(list_transform(string_split({canon(x)}, ' '), lambda w: {_SUFFIX}), ' ')"
 
 
 def _exact(x):
@@ -90,10 +92,10 @@ rk AS (
   SELECT intake_id, ADDRESS, k, CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+')
       THEN TRY_CAST(split_part(k, ' ', 1) AS BIGINT) END AS h,
     CASE WHEN strpos(k, ' ') > 0 THEN substring(k, strpos(k, ' ') + 1) ELSE '' END AS name,
-    nullif(substring({_canon('ZIP')}, 1, 5), '') AS zip5, {_canon('CITY')} AS city_c, {_canon('STATE')} AS state_c
-  FROM (SELECT *, {_canon_street('ADDRESS')} AS k FROM req)),
+    nullif(substring({canon('ZIP')}, 1, 5), '') AS zip5, {canon('CITY')} AS city_c, {canon('STATE')} AS state_c
+  FROM (SELECT *, {canon_street('ADDRESS')} AS k FROM req)),
 seg AS (
-  SELECT *, {_canon_street('street')} AS name, {_canon('city')} AS city_c, {_canon('state')} AS state_c
+  SELECT *, {canon_street('street')} AS name, {canon('city')} AS city_c, {canon('state')} AS state_c
   FROM street_segments),
 cand AS (
   SELECT r.intake_id, s.range_id, s.line_id, s.side, s.geoid, coalesce(s.zip = r.zip5, false) AS zip_match,
@@ -121,6 +123,44 @@ FROM req q LEFT JOIN (SELECT intake_id, count(*) AS n, any_value(cand) AS c FROM
 """
 
 
+def _rewritten(x: str) -> str:
+    """A street as the rule tier proposes it."""
+    c = f"regexp_replace(regexp_replace({strip(x)}, '{WS}+', ' ', 'g'), '(?i)^ATTN ', '')"
+    moved = f"regexp_replace({c}, '^(.*) ([0-9]+)$', '\\2 \\1')"
+    return (f"regexp_replace(CASE WHEN NOT regexp_matches({c}, '^[0-9]') AND regexp_matches({c}, ' [0-9]+$') THEN {moved} ELSE {c} END, "
+            "'(?i),? (?:(?:APT|UNIT) +|# *)[^ ]+$', '')")
+
+
+def repaired_sql(requests: str, stored: str | None = None) -> str:
+    """SQL for ``rn`` and every request's final status and location after the
+    tiers Rules, Fuzzy and, with ``stored``, Flash and Pro. ``requests`` gives
+    ``rn`` (unique) and the address; ``stored`` gives ``rn``, ``tier`` and an address."""
+    proposals = f"""
+  WITH asked AS ({requests}),
+  rules AS (SELECT rn, {_rewritten('street')} AS street, city, state, zip FROM asked),
+  keyed AS (SELECT *, {canon_street('street')} AS k FROM rules),
+  named AS (SELECT *, split_part(k, ' ', 1) AS house, CASE WHEN strpos(k, ' ') > 0 THEN substring(k, strpos(k, ' ') + 1) ELSE '' END AS name
+    FROM keyed WHERE regexp_full_match(split_part(k, ' ', 1), '[0-9]+')),
+  known AS (SELECT DISTINCT trim(zip) AS zip5, {canon_street('street')} AS known FROM street_segments WHERE zip IS NOT NULL),
+  near AS (SELECT rn, any_value(house) AS house, arg_min(known, (levenshtein(name, known), known)) AS best, min(levenshtein(name, known)) AS d
+    FROM named JOIN known ON zip5 = substring({strip('zip')}, 1, 5) GROUP BY rn)
+  SELECT rn * 5 AS intake_id, street AS ADDRESS, city AS CITY, state AS STATE, zip AS ZIP FROM asked
+  UNION ALL SELECT rn * 5 + 1, street, city, state, zip FROM rules
+  UNION ALL SELECT rn * 5 + 2, house || ' ' || best, city, state, zip FROM near JOIN rules USING (rn) WHERE d <= 2"""
+    if stored:
+        proposals += f"""
+  UNION ALL SELECT rn * 5 + CASE tier WHEN 'Flash' THEN 3 ELSE 4 END, street, city, state, zip FROM ({stored}) WHERE tier IN ('Flash', 'Pro')"""
+    return candidate_ctes(proposals) + """
+, counted AS (SELECT q.intake_id // 5 AS rn, q.intake_id % 5 AS tier, coalesce(n, 0) AS n, c
+  FROM req q LEFT JOIN (SELECT intake_id, count(*) AS n, any_value(cand) AS c FROM cand GROUP BY intake_id) x ON x.intake_id = q.intake_id),
+best AS (SELECT rn, min(tier) FILTER (WHERE n = 1) AS tier, arg_min(c, tier) FILTER (WHERE n = 1) AS c, min(n) FILTER (WHERE tier = 0) AS n
+  FROM counted GROUP BY rn)
+SELECT rn, CASE WHEN tier = 0 THEN 'Match' WHEN tier > 0 THEN 'Match (AI Corrected - ' || ['Rules', 'Fuzzy', 'Flash', 'Pro'][tier] || ')'
+    WHEN n > 1 THEN 'Tie' ELSE 'No_Match' END AS match_status,
+  c.line_id AS line_id, c.side AS side, c.from_lon + c.t * (c.to_lon - c.from_lon) AS lon, c.from_lat + c.t * (c.to_lat - c.from_lat) AS lat, c.geoid AS geoid
+FROM best"""
+
+
 def geocode_best_candidate(spark: SparkSession, tables: str) -> DataFrame:
     """Intake addresses located on their first-ranked candidate range."""
     g = gc.geocode(intake_requests(spark, tables), read_table(spark, tables, "street_segments"), best_candidate=True)
@@ -151,9 +191,9 @@ SELECT 'intake' AS src, intake_id AS id,
   CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN TRY_CAST(split_part(k, ' ', 1) AS BIGINT) END AS house,
   CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN
     (CASE WHEN strpos(k, ' ') > 0 THEN substring(k, strpos(k, ' ') + 1) ELSE '' END) ELSE k END AS name
-FROM (SELECT intake_id, {_canon_street('ADDRESS')} AS k FROM {first_landed_sql()})
+FROM (SELECT intake_id, {canon_street('ADDRESS')} AS k FROM {first_landed_sql()})
 UNION ALL
-SELECT 'segment', range_id, NULL, {_canon_street('street')} FROM street_segments
+SELECT 'segment', range_id, NULL, {canon_street('street')} FROM street_segments
 """
 
 
@@ -167,9 +207,9 @@ WITH req AS (
   SELECT intake_id, CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN 1 END AS house,
     CASE WHEN regexp_full_match(split_part(k, ' ', 1), '[0-9]+') THEN
       (CASE WHEN strpos(k, ' ') > 0 THEN substring(k, strpos(k, ' ') + 1) ELSE '' END) ELSE k END AS name, zip5
-  FROM (SELECT intake_id, {_canon_street('ADDRESS')} AS k, substring({strip('ZIP')}, 1, 5) AS zip5
+  FROM (SELECT intake_id, {canon_street('ADDRESS')} AS k, substring({strip('ZIP')}, 1, 5) AS zip5
     FROM {first_landed_sql(has_text('ADDRESS'))})),
-known AS (SELECT DISTINCT trim(zip) AS zip, {_canon_street('street')} AS known FROM street_segments WHERE zip IS NOT NULL),
+known AS (SELECT DISTINCT trim(zip) AS zip, {canon_street('street')} AS known FROM street_segments WHERE zip IS NOT NULL),
 best AS (
   SELECT r.intake_id, arg_min(k.known, (levenshtein(r.name, k.known), k.known)) AS best_name,
     min(levenshtein(r.name, k.known)) AS d
@@ -220,6 +260,37 @@ def repair_unmatched_policy(spark: SparkSession, tables: str) -> DataFrame:
     return out.withColumnRenamed("rid", "intake_id")
 
 
+def distinct_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The distinct rows of the demographics request table."""
+    profile = prepare.load_profiles(read_table(spark, tables, "source_profiles"))["demographics"]
+    return prepare.build_requests(read_table(spark, tables, "intake_records"), profile, "intake_id").distinct()
+
+
+def repair_with_service(requests: DataFrame, usable: DataFrame, service, answer: str,
+                        tiers: tuple[str, ...] = ("Flash", "Pro")) -> DataFrame:
+    """``requests`` located by a caller's batch geocoder instead of the street
+    table, with ``match_status`` and the columns of ``answer``.
+
+    ``service`` is as for ``enrich.geocode_in_calls``. Failures take the usable
+    correction of the first tier that has one; the service answers these too,
+    and a match replaces the first answer. ``requests`` has ``request_id`` and
+    the address fields.
+    """
+    first = geocode_in_calls(requests, service, answer)
+    found = [c for c in first.columns if c not in (*requests.columns, "call_row")]
+    rank = F.array_position(F.lit(list(tiers)), F.col("tier"))
+    chosen = usable.filter(rank > 0).groupBy("request_id").agg(
+        F.min_by(F.struct("tier", *prepare.ADDRESS_FIELDS), rank).alias("p")).select("request_id", "p.*")
+    failed = first.filter(is_retryable(F.col("match_status"))).select("request_id", F.col("call_row").alias("first_row"))
+    second = geocode_in_calls(failed.join(chosen, "request_id").drop("request_id"), service, answer)
+    fixed = second.filter(F.col("match_status") == "Match").select(
+        F.col("first_row").alias("call_row"), F.struct(corrected_status(F.col("tier")).alias("match_status"),
+                                                       *[c for c in found if c != "match_status"]).alias("fixed"))
+    j = first.join(fixed, "call_row", "left")
+    return j.select(*requests.columns, *[F.when(F.col("fixed").isNotNull(), F.col(f"fixed.{c}")).otherwise(F.col(c)).alias(c)
+                                         for c in found])
+
+
 def publish_geocoded(results: DataFrame, source: DataFrame, blocks: DataFrame, key: str, label: str,
                      run_date: dt.date | None) -> DataFrame:
     """Published rows of one source: matched results joined back to every
@@ -278,7 +349,8 @@ def run_profile(spark: SparkSession, tables: str, source: DataFrame, profile: So
     return published.drop("_request")
 
 
-def _write(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+def write_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result under the shared folder and read it back."""
     out = new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -290,7 +362,7 @@ def geocode_profile_batch(spark: SparkSession, tables: str) -> DataFrame:
     profiles = prepare.load_profiles(read_table(spark, tables, "source_profiles"))
     intake = read_table(spark, tables, "intake_records")
     usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
-    return _write(spark, run_profile(spark, tables, intake, profiles["demographics"], "intake_id", corrections=usable),
+    return write_table(spark, run_profile(spark, tables, intake, profiles["demographics"], "intake_id", corrections=usable),
                   "published")
 
 
@@ -321,7 +393,7 @@ def geocode_all_profiles(spark: SparkSession, tables: str) -> DataFrame:
         published = run_profile(spark, tables, listed, profile, "listing_id", join_opts=opts)
         published = published.withColumnsRenamed({new: old for old, new in headers.items()})
         out = out.unionByName(published.withColumn("source_table", F.lit("place_listings")), allowMissingColumns=True)
-    return _write(spark, out, "published-all")
+    return write_table(spark, out, "published-all")
 
 
 def unmatched_by_zip(spark: SparkSession, tables: str) -> DataFrame:
@@ -339,7 +411,7 @@ def unmatched_by_zip(spark: SparkSession, tables: str) -> DataFrame:
 UNMATCHED_BY_ZIP_SQL = _CANDIDATE_CTES + f"""
 , status AS (
   SELECT q.intake_id, CASE WHEN n = 1 THEN 'Match' WHEN n > 1 THEN 'Tie' ELSE 'No_Match' END AS s,
-    substring({_canon('q.ZIP')}, 1, 5) AS zip5
+    substring({canon('q.ZIP')}, 1, 5) AS zip5
   FROM req q LEFT JOIN (SELECT intake_id, count(*) AS n FROM cand GROUP BY intake_id) x ON x.intake_id = q.intake_id)
 SELECT zip5, count(*) AS requests, count(*) FILTER (WHERE s = 'Tie') AS ties,
   count(*) FILTER (WHERE s = 'No_Match') AS no_match,
@@ -398,8 +470,32 @@ def ambiguous_street_ranges(spark: SparkSession, tables: str) -> DataFrame:
 AMBIGUOUS_STREET_RANGES_SQL = f"""
 SELECT street_key, side, zip, city_key, state_key, lo, hi, count(DISTINCT line_id) AS lines,
   min(line_id) AS first_line_id, max(line_id) AS last_line_id
-FROM (SELECT line_id, {_canon_street('street')} AS street_key, side, zip, {_canon('city')} AS city_key,
-  {_canon('state')} AS state_key, least(from_number, to_number) AS lo, greatest(from_number, to_number) AS hi
+FROM (SELECT line_id, {canon_street('street')} AS street_key, side, zip, {canon('city')} AS city_key,
+  {canon('state')} AS state_key, least(from_number, to_number) AS lo, greatest(from_number, to_number) AS hi
   FROM street_segments)
 GROUP BY street_key, side, zip, city_key, state_key, lo, hi HAVING count(DISTINCT line_id) > 1
 """
+
+
+def nearest_facility_by_tract(spark: SparkSession, tables: str) -> DataFrame:
+    """For every tract and category of the facility directory, the nearest
+    facility that can be located, and its distance from the tract's centroid."""
+    listings = read_table(spark, tables, "place_listings").select(
+        "listing_id", "updated_at", "category", F.col("street_address").alias("street"), "city", "state", "zip")
+    listings = prepare.one_row_per_key(listings, "listing_id", ["updated_at"])
+    located = gc.geocode(listings, read_table(spark, tables, "street_segments"), id_col="listing_id", carry=["category"])
+    tracts = read_table(spark, tables, "geo_centroids").filter(F.col("level") == "tract").dropDuplicates(["geoid"])
+    return nearest_places(tracts, located.filter(F.col("match_status") == "Match"), "geoid", "listing_id", "category")
+
+
+NEAREST_FACILITY_BY_TRACT_SQL = candidate_ctes(
+    "SELECT listing_id AS intake_id, any_value(category) AS category, any_value(street_address) AS ADDRESS, any_value(city) AS CITY, "
+    "any_value(state) AS STATE, any_value(zip) AS ZIP FROM (SELECT DISTINCT * FROM place_listings) GROUP BY listing_id") + """
+, found AS (SELECT q.category, q.intake_id AS listing_id, c.from_lon + c.t * (c.to_lon - c.from_lon) AS lon,
+    c.from_lat + c.t * (c.to_lat - c.from_lat) AS lat
+  FROM req q JOIN (SELECT intake_id, any_value(cand) AS c FROM cand GROUP BY intake_id HAVING count(*) = 1) x ON x.intake_id = q.intake_id),
+apart AS (SELECT g.geoid, f.category, f.listing_id, 2 * 6371.0088 * asin(least(1, sqrt(sin(radians(f.lat - g.lat) / 2) ** 2
+    + cos(radians(f.lat)) * cos(radians(g.lat)) * sin(radians(f.lon - g.lon) / 2) ** 2))) AS km
+  FROM found f, (SELECT DISTINCT * FROM geo_centroids WHERE level = 'tract') g)
+SELECT geoid, category, arg_min(listing_id, (round(km, 9), listing_id)) AS listing_id, min(km) AS km FROM apart GROUP BY geoid, category
+"""

@@ -95,12 +95,12 @@ def prepare_geocode_requests(spark: SparkSession, tables: str) -> DataFrame:
     return prepare.build_requests(_intake(spark, tables), DEMOGRAPHICS, "intake_id")
 
 
-def _blank(c):
+def blank(c):
     return f"CASE WHEN {c} IS NULL OR {c} IN {TOKENS} THEN '' ELSE {c} END"
 
 
-PREPARE_GEOCODE_REQUESTS_SQL = (f"SELECT * FROM (SELECT intake_id AS request_id, {_blank('ADDRESS')} AS street, "
-                                f"{_blank('CITY')} AS city, {_blank('STATE')} AS state, {_blank('ZIP')} AS zip "
+PREPARE_GEOCODE_REQUESTS_SQL = (f"SELECT * FROM (SELECT intake_id AS request_id, {blank('ADDRESS')} AS street, "
+                                f"{blank('CITY')} AS city, {blank('STATE')} AS state, {blank('ZIP')} AS zip "
                                 f"FROM intake_records) WHERE {has_text('street')}")
 
 

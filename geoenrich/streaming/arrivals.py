@@ -190,3 +190,14 @@ def start_geocode_on_arrival(events: DataFrame, checkpoint: str, target: str,
 
     w = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(w, trigger_once)
+
+
+def start_upload_publishing(records: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], object],
+                            trigger_once: bool = True) -> StreamingQuery:
+    """Hand each micro-batch of uploaded records and its number to
+    ``publish``, which must write a repeated batch in place
+    (``plans.uploads.publish_batch`` does)."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, batch_id)
+
+    return _run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink), trigger_once)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("intake_records", "file_events", "freeform_addresses", "place_listings", "street_segments",
           "census_blocks", "geo_centroids", "geocoder_replies", "repair_replies", "geocoded_archive",
-          "source_profiles")
+          "source_profiles", "source_uploads")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -163,3 +163,28 @@ def test_policies_agree_across_join_strategies(spark, sf001):
         shuffled = sorted(tuple(r) for r in policy(first, usable, seg, broadcast=False).collect())
         broadcast = sorted(tuple(r) for r in policy(first, usable, seg, broadcast=True).collect())
         assert shuffled == broadcast
+
+
+def test_own_service_answers_both_passes_and_fails_call_by_call(spark):
+    import pandas as pd
+    from geoenrich.plans.geocoding import repair_with_service
+
+    def service(chunk):
+        assert len(chunk) <= 6000
+        if (chunk["street"] == "boom").any():
+            raise RuntimeError("service unavailable")
+        known = chunk[chunk["street"].str.match("[0-9]")]
+        return pd.DataFrame({"call_row": known["call_row"], "match_status": "Match", "lon": known["street"].str.len() / 2, "place": 7})
+
+    requests = [(i, f"{i} Oak St" if i % 3 else "Oak St", "Flint", "MI", "48503") for i in range(6500)] + [(9000, "boom", "", "", "")]
+    usable = [(3, "Pro", "30 Oak St"), (3, "Flash", "3 Oak"), (6, "Pro", "6 Oak St"), (9, "Flash", "Oak"), (9, "Pro", "9 Oak"), (1, "Flash", "1")]
+    got = repair_with_service(
+        spark.createDataFrame(requests, "request_id long, street string, city string, state string, zip string"),
+        spark.createDataFrame([(i, t, s, "", "", "") for i, t, s in usable], "request_id long, tier string, street string, city string, "
+                              "state string, zip string"), service, "lon double, place long").collect()
+    found = {r.request_id: (r.match_status, r.lon, r.place) for r in got}
+    assert len(got) == 6501 and got[0].street
+    assert found[1] == ("Match", 4.0, 7) and found[3] == ("Match (AI Corrected - Flash)", 2.5, 7)
+    assert found[6] == ("Match (AI Corrected - Pro)", 4.0, 7) and found[9] == ("No_Match", None, None)
+    errors = {i for i, (status, *_) in found.items() if status == "Error"}
+    assert errors == {*range(6000, 6500), 9000}  # the call that raised, and no other
