@@ -2,13 +2,18 @@
 
 A spaced seed hashes five of eight neighbouring words and ignores the words
 between them, so it still matches where an ignored word was replaced. Every
-document position is hashed under three masks and looked up among the
+document position is hashed under four masks and looked up among the
 benchmark's hashes. Around each hit the two texts are laid over each other
 and compared word by word: a document is contaminated where at least
 ``min_share`` of ``window`` neighbouring words agree (of all words, for
 shorter items). For items of 10 words or more, the masks find every such
-place with up to a fifth of its words replaced. Items under eight words hold
-no seed; they are found by a hash of the whole item, word for word.
+place with up to a fifth of its words replaced, and for items of eight words
+those with any one replaced. Items under eight words hold no seed; they are
+found by a hash of the whole item, word for word.
+
+Many items may open with one prompt, which says nothing about any of them.
+Seeds that more than ``MANY`` different items have are left out, and the words
+under them don't count: the rest of the item has to agree.
 
 In scripts without spaces between words, each character counts as a word.
 """
@@ -19,13 +24,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from geoenrich.llm.staging import write_stage
 from geoenrich.llm.textbatch import (NOT_ALPHANUMERIC, Words, map_text, mix, range_hashes, repeat_ranges, split_words,
                                      utf8, windows)
 
 #: Word positions that count, out of eight.
-MASKS = ((0, 1, 2, 3, 7), (0, 2, 4, 5, 7), (0, 3, 4, 6, 7))
+MASKS = ((0, 1, 2, 3, 7), (0, 2, 4, 5, 7), (0, 3, 4, 6, 7), (1, 2, 4, 5, 6))
 SPAN = 8
 FILTER_BITS = 22
+#: Different items that may share a seed before it counts as a common phrase.
+MANY = 10
 
 HITS = "doc_id long, item_id long, matched_words long, item_words long, doc_word long"
 
@@ -45,14 +53,53 @@ def seeds(words: Words, mask: int) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(hashes[at])
 
 
+def all_seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, mask and hash of every seed."""
+    found = [seeds(words, mask) for mask in range(len(MASKS))]
+    return (np.concatenate([at for at, _ in found]), np.repeat(np.arange(len(MASKS)), [len(at) for at, _ in found]),
+            np.concatenate([hashes for _, hashes in found]))
+
+
+def seed_places(items: DataFrame) -> DataFrame:
+    """``(key, common)``: for texts of ``items``, by their ``key``, the seeds that many different texts share.
+
+    A seed is numbered by its first word in the item and its mask.
+    """
+    def find(batch: pa.RecordBatch) -> dict:
+        words = split_words(*utf8(batch.column("text")), NOT_ALPHANUMERIC, fold_case=True, split_unspaced=True)
+        at, mask, hashes = all_seeds(words)
+        row = np.searchsorted(words.rows, at, side="right") - 1
+        whole = range_hashes(words.hashes, words.rows[:-1], words.rows[1:])  # equal for texts that differ in punctuation only
+        return {"key": batch.column("key").take(pa.array(row)), "words": pa.array(whole[row].view(np.int64)),
+                "place": pa.array((at - words.rows[row]) * len(MASKS) + mask), "seed": pa.array(hashes.view(np.int64))}
+
+    found = map_text(items.select("key", "text").distinct(), "text", "key long, words long, place long, seed long", find)
+    found = write_stage(found, "benchmark-seeds")
+    common = found.select("seed", "words").distinct().groupBy("seed").count().where(F.col("count") > MANY)
+    return found.join(common, "seed", "left_semi").groupBy("key").agg(F.collect_list("place").alias("common"))
+
+
 class Benchmark:
-    """The words of benchmark items and where each seed occurs among them."""
+    """The words of benchmark items and where each seed occurs among them.
+
+    ``common`` lists for each item its seeds that many items share, as
+    ``seed_places`` numbers them.
+    """
 
-    def __init__(self, ids: list[int | None], texts: list[str]):
+    def __init__(self, ids: list[int | None], texts: list[str], common: list[list[int] | None]):
         self.ids = ids
         self.words = split_words(*utf8(pa.array(texts, pa.string())), NOT_ALPHANUMERIC, fold_case=True, split_unspaced=True)
-        found = [seeds(self.words, m) for m in range(len(MASKS))]
-        places, hashes = (np.concatenate(x) for x in zip(*found))
+        places, masks, hashes = all_seeds(self.words)
+        shared = np.array([x + len(MASKS) * first for first, some in zip(self.words.rows.tolist(), common) for x in some or ()], np.int64)
+        self.own = np.ones(len(self.words.hashes), bool)
+        for mask, offsets in enumerate(MASKS):
+            self.own[(shared[shared % len(MASKS) == mask] // len(MASKS))[:, None] + np.array(offsets)] = False
+        # An item without a word of its own is looked for as a whole.
+        counts = np.diff(np.r_[0, np.cumsum(self.own)][self.words.rows])
+        whole = np.repeat(counts == 0, np.diff(self.words.rows))
+        self.own |= whole
+        kept = ~np.isin(places * len(MASKS) + masks, shared) | whole[places]
+        places, hashes = places[kept], hashes[kept]
         order = np.argsort(hashes, kind="stable")
         self.places, self.hashes = places[order], hashes[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
@@ -87,12 +134,14 @@ class Benchmark:
             first, last = self.words.rows[item], self.words.rows[item + 1]
             low = max(first, words.rows[row] - shift)
             high = min(last, words.rows[row + 1] - shift)
-            size = min(window, int(last - first))
-            if high - low < size:
+            if high <= low:
                 continue
-            same = np.r_[0, np.cumsum(self.words.hashes[low:high] == words.hashes[low + shift:high + shift])]
-            if (same[size:] - same[:-size]).max() >= min_share * size:
-                found = (int(same[-1]), int(low + shift - words.rows[row]))
+            same, own = self.words.hashes[low:high] == words.hashes[low + shift:high + shift], self.own[first:last]
+            # A few words of its own don't tell an item apart; there the words around them have to agree as well.
+            agree = agrees(same[own[low - first:high - first]], int(own.sum()), window, min_share) and (
+                own.sum() >= SPAN or agrees(same, int(last - first), window, min_share))
+            if agree:
+                found = (int(same.sum()), int(low + shift - words.rows[row]))
                 best[row, item] = max(best.get((row, item), (0, 0)), found)
         for length, (known, items) in self.short.items():
             at, hashes = windows(words, length)
@@ -105,6 +154,15 @@ class Benchmark:
         return best
 
 
+def agrees(same: np.ndarray, total: int, window: int, min_share: float) -> bool:
+    """Whether enough of ``window`` neighbouring words agree, or of all ``total`` if these are fewer."""
+    size = min(window, total)
+    if len(same) < size:
+        return False
+    sums = np.r_[0, np.cumsum(same)]
+    return bool((sums[size:] - sums[:-size]).max() >= min_share * size)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_share: float = 0.8,
                  block_bytes: int = 32 << 20) -> DataFrame:
     """One row for each document and benchmark item that it contains, wholly or for ``window`` words.
@@ -114,17 +172,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_sh
     tasks in blocks of about ``block_bytes`` of text, each of which scans all
     documents, so its size is bounded whatever the benchmark's. Items under
     eight words count where a document has them word for word. Items without
-    words and null texts are ignored. Repeated rows give repeated results.
+    words and null texts are ignored. Repeated rows give repeated results, and
+    other columns are ignored.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // block_bytes
+    items = items.withColumn("key", F.xxhash64("text"))
+    items = write_stage(items.join(seed_places(items), "key", "left"), "benchmark-items")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        shared = spark.sparkContext.broadcast(Benchmark([r[0] for r in part], [r[1] for r in part]))
+        shared = spark.sparkContext.broadcast(Benchmark(*([r[c] for r in part] for c in ("item_id", "text", "common"))))
 
         def search(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
             index, ids = shared.value, batch.column("doc_id")

@@ -150,6 +150,36 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     assert sorted(tuple(r) for r in got) == [(0, 1, 5, 5, 1), (2, 2, 1, 1, 1), (2, 6, 1, 1, 1), (3, 3, 13, 13, 2), (4, 4, 5, 5, 2)]
 
 
+def test_a_shared_prompt_is_no_contamination(spark):
+    """500 made-up items that open alike: a document has an item if it has the rest of it, up to a fifth of the words replaced."""
+    r, vocabulary = random.Random(8), [f"w{i}" for i in range(5000)]
+    prompt = [f"p{i}" for i in range(16)]
+    rest = [r.choices(vocabulary, k=r.choice([2, 9, 12, 30])) for _ in range(500)]
+    items = spark.createDataFrame([(i, " ".join(prompt + w), "x") for i, w in enumerate(rest)] + [(900, "same again " * 6, "x")] * 30,
+                                  "item_id long, text string, key string")
+    filler = lambda: r.choices(vocabulary, k=r.randint(0, 30))
+    texts, expected = [], set()
+    for n in range(60):
+        words = list(rest[n])
+        for at in r.sample(range(len(words)), len(words) // 5 if len(words) > 9 else 0):
+            words[at] = "other"
+        expected.add((len(texts), n))
+        texts.append(" ".join(filler() + prompt + words + filler()))
+    texts += [" ".join(filler() + prompt + filler()) for _ in range(60)] + [" ".join(prompt)]
+    expected |= {(len(texts), 900)}
+    texts.append("same again " * 6)
+    got = decontamination.contaminated(docs_table(spark, texts + ODD), items).collect()
+    assert {(x.doc_id, x.item_id) for x in got} == expected
+    assert {(x.doc_id, x.item_id) for x in decontamination.contaminated(docs_table(spark, texts), items, block_bytes=9000).collect()} == expected
+
+
+def test_eight_words_with_any_one_replaced(spark):
+    item = [f"q{i}" for i in range(8)]
+    texts = [" ".join(["a", *item[:i], "other", *item[i + 1:], "b"]) for i in range(8)] + ["q0 q1 q2 x q4 q5 x q7"]
+    got = decontamination.contaminated(docs_table(spark, texts), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted(x.doc_id for x in got.collect()) == list(range(8))
+
+
 def test_licences_are_found_in_their_lines(spark):
     texts = ["Some text.\nReleased under the MIT License.\nMore of it.", "The licence was released under the bridge.",
              "x\n" + licence_scan.TEMPLATES["ISC"][0], *ODD]
