@@ -138,21 +138,26 @@ def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
-def _sketches(docs: DataFrame, repeated: np.ndarray | None = None) -> DataFrame:
-    """Rows ``(part, class, spare)`` of the parts that a key filter lets pass, or ``(part, class)`` of all."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)
+def _sketches(docs: DataFrame, chosen: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
+    """Rows ``(part, class, n, spare)`` of the parts that the key filter ``repeated`` lets pass, or ``(part)`` of all.
+
+    ``chosen`` is a key filter that has the rows to sketch, one for each class.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((chosen, repeated))
 
     def sketch(batch: pa.RecordBatch) -> dict:
-        hashes, rows = shingle_sets(batch.column("text"))
+        chosen, repeated = shared.value
+        some = np.flatnonzero(may_have(chosen, batch.column("at").to_numpy().view(np.uint64)))
+        hashes, rows = shingle_sets(batch.column("text").take(pa.array(some)))
         row, parts, spare = sketch_parts(hashes, rows)
-        classes = set_classes(hashes, rows)
-        if shared.value is None:
-            return {"part": _signed(parts), "class": _signed(classes[row])}
-        keep = may_have(shared.value, parts)
+        if repeated is None:
+            return {"part": _signed(parts)}
+        keep = may_have(repeated, parts)
         row, parts = row[keep], parts[keep]
-        return {"part": _signed(parts), "class": _signed(classes[row]), "spare": pa.array(spare[row], pa.int64())}
+        return {"part": _signed(parts), "class": _signed(set_classes(hashes, rows)[row]), "n": pa.array(np.diff(rows)[row]),
+                "spare": pa.array(spare[row], pa.int64())}
 
-    return map_text(docs.select("text"), "text", "part long, class long" + ", spare long" * (repeated is not None), sketch)
+    return map_text(docs.select("at", "text"), "text", "part long" + ", class long, n long, spare long" * (repeated is not None), sketch)
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -219,24 +224,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                                    classify), "classes")
     filled = classes.where("n_shingles > 0")
 
-    # Parts that at least two classes have, then which classes have them.
-    shared = _sketches(docs).groupBy("part").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    shared = write_stage(shared.where("low <> high").select("part"), "parts")
-    members = write_stage(_sketches(docs, key_filter(shared)).distinct(), "members")
-    crowds = members.groupBy("part").agg(F.count("*").alias("crowd")).where(F.col("crowd") > CROWD)
-    crowds = write_stage(crowds, "crowds")
-    few = members.join(crowds, "part", "left_anti").groupBy("part").agg(F.array_sort(F.collect_list("class")).alias("c"))
+    # Parts that two sets may have, then which classes have them. Each class is sketched from one document.
+    chosen = key_filter(filled.groupBy("class").agg(F.min("at").alias("at")).select("at"))
+    shared = write_stage(_sketches(docs, chosen).groupBy("part").count().where("count > 1").select("part"), "parts")
+    members = write_stage(_sketches(docs, chosen, key_filter(shared)).distinct(), "members")
+    crowds = write_stage(members.groupBy("part").count().where(F.col("count") > CROWD).select("part"), "crowds")
+    # Sorted by size, so that a set is paired with larger ones as far as they may be linked.
+    few = members.join(crowds, "part", "left_anti").groupBy("part").agg(F.array_sort(F.collect_list(F.struct("n", "class"))).alias("c"))
     few = few.where(F.size("c") > 1).select(F.explode(F.expr(
-        "flatten(transform(c, (a, i) -> transform(slice(c, i + 2, size(c)), b -> struct(a, b))))")).alias("pair")).select("pair.a", "pair.b")
-    crowded = write_stage(members.join(crowds, "part"), "crowded")
-    chosen = [F.min(F.col("class").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in LEADERS]
-    leaders = crowded.groupBy("part").agg(F.array(*chosen).alias("leaders"))
-    stars = crowded.join(leaders, "part").select("class", F.explode("leaders").alias("leader")).where("class <> leader").select(
+        f"flatten(transform(c, (a, i) -> transform(filter(slice(c, i + 2, size(c)), b -> 100 * a.n >= {percent} * b.n), "
+        "b -> struct(a.class AS a, b.class AS b))))")).alias("pair")).select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b"))
+    leaders = [F.min(F.col("class").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in LEADERS]
+    crowds = members.join(crowds, "part", "left_semi").groupBy("part").agg(F.count("*").alias("crowd"), F.array(*leaders).alias("leaders"))
+    crowded = write_stage(members.join(write_stage(crowds, "leaders"), "part"), "crowded")
+    stars = crowded.select("class", F.explode("leaders").alias("leader")).where("class <> leader").select(
         F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b"))
     sketches = write_stage(filled.groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits")), "sketches")
     links = _verify(docs, filled, sketches, few.unionAll(stars).distinct(), percent)
     roots = components(links)
-    missed = write_stage(_missed(sketches, crowded, roots, percent), "missed")
+    missed = write_stage(_missed(sketches, crowded.drop("leaders", "n"), roots, percent), "missed")
     if not missed.isEmpty():
         roots = components(links.unionAll(_verify(docs, filled, sketches, missed, percent)))
     grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
