@@ -25,7 +25,7 @@ LEVELS = 17
 LARGEST = 4.0
 
 
-def _axes(lon: Column, lat: Column) -> list[Column]:
+def space_axes(lon: Column, lat: Column) -> list[Column]:
     """Coordinates in space, moved so that none is negative."""
     a, b = F.radians(lon), F.radians(lat)
     return [F.cos(b) * F.cos(a) + 1, F.cos(b) * F.sin(a) + 1, F.sin(b) + 1]
@@ -51,9 +51,9 @@ def nearest_places(points: DataFrame, places: DataFrame, id_col: str, place_col:
     """
     located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     spots = places.filter(located).groupBy(group_col, "lon", "lat").agg(F.min(place_col).alias(place_col))
-    cells = _in_cells(spots.select("*", *[a.alias(c) for a, c in zip(_axes(F.col("lon"), F.col("lat")), "xyz")]))
+    cells = _in_cells(spots.select("*", *[a.alias(c) for a, c in zip(space_axes(F.col("lon"), F.col("lat")), "xyz")]))
     from_ = points.filter(located).select(F.col(id_col), F.col("lon").alias("_lon"), F.col("lat").alias("_lat"),
-                                          *[a.alias(c) for a, c in zip(_axes(F.col("lon"), F.col("lat")), "xyz")])
+                                          *[a.alias(c) for a, c in zip(space_axes(F.col("lon"), F.col("lat")), "xyz")])
     keys = ["level", "cx", "cy", "cz"]
 
     known = cells.groupBy(group_col, *keys).agg(F.min(F.struct("x", "y", "z")).alias("known"))

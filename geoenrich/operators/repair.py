@@ -27,6 +27,7 @@ from geoenrich.functions.street import canonical_street, with_house_and_name
 from geoenrich.functions.text import collapse_ws, strip_ws
 from geoenrich.operators.geocode import geocode
 from geoenrich.operators.joins import lookup_join
+from geoenrich.operators.similar import MAX_EDITS, PART_KEYS, with_part_probes, with_parts
 from geoenrich.session import materialize
 
 
@@ -96,46 +97,13 @@ def rule_tier(requests: DataFrame, id_col: str = "request_id") -> DataFrame:
                            (proposed != collapse_ws(F.col("street"))).alias("changed"))
 
 
-# Largest edit distance at which the fuzzy tier still proposes a street.
-MAX_EDITS = 2
-
-
-def _segment_layout(length, seg):
-    """Start (0-based) and length of segment ``seg`` when a string of
-    ``length`` is cut into MAX_EDITS + 1 near-equal parts."""
-    parts = MAX_EDITS + 1
-    base = F.floor(length / parts).cast("int")
-    start = base * seg
-    size = F.when(seg == parts - 1, length - base * (parts - 1)).otherwise(base)
-    return start, size
-
-
 def nearest_names(queries: DataFrame, names: DataFrame) -> DataFrame:
     """For each distinct (zip, name) query, the known name in the same ZIP with
-    the smallest Levenshtein distance if it is at most ``MAX_EDITS``.
-
-    Exact without comparing all pairs: cut each known name into
-    ``MAX_EDITS + 1`` parts; any string within ``MAX_EDITS`` edits keeps one
-    part unchanged, shifted by at most ``MAX_EDITS`` places. Queries probe
-    those substrings for every length within range, and only pairs sharing a
-    part are compared.
-    """
-    parts = MAX_EDITS + 1
-    n = names.select("zip", "known").distinct()
-    n = n.withColumn("len", F.length("known")).withColumn("seg", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    start, size = _segment_layout(F.col("len"), F.col("seg"))
-    n = n.withColumn("piece", F.substring(F.col("known"), start + 1, size))
-    q = queries.select("zip", "name").distinct().withColumn("qlen", F.length("name"))
-    q = (q.withColumn("len", F.explode(F.sequence(F.col("qlen") - MAX_EDITS, F.col("qlen") + MAX_EDITS)))
-          .filter(F.col("len") >= 0)
-          .withColumn("seg", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-          .withColumn("shift", F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))))
-    start, size = _segment_layout(F.col("len"), F.col("seg"))
-    pos = start + F.col("shift")
-    q = (q.filter((pos >= 0) & (pos + size <= F.col("qlen")))
-          .withColumn("piece", F.substring(F.col("name"), pos + 1, size))
-          .select("zip", "name", "len", "seg", "piece"))
-    pairs = q.join(n, ["zip", "len", "seg", "piece"]).select("zip", "name", "known").distinct()
+    the smallest Levenshtein distance if it is at most ``MAX_EDITS``. Only
+    pairs that share a part are compared (see ``operators.similar``)."""
+    n = with_parts(names.select("zip", "known").distinct(), "known")
+    q = with_part_probes(queries.select("zip", "name").distinct(), "name")
+    pairs = q.join(n, ["zip", *PART_KEYS]).select("zip", "name", "known").distinct()
     scored = pairs.withColumn("distance", F.levenshtein("name", "known", MAX_EDITS)).filter(F.col("distance") >= 0)
     best = scored.groupBy("zip", "name").agg(F.min(F.struct("distance", "known")).alias("b"))
     return best.select("zip", "name", F.col("b.known").alias("best_name"), F.col("b.distance").alias("distance"))
