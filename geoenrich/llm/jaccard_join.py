@@ -32,8 +32,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from geoenrich.llm.staging import components, key_filter, may_have, write_stage
+from geoenrich.llm.staging import key_filter, may_have
+from geoenrich.operators.groups import components
 from geoenrich.llm.textbatch import map_text, mix, range_hashes, repeat_ranges, split_words, utf8, windows
+from geoenrich.session import write_stage
 
 SHINGLE_WORDS = 5
 #: More sets than this in one part are paired with a few leaders only.

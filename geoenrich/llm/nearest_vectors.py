@@ -29,8 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from geoenrich.llm.staging import write_stage
-from geoenrich.session import ship_package
+from geoenrich.session import ship_package, write_stage
 
 #: Vectors from which the centroids are learned, at most.
 SAMPLE = 20_000

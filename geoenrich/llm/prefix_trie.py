@@ -31,9 +31,8 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from geoenrich.llm.staging import write_stage
 from geoenrich.operators.prepare import dense_index
-from geoenrich.session import ship_package
+from geoenrich.session import ship_package, write_stage
 
 #: Positions that are rolled up together.
 BLOCK = 8

@@ -1,28 +1,15 @@
-"""Intermediate tables and key filters shared by the operators that join documents."""
+"""Key filters shared by the operators that join documents."""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from geoenrich.session import new_work_dir
-
 #: Bits of a key filter: at least 16 for each key while that is under the maximum (32 MB).
 MIN_FILTER_BITS, MAX_FILTER_BITS = 16, 28
 _BUCKET = 1 << 15  # bits in one value of Spark's bitmap aggregate
 
 
-def write_stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    Lineage ends there, so a lost executor recomputes nothing before it, and
-    later joins may split hot keys, as they have to shuffle the table anew.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def key_filter(keys: DataFrame) -> np.ndarray:
     """A bit array that has every 64-bit hash in the only column of ``keys``.
 
@@ -45,29 +32,3 @@ def may_have(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes a key filter lets pass."""
     place = (hashes & np.uint64(len(filter_) * 8 - 1)).astype(np.int64)
     return (filter_[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of a graph of 64-bit nodes: ``(node, root)``, root the smallest node reachable.
-
-    ``edges`` has columns ``a`` and ``b``. Every round ties each node's
-    larger neighbours, then its smaller ones, to the smallest (large star and
-    small star), until all hang on their root; the rounds grow with the
-    logarithm of the longest path. Only nodes with an edge are returned.
-    """
-    links = write_stage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .distinct(), "links")
-    before = None
-    while True:
-        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.inline(F.array(
-            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
-        links = write_stage(small.where("a <> b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(
-                links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = now

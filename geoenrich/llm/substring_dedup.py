@@ -27,8 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from geoenrich.llm.staging import key_filter, may_have, write_stage
+from geoenrich.llm.staging import key_filter, may_have
 from geoenrich.llm.textbatch import Words, map_text, mix, range_hashes, repeat_ranges, split_words, utf8, windows
+from geoenrich.session import write_stage
 
 WINDOW = 50
 EDGE = 16
