@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from geoenrich.llm import decontamination, jaccard_join, language_id, line_dedup, packing
 from geoenrich.llm.jobs import vocabulary
-from geoenrich.llm.staging import write_stage
-from geoenrich.session import read_table
+from geoenrich.session import read_table, write_stage
 
 
 def row_hash() -> Column:

@@ -8,7 +8,12 @@ both come back as ''.
 
 from __future__ import annotations
 
+import io
+import itertools
 import os
+import xml.etree.ElementTree as ET
+import zipfile
+from collections.abc import Iterator
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,6 +139,11 @@ def flatten_multiline_csv(spark: SparkSession, input_path: str, output_path: str
     return read_csv_text(spark, output_path, tokens=())
 
 
+# Namespace of the elements of a workbook sheet, and the rows decoded at a time.
+SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+WORKBOOK_ROWS = 10_000
+
+
 # Cell reference letters of a spreadsheet column, e.g. "AB" in "AB12".
 def _column_index(ref: str) -> int:
     n = 0
@@ -145,48 +155,48 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _sheet_rows(content: bytes, sheet) -> list[list[str | None]]:
-    """Rows of one sheet of an .xlsx workbook as text (shared and inline strings)."""
-    import io
-    import zipfile
-    import xml.etree.ElementTree as ET
+def _elements(book: zipfile.ZipFile, name: str, tag: str, parent: str) -> Iterator[ET.Element]:
+    """The elements ``tag`` of a workbook part, read one by one and then forgotten."""
+    with book.open(name) as part:
+        for event, e in ET.iterparse(part, events=("start", "end")):
+            if event == "start" and e.tag == SHEET_NS + parent:
+                holder = e
+            elif event == "end" and e.tag == SHEET_NS + tag:
+                yield e
+                holder.clear()
+
+
+def _text(e: ET.Element) -> str:
+    return "".join(t.text or "" for t in e.iter(f"{SHEET_NS}t"))
+
 
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-          "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
+def _sheet_rows(content: bytes, sheet) -> Iterator[list[str | None]]:
+    """Rows of one sheet of an .xlsx workbook as text (shared and inline
+    strings), one at a time. Cells without text are null, as in a CSV file."""
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
-        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", ns):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    sheets = book.findall("m:sheets/m:sheet", ns)
+        shared = [_text(si) for si in _elements(z, "xl/sharedStrings.xml", "si", "sst")]
+    sheets = ET.fromstring(z.read("xl/workbook.xml")).findall(f"{SHEET_NS}sheets/{SHEET_NS}sheet")
     if isinstance(sheet, int):
         chosen = sheets[sheet]
     elif sheet is None:
         chosen = sheets[0]
     else:
         chosen = next(s for s in sheets if s.get("name") == sheet)
-    rid = chosen.get(f"{{{ns['r']}}}id")
+    rid = chosen.get("{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    target = next(r.get("Target") for r in rels if r.get("Id") == rid)
-    target = target.lstrip("/")
-    target = target if target.startswith("xl/") else "xl/" + target
-    rows = []
-    for row in ET.fromstring(z.read(target)).iter(f"{{{ns['m']}}}row"):
+    target = next(r.get("Target") for r in rels if r.get("Id") == rid).lstrip("/")
+    for row in _elements(z, target if target.startswith("xl/") else "xl/" + target, "row", "sheetData"):
         cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", ns):
-            i = _column_index(c.get("r", "A"))
-            kind = c.get("t")
-            if kind == "s":
-                cells[i] = shared[int(c.find("m:v", ns).text)]
-            elif kind == "inlineStr":
-                cells[i] = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
-            else:
-                v = c.find("m:v", ns)
-                cells[i] = v.text if v is not None else None
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        for c in row.findall(f"{SHEET_NS}c"):
+            value = c.findtext(f"{SHEET_NS}v")
+            if c.get("t") == "s":
+                value = shared[int(value)]
+            elif c.get("t") == "inlineStr":
+                value = _text(c)
+            cells[_column_index(c.get("r", "A"))] = value or None
+        yield [cells.get(i) for i in range(max(cells, default=-1) + 1)]
 
 
 def load_folder(spark: SparkSession, folder: str, sheet=None) -> DataFrame:
@@ -229,9 +239,10 @@ def load_folder(spark: SparkSession, folder: str, sheet=None) -> DataFrame:
             for b in batches:
                 for path, data in zip(b["path"], b["content"]):
                     rows = _sheet_rows(bytes(data), sheet)
-                    header = [str(h) if h is not None else f"_c{i}" for i, h in enumerate(rows[0])] if rows else []
-                    recs = [{h: (r[i] if i < len(r) else None) for i, h in enumerate(header)} for r in rows[1:]]
-                    yield pd.DataFrame({"source_file": [path] * len(recs), "cells": recs})
+                    header = [h if h is not None else f"_c{i}" for i, h in enumerate(next(rows, []))]
+                    while some := list(itertools.islice(rows, WORKBOOK_ROWS)):
+                        recs = [dict(itertools.zip_longest(header, r[:len(header)])) for r in some]
+                        yield pd.DataFrame({"source_file": [path] * len(recs), "cells": recs})
 
         cells = content.mapInPandas(decode, "source_file string, cells map<string,string>")
         keys = [r[0] for r in cells.select(F.explode(F.map_keys("cells"))).distinct().orderBy(F.col("col")).collect()]

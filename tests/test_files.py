@@ -95,6 +95,9 @@ def test_load_folder(spark, tmp_path):
     assert loaded.select("source_file").distinct().count() == 6
     by_index = {r.City for r in files.load_folder(spark, str(d), sheet=1).collect()}
     assert "Holtsville" in by_index
+    (d / "e.xlsx").write_bytes(_xlsx([["Zip", "City"], ["", "Novi"]] + [["1", "Utica"]] * 10_001, "Data"))
+    book = files.load_folder(spark, str(d), sheet="Data").where("source_file like '%e.xlsx'")
+    assert {r.City: (r.Zip, r["count"]) for r in book.groupBy("City", "Zip").count().collect()} == {"Novi": (None, 1), "Utica": ("1", 10_001)}
     (d / "d.json").write_text("{}")
     with pytest.raises(ValueError):
         files.load_folder(spark, str(d))
