@@ -13,6 +13,7 @@ they may hold a repeated window.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+
 from geoenrich.session import write_stage
 
 
