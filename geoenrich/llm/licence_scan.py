@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from geoenrich.llm.licence_texts import TEMPLATES
+from geoenrich.llm.licence_texts import TEMPLATES, full_texts
 from geoenrich.llm.textbatch import NOT_ALPHANUMERIC, map_text, split_words, utf8, windows
 
 FOUND = "doc_id long, licence string, dice double, first_line long, last_line long"
@@ -32,7 +32,7 @@ class Templates:
             sets.append(np.unique(windows(split_words(*utf8(pa.array([text])), NOT_ALPHANUMERIC, True), 2)[1]))
         self.sizes = np.array([len(s) for s in sets])
         self.hashes = np.unique(np.concatenate(sets))
-        self.has = np.stack([np.isin(self.hashes, s) for s in sets])
+        self.has = np.stack([np.isin(self.hashes, s) for s in sets], axis=1)
 
     def scan(self, bigrams: np.ndarray, known: np.ndarray, least: float) -> dict[str, tuple[float, int, int]]:
         """The best passage for each licence in one text: coefficient, first and last bigram.
@@ -43,7 +43,7 @@ class Templates:
         """
         hits = np.flatnonzero(known >= 0)
         needed = np.ceil(least * self.sizes / (2 - least) - 1e-9).astype(int)
-        tried = np.flatnonzero(self.has[:, np.unique(known[hits])].sum(1) >= needed)
+        tried = np.flatnonzero(self.has[np.unique(known[hits])].sum(0) >= needed)
         if not len(tried):
             return {}
         order = np.argsort(bigrams, kind="stable")
@@ -55,7 +55,7 @@ class Templates:
         for t in tried:
             size, most = self.sizes[t], (2 - least) * self.sizes[t] / least + 1e-9
             own = np.zeros(len(bigrams), bool)
-            own[hits] = self.has[t, known[hits]]
+            own[hits] = self.has[known[hits], t]
             at = np.flatnonzero(own)
             first, last = at[:len(at) - needed[t] + 1], at[needed[t] - 1:]
             for start in first[(last < after[first]) & (distinct[last + 1] - distinct[first] <= most)].tolist():
@@ -86,10 +86,15 @@ def scan_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None
     """One row for each document and licence found in it, with the best passage.
 
     ``docs`` has ``doc_id`` and ``text``. Lines count from 0 and are numbered
-    by the text's line breaks. Null and empty texts hold no licence;
-    repeated rows give repeated results.
+    by the text's line breaks. Where passages overlap, the one that shares most
+    with its template counts, so a full text claims the notices inside it; of
+    equally good licences, the first by name. Null and empty texts hold no
+    licence; repeated rows give repeated results; other columns are ignored.
     """
-    index = Templates(TEMPLATES if templates is None else templates)
+    if templates is None:
+        long = full_texts()
+        templates = {name: (*TEMPLATES.get(name, ()), *([long[name]] if name in long else [])) for name in sorted({*TEMPLATES, *long})}
+    index = Templates(templates)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -3,9 +3,12 @@
 Placeholders for years and holders are left out, as they differ from file to
 file. ``TEMPLATES`` maps an SPDX identifier to its texts. A notice is worded so
 that the words around a licence's name are too few to match without it: its
-name makes up more than a third of its word pairs.
+name makes up more than a third of its word pairs. ``full_texts`` adds the long
+licences, whose texts stand in the folder ``licences``.
 """
 
+from importlib import resources
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -159,3 +162,19 @@ def _templates() -> dict[str, tuple[str, ...]]:
 
 
 TEMPLATES = _templates()
+
+#: What the GNU Affero licence adds to the GNU General Public License, beside its own name.
+AFFERO_SECTION = """Notwithstanding any other provision of this License, if you modify the Program, your modified version
+must prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding
+Source from a network server at no charge, through some standard or customary means of facilitating copying of
+software."""
+
+
+def full_texts() -> dict[str, str]:
+    """The long licences word for word, by SPDX identifier."""
+    found = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8")
+             for f in resources.files("geoenrich.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")}
+    affero = found["GPL-3.0"].replace("GNU General Public", "GNU Affero General Public").replace(
+        "GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
+    return found | {"AGPL-3.0": f"{affero} {AFFERO_SECTION}"}

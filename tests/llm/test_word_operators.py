@@ -8,6 +8,7 @@ import re
 import pytest
 
 from geoenrich.llm import decontamination, jaccard_join, licence_scan, line_dedup, substring_dedup
+from geoenrich.llm.licence_texts import full_texts
 from geoenrich.llm.staging import key_filter, may_have
 from geoenrich.operators.groups import components
 
@@ -198,6 +199,43 @@ def test_licences_are_found_within_lines(spark):
     assert [tuple(r) for r in got] == [(0, "MIT", 1.0, 0, 0), (1, "MIT", 1.0, 0, mit.count("\n")), (2, "MIT", 1.0, 1, 2)]
 
 
+def test_licences_are_found_where_any_passage_is_alike(spark):
+    r = random.Random(11)
+    words = [[f"{kind}{i}" for i in range(12)] for kind in "abc"]
+    templates = {kind: (" ".join(r.choices(own, k=n)),) for kind, own, n in zip("abc", words, (6, 14, 30))}
+    texts = []
+    for _ in range(150):
+        text = r.choices(words[0] + ["x", "y"], k=r.randrange(6))
+        for kind in r.sample("abc", 2):
+            part = templates[kind][0].split()
+            for _ in range(r.randrange(5)):
+                at = r.randrange(len(part))
+                part[at:at + r.randrange(2)] = r.choices(["x", part[at]], k=r.randrange(2))
+            text += part + ["y"] * r.randrange(3)
+        texts.append(text)
+
+    def likeness(text, template):
+        pairs, wanted = list(zip(text, text[1:])), set(zip(template, template[1:]))
+        return max((2 * len(wanted & set(pairs[i:j])) / (len(wanted) + len(set(pairs[i:j])))
+                    for i in range(len(pairs)) for j in range(i + 1, len(pairs) + 1)), default=0)
+
+    want = {(i, k) for i, text in enumerate(texts) for k, (t,) in templates.items() if likeness(text, t.split()) >= .8}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(x.doc_id, x.licence) for x in licence_scan.scan_licences(docs, templates).collect()} == want
+    assert 50 < len(want) < 290
+
+
+def test_full_texts_give_their_own_licence_only(spark):
+    texts = sorted(full_texts().items())
+    rows = [(i, text) for i, (_, text) in enumerate(texts)]
+    rows += [(100 + i, f"Notes of a project. {' '.join(text.split())} These are the last words.") for i, text in rows]
+    rows.append((200, texts[-1][1] + "\n\n" + texts[0][1]))
+    found = {}
+    for r in licence_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect():
+        found.setdefault(r.doc_id, set()).add(r.licence)
+    assert found == {i + more: {name} for i, (name, _) in enumerate(texts) for more in (0, 100)} | {200: {texts[0][0], texts[-1][0]}}
+
+
 def test_usual_notices_name_their_licence_and_version(spark):
     gnu = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published "
            "by the Free Software Foundation; either version {2} of the License, or (at your option) any later version. This "
