@@ -1,10 +1,18 @@
 """Removal of passages of several lines that stand in an earlier document.
 
-A window is two neighbouring lines that have text, with the blank lines
-between them. Every passage of two lines or more is made of such windows, so
-it is found whole, wherever it starts and however short it is. Windows are
-grouped by hash over all documents, compared byte by byte with the first of
-their group, and their lines removed where equal.
+1. Texts are cut into chunks of lines where a rolling hash over the hashes of
+   three lines has its highest bits unset. The cuts depend on the lines around
+   them alone, so a passage is cut alike wherever it starts. Chunks that an
+   earlier place has are removed.
+2. A shared passage may start and end within a chunk, or be shorter than one.
+   So every two neighbouring lines that no removed chunk holds are looked up
+   too. This extends the passages found line by line, and finds short ones.
+
+Blank lines between others belong to a chunk or pair, but don't count as lines
+of their own. Both are grouped by hash over all documents, compared byte by
+byte with the first of their group, and their lines removed where equal. The
+pairs alone would give the same result; chunks spare them most of the lines of
+long repeated passages.
 
 All steps are DataFrame expressions. Texts leave their partition only where
 they may hold a repeated window.
@@ -19,6 +27,8 @@ from geoenrich.session import write_stage
 
 #: 64-bit words of the row filter that is broadcast: 8 MB of bits.
 FILTER_WORDS = 1 << 20
+#: Highest bits of the rolling hash that are unset at a cut: one line in four starts a chunk.
+CHUNK_BITS = 2
 
 
 def _fix(df: DataFrame, **columns: Column) -> DataFrame:
@@ -32,9 +42,27 @@ def with_lines(docs: DataFrame, text: str) -> DataFrame:
     return _fix(rows, _full=F.expr(r"filter(sequence(0, size(_lines) - 1), i -> _lines[i] rlike r'\S')"))
 
 
-def _window(k: str) -> str:
-    """SQL for the text of the window that ends at the line with place ``k`` in ``_full``."""
-    return f"array_join(slice(_lines, _full[{k} - 1] + 1, _full[{k}] - _full[{k} - 1] + 1), '\\n')"
+def _passage(a: str, b: str) -> str:
+    """SQL for the text from the line with place ``a`` in ``_full`` to that with place ``b``."""
+    return f"array_join(slice(_lines, _full[{a}] + 1, _full[{b}] - _full[{a}] + 1), '\\n')"
+
+
+def with_chunks(lines: DataFrame) -> DataFrame:
+    """Append ``_spans``: the first and last place in ``_full`` of each chunk of two lines or more."""
+    rows = _fix(lines, _hashes=F.expr("transform(_full, i -> xxhash64(_lines[i]))"))
+    rolling = "_hashes[i] ^ shiftleft(_hashes[i - 1], 1) ^ shiftleft(_hashes[i - 2], 2)"
+    starts = (f"filter(sequence(0, size(_full)), i -> i = 0 or i = size(_full) or "
+              f"if(i > 1, shiftrightunsigned({rolling}, {64 - CHUNK_BITS}) = 0, false))")
+    rows = _fix(rows, _starts=F.expr(starts))
+    spans = "transform(slice(_starts, 2, size(_starts)), (s, i) -> struct(_starts[i] as _a, s - 1 as _b))"
+    return rows.withColumn("_spans", F.expr(f"filter({spans}, s -> s._b > s._a)")).drop("_hashes", "_starts")
+
+
+def with_pairs(lines: DataFrame) -> DataFrame:
+    """Append ``_spans``: each two neighbouring places in ``_full`` that no span in ``_removed`` holds."""
+    inside = "flatten(transform(coalesce(_removed, array()), r -> sequence(r._a + 1, r._b)))"
+    places = f"if(size(_full) > 1, array_except(sequence(1, size(_full) - 1), {inside}), array())"
+    return lines.withColumn("_spans", F.expr(f"transform({places}, k -> struct(k - 1 as _a, k as _b))"))
 
 
 def _where_listed(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,42 +75,56 @@ def _where_listed(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]
     return (tested.where(listed).drop("_word", "_bits"), tested.where(~listed).drop("_word", "_bits"))
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without passages of lines that an earlier document, or an earlier place in one, has.
+def _repeated(docs: DataFrame, text: str, rows: DataFrame) -> DataFrame:
+    """The spans of ``rows`` whose text stands at an earlier place: ``_row`` and
+    ``_removed``, a list of them.
 
-    All columns stay; ``text`` loses the removed lines, and ``n_lines`` and
-    ``n_removed`` are appended, replacing columns of these names. Earlier
-    means a smaller id; null ids come first, and rows of one id go by a hash
-    of their text. Of fully repeated rows, all are cut alike. Windows are
-    judged on the input, and one that overlaps its own first place stays. A
-    null text stays null and has 0 lines. A text of which only blank lines
-    would stay becomes empty.
+    ``rows`` has ``_id``, ``_row``, ``_lines``, ``_full`` and ``_spans``, and
+    ``docs`` the texts under the same ``_row``.
     """
-    docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64(doc_id, text))
-    window = F.posexplode(F.expr(f"transform(_full, (i, k) -> if(k > 0, xxhash64({_window('k')}), null))"))
-    windows = with_lines(docs.select(F.col(doc_id).alias("_id"), "_row", text), text).select(
-        "_id", "_row", window.alias("_k", "_hash")).where("_hash is not null")
-    first = windows.groupBy("_hash").agg(F.min(F.struct("_id", "_row", "_k")).alias("_first"),
-                                         F.max(F.struct("_id", "_row", "_k")).alias("_last"))
-    first = write_stage(first.where("_first <> _last").select("_hash", "_first"), "first-windows")
-    places = windows.join(first, "_hash").where("not (_row = _first._row and _id <=> _first._id and _k = _first._k + 1)")
-    places = write_stage(places.distinct(), "repeated-windows")
+    spans = rows.select("_id", "_row", F.inline(F.expr(
+        f"transform(_spans, s -> struct(s._a as _a, s._b as _b, xxhash64({_passage('s._a', 's._b')}) as _hash))")))
+    place = F.struct("_id", "_row", "_a")
+    first = spans.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    first = write_stage(first.where("_first <> _last").select("_hash", "_first"), "first-passages")
+    places = spans.join(first, "_hash").where("not (_row = _first._row and _id <=> _first._id and _a = _first._a + 1)")
+    places = write_stage(places.distinct(), "repeated-passages")
 
     # Byte comparison with the first of the group.
     listed, _ = _where_listed(docs.select("_row", text), places.select("_row"))
     wanted = places.groupBy("_row").agg(F.collect_set(F.struct(
-        "_hash", "_k", (F.struct("_id", "_row", "_k") == F.col("_first")).alias("_is_first"))).alias("_wanted"))
+        "_hash", "_a", "_b", (place == F.col("_first")).alias("_is_first"))).alias("_wanted"))
     texts = with_lines(listed.dropDuplicates(["_row"]).join(wanted, "_row"), text)
     texts = write_stage(texts.select("_row", "_lines", "_full", F.inline("_wanted")).select(
-        "_row", "_hash", "_k", "_is_first", F.expr(_window("_k")).alias("_text")), "window-texts")
+        "_row", "_hash", "_a", "_b", "_is_first", F.expr(_passage("_a", "_b")).alias("_text")), "passage-texts")
     same = texts.where("not _is_first").join(
         texts.where("_is_first").select("_hash", F.col("_text").alias("_first_text")), "_hash")
-    removed = same.where("_text = _first_text").groupBy("_row").agg(F.collect_set("_k").alias("_removed"))
-    removed = write_stage(removed, "removed-windows")
+    removed = same.where("_text = _first_text").groupBy("_row").agg(F.collect_set(F.struct("_a", "_b")).alias("_removed"))
+    return write_stage(removed, "removed-passages")
+
+
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without passages of lines that an earlier document, or an earlier place in one, has.
+
+    All columns stay; ``text`` loses the removed lines, and ``n_lines`` and
+    ``n_removed`` are appended, replacing columns of these names. Earlier
+    means a smaller id; null ids come first, and rows of one id go by a hash
+    of their text. Of fully repeated rows, all are cut alike. Passages are
+    judged on the input, and a pair that overlaps its own first place stays. A
+    null text stays null and has 0 lines. A text of which only blank lines
+    would stay becomes empty.
+    """
+    docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64(doc_id, text))
+    texts = docs.select(F.col(doc_id).alias("_id"), "_row", text)
+    chunks = _repeated(docs, text, with_chunks(with_lines(texts, text)))
+    listed, others = _where_listed(texts, chunks.select("_row"))
+    rest = listed.join(chunks, "_row", "left").select(*texts.columns, "_removed").unionByName(others, allowMissingColumns=True)
+    pairs = _repeated(docs, text, with_pairs(with_lines(rest, text)))
+    removed = chunks.unionAll(pairs).groupBy("_row").agg(F.flatten(F.collect_list("_removed")).alias("_removed"))
 
     listed, others = _where_listed(docs, removed.select("_row"))
     cut = with_lines(listed.join(removed, "_row", "left"), text)
-    gone = "flatten(transform(_removed, k -> sequence(_full[k - 1], _full[k])))"
+    gone = "flatten(transform(_removed, r -> sequence(_full[r._a], _full[r._b])))"
     cut = _fix(cut, _left=F.expr(f"array_except(sequence(0, size(_lines) - 1), coalesce({gone}, array()))"))
     cut = _fix(cut, _kept=F.expr("if(_removed is null or arrays_overlap(_left, _full), "
                                  "transform(_left, i -> _lines[i]), array())")).withColumn("n_lines", F.size("_lines"))

@@ -105,6 +105,16 @@ def test_repeated_lines_go_from_later_documents(spark):
     assert got[3].n_lines == 1 and got[4].n_lines == 0
 
 
+def test_chunks_do_not_depend_on_where_a_passage_starts(spark):
+    shared = [f"shared line {i}" for i in range(200)]
+    texts = [[f"{doc} {i}" for i in range(doc)] + shared for doc in (0, 1, 5)]
+    rows = line_dedup.with_chunks(line_dedup.with_lines(docs_table(spark, ["\n".join(t) for t in texts]), "text"))
+    chunks = {r.doc_id: {tuple(r._lines[s._a:s._b + 1]) for s in r._spans} for r in rows.collect()}
+    common = set.intersection(*chunks.values())
+    assert len(common) > 20 and sum(map(len, common)) > 120
+    assert all(len(chunks[doc] - common) <= 3 for doc in chunks)
+
+
 def test_short_passages_go_wherever_they_stand(spark):
     r = random.Random(8)
     line = lambda: " ".join(r.choices(["ab", "cd", "ef", "gh", "ij"], k=12))
