@@ -122,11 +122,14 @@ def repair_through_all_tiers(spark: SparkSession, tables: str) -> DataFrame:
     requests = distinct_requests(spark, tables)
     first = materialize(gc.geocode(requests.select(F.struct(*requests.columns).alias("rid"), *prepare.ADDRESS_FIELDS),
                                    segments, id_col="rid", **opts))
-    failed = materialize(first.filter(is_retryable(F.col("match_status"))).select("rid", "rid.*"))
+    retry = is_retryable(F.col("match_status"))
+    failed = materialize(first.filter(retry).select("rid", "rid.*"))
     computed = repair.computed_proposals(failed.drop("request_id"), segments, "rid")
     usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
     stored = usable.join(failed.select("rid", "request_id"), "request_id").select("rid", "tier", *prepare.ADDRESS_FIELDS)
-    final = repair.repair_in_turn(first, computed.unionByName(stored), segments, **opts)
+    # Only failures are joined with what repairs them; first-pass matches stay where they are.
+    repaired = repair.repair_in_turn(first.filter(retry), computed.unionByName(stored), segments, **opts)
+    final = first.filter(~retry).unionByName(repaired, allowMissingColumns=True)
     return write_table(spark, final.select("rid.*", "match_status", "line_id", "side", "lon", "lat", "geoid"), "repaired")
 
 
