@@ -75,13 +75,20 @@ def _keyed_segments(segments: DataFrame) -> DataFrame:
 
 
 def _probes(req: DataFrame, carry: list[str] = ()) -> DataFrame:
-    """Two probe rows per prepared request: (name, ZIP) and (name, city, state)."""
+    """Probe rows of prepared requests: (name, ZIP) for each, and (name, city,
+    state) where a segment can have it. A row holds only what its own kind
+    compares, as large lookups shuffle it: the exact text counts for ZIP
+    probes, the request's ZIP for place probes."""
+    place = F.struct(F.lit("place").alias("kind"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3"),
+                     F.lit(None).cast("string").alias("req_exact"), F.col("k_zip").alias("req_zip"))
     probes = F.array(
-        F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3")),
-        F.struct(F.lit("place").alias("kind"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3")))
-    return (req.withColumn("_k", F.explode(probes))
-               .select("rid", *carry, "h", "req_exact", F.col("k_zip").alias("req_zip"), F.col("_k.kind").alias("kind"),
-                       F.col("k_name").alias("k1"), F.col("_k.k2").alias("k2"), F.col("_k.k3").alias("k3")))
+        F.struct(F.lit("zip").alias("kind"), F.col("k_zip").alias("k2"), F.lit("").alias("k3"), "req_exact",
+                 F.lit(None).cast("string").alias("req_zip")),
+        F.when(F.col("k_name").isNotNull() & F.col("k_city").isNotNull() & F.col("k_state").isNotNull(), place))
+    return (req.withColumn("_k", F.explode(F.filter(probes, lambda k: k.isNotNull())))
+               .select("rid", *carry, "h", F.col("_k.req_exact").alias("req_exact"), F.col("_k.req_zip").alias("req_zip"),
+                       F.col("_k.kind").alias("kind"), F.col("k_name").alias("k1"), F.col("_k.k2").alias("k2"),
+                       F.col("_k.k3").alias("k3")))
 
 
 def known_streets(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id", **join_opts) -> DataFrame:
@@ -142,6 +149,8 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     disjoint = (F.col("b.kind") == "zip") | ~F.coalesce(F.col("s.seg_zip") == F.col("b.req_zip"), F.lit(False))
     j = lookup_join(probe, keyed, ["kind", "k1", "k2", "k3"], "left", in_range & disjoint,
                     salt_from=["rid", "kind"], **join_opts)
+    # The ZIP probe keeps a row for each request, so a place probe that found nothing isn't needed.
+    j = j.filter((F.col("kind") == "zip") | F.col("range_id").isNotNull())
     span = F.col("to_number") - F.col("from_number")
     t = F.when(span == 0, F.lit(0.5)).otherwise((F.col("h") - F.col("from_number")) / span)
     zip_match = F.col("kind") == "zip"

@@ -5,7 +5,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from geoenrich.operators.geocode import geocode
+from geoenrich.operators.geocode import candidates, geocode
 
 SEG_SCHEMA = ("range_id long, line_id long, side string, street string, city string, state string, zip string, "
               "geoid string, from_number long, to_number long, from_lon double, from_lat double, to_lon double, "
@@ -129,3 +129,11 @@ def test_hot_keys_get_salts_by_their_estimated_rows(spark):
                                                  rows_per_salt=100, max_salts=30).collect()}
     # 5,000 rows want 50 salts (capped at 30); 200 rows keep the minimum of 4; 50 rows are not hot.
     assert got == {0: 30, 1: 4}
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_request_leaves_at_most_one_row_without_a_segment(frames, broadcast):
+    rows = candidates(*frames, broadcast=broadcast)
+    assert rows.select("rid").distinct().count() == len(REQUESTS)
+    empty = rows.filter("range_id IS NULL").groupBy("rid").count()
+    assert {r["count"] for r in empty.collect()} == {1}
