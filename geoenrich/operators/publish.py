@@ -45,7 +45,7 @@ def move_column_after(df: DataFrame, column: str, anchor: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in order])
 
 
-def stamp(df: DataFrame, label: str, run_date: dt.date | None = None) -> DataFrame:
+def stamp(df: DataFrame, label: str | Column, run_date: dt.date | None = None) -> DataFrame:
     """Put ``dataset = label`` first (replacing any existing column) and
     ``dategeocoded`` right after ``dateingested`` (last if that is absent).
     Without ``run_date`` the current date is used."""

@@ -4,8 +4,9 @@ policies and the end-to-end profile job."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.functions.coords import render_point
@@ -291,7 +292,7 @@ def repair_with_service(requests: DataFrame, usable: DataFrame, service, answer:
                                          for c in found])
 
 
-def publish_geocoded(results: DataFrame, source: DataFrame, blocks: DataFrame, key: str, label: str,
+def publish_geocoded(results: DataFrame, source: DataFrame, blocks: DataFrame, key: str, label: str | Column,
                      run_date: dt.date | None) -> DataFrame:
     """Published rows of one source: matched results joined back to every
     source row of their id, with point text, FIPS parts and both codes.
@@ -326,11 +327,25 @@ def run_profile(spark: SparkSession, tables: str, source: DataFrame, profile: So
     (``repair.usable_corrections``), and apply to all requests of an id.
     ``join_opts`` is the segment join strategy when the caller has decided
     it already (``geocode.segment_join_options``)."""
-    segments = read_table(spark, tables, "street_segments")
+    source, req = profile_requests(source, profile, key)
+    return publish_requests(spark, tables, source, req, profile.dataset_label, run_date, join_opts, corrections)
+
+
+def profile_requests(source: DataFrame, profile: SourceProfile, key: str) -> tuple[DataFrame, DataFrame]:
+    """A source with ``_request``, which tells apart the addresses of one id,
+    and its geocoder requests under that id."""
     fields = F.xxhash64(*[F.col(f"`{c}`") for c in profile.mapped if c in source.columns])
     source = source.withColumn("_request", F.concat_ws(":", F.col(f"`{key}`"), F.hex(fields)))
-    req = prepare.build_requests(source, profile, "_request", "_request")
-    req = prepare.one_row_per_key(req, "_request", ["street", "city", "state", "zip"])
+    return source, prepare.build_requests(source, profile, "_request", "_request")
+
+
+def publish_requests(spark: SparkSession, tables: str, source: DataFrame, requests: DataFrame, label: str | Column,
+                     run_date: dt.date | None = RUN_DATE, join_opts: dict | None = None,
+                     corrections: DataFrame | None = None) -> DataFrame:
+    """Geocode and repair ``requests`` and publish the rows of ``source`` under
+    ``label``, a text or a column of the source (see ``run_profile``)."""
+    segments = read_table(spark, tables, "street_segments")
+    req = prepare.one_row_per_key(requests, "_request", ["street", "city", "state", "zip"])
     # Both geocoding passes join the same segments: decide the strategy once.
     opts = join_opts if join_opts is not None else gc.segment_join_options(segments)
     final = gc.geocode(req, segments, id_col="_request", **opts)
@@ -345,7 +360,7 @@ def run_profile(spark: SparkSession, tables: str, source: DataFrame, profile: So
         matched = first.filter(~is_retryable(F.col("match_status")))
         final = matched.unionByName(repaired, allowMissingColumns=True)
     published = publish_geocoded(final, source, read_table(spark, tables, "census_blocks"), "_request",
-                                 profile.dataset_label, run_date)
+                                 label, run_date)
     return published.drop("_request")
 
 
@@ -386,13 +401,21 @@ def geocode_all_profiles(spark: SparkSession, tables: str) -> DataFrame:
     out = run_profile(spark, tables, read_table(spark, tables, "intake_records"), profiles["demographics"],
                       "intake_id", join_opts=opts, corrections=usable).withColumn("source_table", F.lit("intake_records"))
     places = read_table(spark, tables, "place_listings")
+    sources, requests = [], []
     for category, name in PLACE_PROFILES.items():
         profile = profiles[name]
         headers = dict(zip(("street_address", "city", "state", "zip"), profile.mapped))
         listed = places.filter(F.col("category") == category).withColumnsRenamed(headers)
-        published = run_profile(spark, tables, listed, profile, "listing_id", join_opts=opts)
-        published = published.withColumnsRenamed({new: old for old, new in headers.items()})
-        out = out.unionByName(published.withColumn("source_table", F.lit("place_listings")), allowMissingColumns=True)
+        source, req = profile_requests(listed, profile, "listing_id")
+        # One id may be listed in several categories, whose profiles ask differently.
+        own = F.concat_ws(":", "_request", F.lit(name))
+        sources.append(source.withColumnsRenamed({new: old for old, new in headers.items()})
+                       .withColumns({"_request": own, "_label": F.lit(profile.dataset_label)}))
+        requests.append(req.withColumn("_request", own))
+    # All categories share one pass over the segments and the blocks.
+    published = publish_requests(spark, tables, reduce(DataFrame.unionByName, sources), reduce(DataFrame.unionByName, requests),
+                                 F.col("_label"), join_opts=opts).drop("_label")
+    out = out.unionByName(published.withColumn("source_table", F.lit("place_listings")), allowMissingColumns=True)
     return write_table(spark, out, "published-all")
 
 

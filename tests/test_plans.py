@@ -77,6 +77,21 @@ def test_place_categories_are_published_once_under_their_own_profile(spark, sf00
     assert pairs == set(geocoding.PLACE_PROFILES.items())
 
 
+def test_place_categories_share_one_geocoding_pass(spark, sf001, monkeypatch):
+    passes, geocode = [], geocoding.gc.geocode
+    monkeypatch.setattr(geocoding.gc, "geocode", lambda *a, **k: passes.append(1) or geocode(*a, **k))
+    geocoding.geocode_all_profiles(spark, sf001)
+    assert len(passes) == 2  # intake rows and places
+
+
+def test_only_failures_are_joined_with_repairs(spark, sf001, monkeypatch):
+    seen, repair_in_turn = [], repair.repair_in_turn
+    monkeypatch.setattr(repair, "repair_in_turn", lambda first, *a, **k: seen.append(first) or repair_in_turn(first, *a, **k))
+    out = corrections.repair_through_all_tiers(spark, sf001)
+    assert seen[0].filter("match_status = 'Match'").count() == 0
+    assert out.filter("match_status = 'Match'").count() > 0
+
+
 @pytest.mark.parametrize("job", [geocoding.geocode_addresses, geocoding.repair_unusable_policy, archive.point_to_block,
                                  _backfilled, geocoding.nearest_street_in_zip, _published, _profile,
                                  intake.stage_counts, geocoding.unmatched_reasons, corrections.correction_yield_by_tier,
