@@ -113,7 +113,9 @@ def start_bronze_append(rows: DataFrame, checkpoint: str, target: str, time_col:
     The table is partitioned by landing date and batch id. A micro-batch is
     deduplicated in itself and anti-joined with the earlier batches of the
     dates it touches. Rows are stored with their checksum, so that read takes
-    one column of those dates.
+    one column of those dates. The rows of a date are brought together before
+    they are written, so the number of files follows the dates and the bytes,
+    not the number of tasks.
     """
     cols = rows.columns
 
@@ -123,12 +125,16 @@ def start_bronze_append(rows: DataFrame, checkpoint: str, target: str, time_col:
              .withColumn("landed_date", F.to_date(F.col(time_col))))
         # The dates a batch touches are few (one per landing day), so reading
         # them to the driver is cheap.
-        dates = [r[0] for r in b.select("landed_date").distinct().collect()]
-        if dates and _exists(spark, target):
+        dates = [r[0] for r in batch.select(F.to_date(F.col(time_col))).distinct().collect()]
+        earlier = _read_table(spark, target) if dates else None
+        if earlier is not None:
             touched = F.col("landed_date").isNull() | F.col("landed_date").isin([d for d in dates if d is not None])
-            seen = spark.read.parquet(target).filter(touched & (F.col("batch_id") != batch_id)).select("_key")
-            b = b.join(seen, "_key", "left_anti")
-        out = b.withColumn("batch_id", F.lit(batch_id))
+            seen = earlier.filter(touched & (F.col("batch_id") != batch_id)).select("_key")
+            # The batch is already dealt out by its keys, so a merge join only moves the earlier ones, and none
+            # through the driver.
+            b = b.join(seen.hint("merge"), "_key", "left_anti")
+        # A rebalance splits the rows of a date with very many of them.
+        out = b.hint("rebalance", F.col("landed_date")).withColumn("batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("landed_date", "batch_id").parquet(target))
 
@@ -136,13 +142,12 @@ def start_bronze_append(rows: DataFrame, checkpoint: str, target: str, time_col:
     return _run(w, trigger_once)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path`` (any filesystem)."""
+def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` (any filesystem), None before its first write."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.parquet(path)
     except AnalysisException:
-        return False
+        return None
 
 
 def read_bronze(spark: SparkSession, target: str) -> DataFrame:
@@ -177,8 +182,9 @@ def start_geocode_on_arrival(events: DataFrame, checkpoint: str, target: str,
         spark = batch.sparkSession
         routed = (batch.withColumn("profile", route_profile(F.col("name"), routes))
                   .filter(F.col("profile").isNotNull()).select("bucket", "name", "profile").distinct())
-        if _exists(spark, manifest):
-            done = spark.read.parquet(manifest).filter(F.col("batch_id") != batch_id).select("bucket", "name")
+        done = _read_table(spark, manifest)
+        if done is not None:
+            done = done.filter(F.col("batch_id") != batch_id).select("bucket", "name")
             routed = routed.join(done, ["bucket", "name"], "left_anti")
         for (profile,) in routed.select("profile").distinct().collect():
             objects = routed.filter(F.col("profile") == profile).select("bucket", "name")

@@ -46,6 +46,24 @@ def test_bronze_append_restarts_without_duplicates(spark, tmp_path):
     assert got == [(1, "a"), (2, None), (3, "c")]
 
 
+def test_bronze_append_writes_one_file_for_each_date_of_a_batch(spark, tmp_path):
+    rows = spark.range(2000).select("id", F.timestamp_seconds(F.col("id") % 5 * 86400).alias("landed_at"))
+    landing, target = str(tmp_path / "in"), str(tmp_path / "out")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"  # so that a small batch has many tasks too
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        for step in ("a", "b"):
+            _land(spark, rows if step == "a" else rows.withColumn("id", F.col("id") + 1000), landing, step)
+            arrivals.start_bronze_append(spark.readStream.schema(rows.schema).parquet(landing), str(tmp_path / "ck"),
+                                         target).awaitTermination()
+    finally:
+        spark.conf.set(name, before)
+    table = spark.read.parquet(target)
+    assert table.select(F.input_file_name()).distinct().count() == 5 * 2
+    assert sorted(r.id for r in arrivals.read_bronze(spark, target).collect()) == list(range(3000))
+
+
 def test_status_counts_equal_batch(spark, tmp_path, sf001):
     replies = spark.read.parquet(f"{sf001}/geocoder_replies.parquet")
     landing, ckpt, target = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
