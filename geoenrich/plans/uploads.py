@@ -13,13 +13,16 @@ from geoenrich.plans.sqlparts import has_text
 from geoenrich.session import materialize, new_work_dir, read_table
 
 
-def publish_batch(records: DataFrame, profiles: DataFrame, segments: DataFrame, root: str, batch_id: int) -> DataFrame:
+def publish_batch(records: DataFrame, profiles: DataFrame, segments: DataFrame, root: str, batch_id: int,
+                  **join_opts) -> DataFrame:
     """Geocode a batch of uploaded records and append the matches to the
     profiles' tables under ``root``. Files that can't be used are
     listed in ``root/unusable-files`` and match rates in ``root/match-rates``,
-    a partition for each batch. Returns the results of all records that have a street."""
+    a partition for each batch. Returns the results of all records that have a street.
+    ``join_opts`` is the segment join strategy when the caller has decided it
+    for all batches (``geocode.segment_join_options``)."""
     mapped = materialize(uploads.map_records(records, profiles))
-    results = materialize(uploads.geocode_records(mapped, segments))
+    results = materialize(uploads.geocode_records(mapped, segments, **join_opts))
     uploads.append_to_profile_tables(results, mapped, root, batch_id)
     for name, report in (("unusable-files", uploads.unusable_files(mapped)), ("match-rates", uploads.match_rates(results))):
         uploads.write_batch(report, f"{root}/{name}", batch_id)
