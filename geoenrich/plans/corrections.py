@@ -11,7 +11,7 @@ from geoenrich.operators import enrich, prepare, publish, repair
 from geoenrich.operators import geocode as gc
 from geoenrich.plans.geocoding import (candidate_ctes, distinct_requests, first_landed, first_landed_sql, geocoded_corrections,
                                        intake_requests, repaired_sql, write_table)
-from geoenrich.plans.intake import PREPARE_GEOCODE_REQUESTS_SQL
+from geoenrich.plans.intake import PREPARE_GEOCODE_REQUESTS_SQL as ALL_REQUESTS
 from geoenrich.plans.sqlparts import json_text, reply_object, strip
 from geoenrich.session import materialize, read_table
 
@@ -135,7 +135,7 @@ def repair_through_all_tiers(spark: SparkSession, tables: str) -> DataFrame:
 
 #: The distinct rows of the demographics request table, numbered.
 _NUMBERED = ("SELECT row_number() OVER (ORDER BY request_id, street, city, state, zip) AS rn, * "
-             f"FROM (SELECT DISTINCT * FROM ({PREPARE_GEOCODE_REQUESTS_SQL}))")
+             f"FROM (SELECT DISTINCT * FROM ({ALL_REQUESTS}))")
 
 REPAIR_THROUGH_ALL_TIERS_SQL = f"""
 SELECT request_id, street, city, state, zip, match_status, line_id, side, lon, lat, geoid FROM ({_NUMBERED}) JOIN (
