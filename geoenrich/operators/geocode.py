@@ -11,6 +11,10 @@ segment, so one left equi-join covers both (an ``OR`` condition would lose
 the hash key); they are made disjoint so a segment that agrees on both counts
 once. One grouped aggregation per request then classifies ``Match`` / ``Tie``
 / ``No_Match``. The request side is scanned and shuffled once.
+
+Segments that describe the same range are joined as one row with their
+number, so a street table that lists its ranges many times does not multiply
+the requests.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions.street import canonical_street, canonical_text, exact_text, with_house_and_name
 from geoenrich.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_fits, lookup_join
-from geoenrich.session import materialize
+from geoenrich.session import materialize, write_stage
 
 RESULT_COLUMNS = ("match_status", "match_type", "line_id", "side", "lon", "lat", "geoid")
 
@@ -74,6 +78,19 @@ def _keyed_segments(segments: DataFrame) -> DataFrame:
                        "parity", "seg_exact", "seg_address"))
 
 
+def keyed_ranges(segments: DataFrame) -> DataFrame:
+    """The keyed rows that ``candidates`` joins: one for each distinct range of
+    a key, with its number of segments (``segments``) and the first of them by
+    line id, side and range id. Which segment that is doesn't depend on the
+    request, so no request needs the others."""
+    keyed = _keyed_segments(segments).filter(F.col("range_id").isNotNull())
+    same = ["kind", "k1", "k2", "k3", "seg_zip", "lo", "hi", "parity"]
+    first = ["line_id", "side", "range_id"]
+    first += [c for c in keyed.columns if c not in same + first]
+    g = keyed.groupBy(*same).agg(F.count("*").alias("segments"), F.min(F.struct(*first)).alias("_first"))
+    return g.select(*same, "segments", *[F.col("_first")[c].alias(c) for c in first])
+
+
 def _probes(req: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Probe rows of prepared requests: (name, ZIP) for each, and (name, city,
     state) where a segment can have it. A row holds only what its own kind
@@ -115,28 +132,31 @@ def known_streets(requests: DataFrame, segments: DataFrame, id_col: str = "intak
 
 def segment_join_options(segments: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                          broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> dict:
-    """The join strategy for geocoding against ``segments``: broadcast only
-    when their keyed rows fit both bounds. At most two key rows per segment
-    row; the raw table count reads only footers, and the keyed rows are
-    measured only under that bound. Jobs that geocode several times against
-    the same segments decide once and pass the result to each call."""
-    keyed = _keyed_segments(segments)
-    return {"broadcast": broadcast_fits(keyed, broadcast_rows, broadcast_bytes, rows=2 * segments.count())}
+    """The join strategy for geocoding against ``segments``, and their keyed
+    ranges: broadcast only when these fit both bounds. The ranges are written
+    once, so jobs that geocode several times against the same segments call
+    this once and pass the result to each call."""
+    ranges = write_stage(keyed_ranges(segments), "street-ranges")
+    return {"broadcast": broadcast_fits(ranges, broadcast_rows, broadcast_bytes), "ranges": ranges}
 
 
 def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id", carry: list[str] = (),
-               **join_opts) -> DataFrame:
-    """Every request with each matching segment row (null when none).
+               ranges: DataFrame | None = None, **join_opts) -> DataFrame:
+    """Every request with each matching range (null when none), the first
+    segment of it and their number, ``segments``.
 
     Each request is probed twice, by (name, ZIP) and by (name, city, state),
     in one left join; a city-and-state match whose ZIP also agrees is left to
     the ZIP probe, so each segment row counts once. Requests without any
-    candidate keep one row with a null ``range_id``.
+    candidate keep one row with a null ``range_id``. ``ranges`` are the
+    ``keyed_ranges`` of the segments when the caller has them already.
     """
-    keyed = _keyed_segments(segments)
     if "broadcast" not in join_opts:
-        join_opts.update(segment_join_options(segments, join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS),
-                                              join_opts.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES)))
+        decided = segment_join_options(segments, join_opts.get("broadcast_rows", DEFAULT_BROADCAST_ROWS),
+                                       join_opts.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES))
+        ranges, join_opts["broadcast"] = decided["ranges"], decided["broadcast"]
+    elif ranges is None:
+        ranges = keyed_ranges(segments)
     req = prepare_requests(requests, id_col, carry)
     if not join_opts["broadcast"]:
         # The shuffled join reads the requests twice (hot-key sample, then the
@@ -147,7 +167,7 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     in_range = ((F.col("b.h") >= F.col("s.lo")) & (F.col("b.h") <= F.col("s.hi"))
                 & (F.pmod(F.col("b.h"), F.lit(2)) == F.col("s.parity")))
     disjoint = (F.col("b.kind") == "zip") | ~F.coalesce(F.col("s.seg_zip") == F.col("b.req_zip"), F.lit(False))
-    j = lookup_join(probe, keyed, ["kind", "k1", "k2", "k3"], "left", in_range & disjoint,
+    j = lookup_join(probe, ranges, ["kind", "k1", "k2", "k3"], "left", in_range & disjoint,
                     salt_from=["rid", "kind"], **join_opts)
     # The ZIP probe keeps a row for each request, so a place probe that found nothing isn't needed.
     j = j.filter((F.col("kind") == "zip") | F.col("range_id").isNotNull())
@@ -156,7 +176,7 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
     zip_match = F.col("kind") == "zip"
     exact = zip_match & (F.col("req_exact") == F.concat(F.col("h").cast("string"), F.lit(" "), F.col("seg_exact")))
     return j.select(
-        "rid", *carry, zip_match.alias("zip_match"), "range_id", "line_id", "side", "geoid",
+        "rid", *carry, zip_match.alias("zip_match"), "segments", "range_id", "line_id", "side", "geoid",
         (F.col("from_lon") + t * (F.col("to_lon") - F.col("from_lon"))).alias("lon"),
         (F.col("from_lat") + t * (F.col("to_lat") - F.col("from_lat"))).alias("lat"),
         F.when(exact, "Exact").otherwise("Non_Exact").alias("match_type"),
@@ -178,7 +198,7 @@ def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
     detail = F.when(F.col("range_id").isNotNull(), F.struct(
         F.when(F.col("zip_match"), 0).otherwise(1).alias("o_zip"),
         "line_id", "side", "range_id", "match_type", "lon", "lat", "geoid", "matched_address"))
-    g = cand.groupBy("rid").agg(*[F.first(c).alias(c) for c in carry], F.count("range_id").alias("n"),
+    g = cand.groupBy("rid").agg(*[F.first(c).alias(c) for c in carry], F.coalesce(F.sum("segments"), F.lit(0)).alias("n"),
                                 F.min(detail).alias("c"))
     if best_candidate:
         status = F.when(F.col("n") >= 1, "Match").otherwise("No_Match")

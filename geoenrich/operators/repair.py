@@ -34,8 +34,9 @@ from geoenrich.session import materialize
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Each reply with ``parsed`` and the four proposed fields ('' when a key
     is absent or null; null when the reply does not parse)."""
-    obj = reply_object(F.col("reply_text"))
-    out = replies.withColumn("_obj", obj).withColumn("parsed", F.col("_obj").isNotNull())
+    # Exploded from an array of one, so that each reply is parsed once and not again for every field and filter.
+    out = replies.select("*", F.explode(F.array(reply_object(F.col("reply_text")))).alias("_obj"))
+    out = out.withColumn("parsed", F.col("_obj").isNotNull())
     for k in CORRECTION_KEYS:
         out = out.withColumn(k, F.when(F.col("parsed"), object_field(F.col("_obj"), k, F.lit(""))))
     return out.drop("_obj")

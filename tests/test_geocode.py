@@ -137,3 +137,17 @@ def test_a_request_leaves_at_most_one_row_without_a_segment(frames, broadcast):
     assert rows.select("rid").distinct().count() == len(REQUESTS)
     empty = rows.filter("range_id IS NULL").groupBy("rid").count()
     assert {r["count"] for r in empty.collect()} == {1}
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_range_listed_many_times_is_joined_once(frames, broadcast):
+    req, seg = frames
+    # The same streets under new ids, as if 50 counties had sent one table.
+    copies = seg.crossJoin(seg.sparkSession.range(50).withColumnRenamed("id", "copy")).select(
+        (F.col("range_id") + 100 * F.col("copy")).alias("range_id"), (F.col("line_id") + 100 * F.col("copy")).alias("line_id"),
+        *seg.columns[2:])
+    assert candidates(req, copies, broadcast=broadcast).count() == candidates(req, seg, broadcast=broadcast).count()
+    found = {r.intake_id: (r.match_status, r.candidates) for r in geocode(req, copies, broadcast=broadcast).collect()}
+    assert found == {i: ("No_Match", 0) if i > 6 else ("Tie", 100 if i == 5 else 50) for i in range(1, 10)}
+    best = {r.intake_id: r.line_id for r in geocode(req, copies, best_candidate=True, broadcast=broadcast).collect()}
+    assert best == {1: 10, 2: 10, 3: 11, 4: 12, 5: 20, 6: 10, 7: None, 8: None, 9: None}
