@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from geoenrich.llm import decontamination, jaccard_join, language_id, line_dedup, packing
 from geoenrich.llm.jobs import vocabulary
+from geoenrich.llm.staging import where_listed
 from geoenrich.session import read_table, write_stage
 
 
@@ -39,13 +40,21 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates, once."""
-    found = jaccard_join.near_duplicates(docs)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")
-    kept = found.groupBy(F.coalesce("group", "row_hash").alias("group"), F.col("group").isNull()).agg(
-        F.min(order)["row_hash"].alias("_row"), F.count("*").alias("_rows"))
-    chosen = docs.withColumn("_row", row_hash()).join(write_stage(kept.select("_row", "_rows"), "kept"), "_row")
-    alone = chosen.where("_rows = 1")
-    return alone.unionAll(chosen.where("_rows > 1").dropDuplicates(["_row"])).select(docs.columns)
+    found = jaccard_join.near_duplicates(docs).select(
+        F.coalesce("group", "row_hash").alias("group"), F.col("group").isNull().alias("alone"), F.col("row_hash").alias("_row"),
+        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("first"))
+    found = write_stage(found, "groups")
+    # Several rows may have the smallest id of their group.
+    tied = found.where("first").groupBy("group", "alone").agg(F.min("_row").alias("kept"), F.count("*").alias("rows"))
+    tied = found.where("first").join(write_stage(tied.where("rows > 1").drop("rows"), "tied"), ["group", "alone"])
+    judged = found.where("not first").select("_row", F.lit(False).alias("_stays")).unionAll(
+        tied.select("_row", (F.col("_row") == F.col("kept")).alias("_stays"))).distinct()
+    judged = write_stage(judged, "judged")
+    # Only texts that may be judged are joined; most are alone and stay where they are.
+    listed, others = where_listed(docs.withColumn("_row", row_hash()), judged.select("_row"))
+    listed = listed.join(judged, "_row", "left")
+    once = listed.where("_stays").dropDuplicates(["_row"])
+    return others.select(docs.columns).unionAll(listed.where("_stays is null").select(docs.columns)).unionAll(once.select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

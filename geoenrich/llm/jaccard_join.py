@@ -46,6 +46,8 @@ LEADERS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 BLOCK = 1024
 #: Parts before one that are looked up to see whether a pair was found there.
 EARLIER = 4
+#: Groups by which parts are dealt out when repeated ones are looked for; the other 32 bits tell the parts of a group apart.
+PART_GROUPS = 1024
 #: Lower ends of the size bands.
 BANDS = [1, 5]
 while BANDS[-1] < 1 << 40:
@@ -140,8 +142,29 @@ def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+def grouped_parts(parts: np.ndarray) -> dict:
+    """The lowest 32 bits of part hashes in one list for each group; what is there repeatedly is listed twice."""
+    keys, counts = np.unique(parts & np.uint64(PART_GROUPS * (1 << 32) - 1), return_counts=True)
+    keys = np.repeat(keys, np.minimum(counts, 2))
+    groups, starts = np.unique(keys >> np.uint64(32), return_index=True)
+    places = pa.array(keys.astype(np.uint32).view(np.int32))
+    return {"part_group": pa.array(groups.astype(np.int32)),
+            "places": pa.ListArray.from_arrays(pa.array(np.r_[starts, len(keys)].astype(np.int32)), places)}
+
+
+def _repeated_parts(docs: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """The lowest 32 bits, ``place``, of parts that more than one sketch has.
+
+    Most parts occur once. They are shuffled in lists of four bytes each, not
+    in rows of their own.
+    """
+    lists = _sketches(docs, chosen).repartition("part_group")
+    places = lists.select("part_group", F.explode("places").alias("place"))
+    return places.groupBy("part_group", "place").count().where("count > 1").select(F.col("place").cast("long"))
+
+
 def _sketches(docs: DataFrame, chosen: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
-    """Rows ``(part, class, n, spare)`` of the parts that the key filter ``repeated`` lets pass, or ``(part)`` of all.
+    """Rows ``(part, class, n, spare)`` of the parts that the key filter ``repeated`` lets pass, or all as ``grouped_parts``.
 
     ``chosen`` is a key filter that has the rows to sketch, one for each class.
     """
@@ -153,13 +176,14 @@ def _sketches(docs: DataFrame, chosen: np.ndarray, repeated: np.ndarray | None =
         hashes, rows = shingle_sets(batch.column("text").take(pa.array(some)))
         row, parts, spare = sketch_parts(hashes, rows)
         if repeated is None:
-            return {"part": _signed(parts)}
+            return grouped_parts(parts)
         keep = may_have(repeated, parts)
         row, parts = row[keep], parts[keep]
         return {"part": _signed(parts), "class": _signed(set_classes(hashes, rows)[row]), "n": pa.array(np.diff(rows)[row]),
                 "spare": pa.array(spare[row], pa.int64())}
 
-    return map_text(docs.select("at", "text"), "text", "part long" + ", class long, n long, spare long" * (repeated is not None), sketch)
+    schema = "part_group int, places array<int>" if repeated is None else "part long, class long, n long, spare long"
+    return map_text(docs.select("at", "text"), "text", schema, sketch)
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -228,7 +252,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Parts that two sets may have, then which classes have them. Each class is sketched from one document.
     chosen = key_filter(filled.groupBy("class").agg(F.min("at").alias("at")).select("at"))
-    shared = write_stage(_sketches(docs, chosen).groupBy("part").count().where("count > 1").select("part"), "parts")
+    shared = write_stage(_repeated_parts(docs, chosen), "parts")
     members = write_stage(_sketches(docs, chosen, key_filter(shared)).distinct(), "members")
     crowds = write_stage(members.groupBy("part").count().where(F.col("count") > CROWD).select("part"), "crowds")
     # Sorted by size, so that a set is paired with larger ones as far as they may be linked.
@@ -246,7 +270,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     roots = components(links)
     missed = write_stage(_missed(sketches, crowded.drop("leaders", "n"), roots, percent), "missed")
     if not missed.isEmpty():
-        roots = components(links.unionAll(_verify(docs, filled, sketches, missed, percent)))
+        more = _verify(docs, filled, sketches, missed, percent)
+        if not more.isEmpty():
+            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
     grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
     # Documents without words stay alone; all others share a root with their class at least.
     grouped = grouped.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")))

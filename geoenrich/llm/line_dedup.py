@@ -22,11 +22,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from geoenrich.llm.staging import where_listed
 from geoenrich.session import write_stage
 
 
-#: 64-bit words of the row filter that is broadcast: 8 MB of bits.
-FILTER_WORDS = 1 << 20
 #: Highest bits of the rolling hash that are unset at a cut: one line in four starts a chunk.
 CHUNK_BITS = 2
 
@@ -58,32 +57,34 @@ def with_chunks(lines: DataFrame) -> DataFrame:
     return rows.withColumn("_spans", F.expr(f"filter({spans}, s -> s._b > s._a)")).drop("_hashes", "_starts")
 
 
-def with_pairs(lines: DataFrame) -> DataFrame:
-    """Append ``_spans``: each two neighbouring places in ``_full`` that no span in ``_removed`` holds."""
-    inside = "flatten(transform(coalesce(_removed, array()), r -> sequence(r._a + 1, r._b)))"
-    places = f"if(size(_full) > 1, array_except(sequence(1, size(_full) - 1), {inside}), array())"
-    return lines.withColumn("_spans", F.expr(f"transform({places}, k -> struct(k - 1 as _a, k as _b))"))
+def _span_hashes(rows: DataFrame) -> DataFrame:
+    """One row for each of ``_spans``: ``_id``, ``_row``, its first and last place ``_a`` and ``_b``, and its text's ``_hash``."""
+    return rows.select("_id", "_row", F.inline(F.expr(
+        f"transform(_spans, s -> struct(s._a as _a, s._b as _b, xxhash64({_passage('s._a', 's._b')}) as _hash))")))
+
 
+def _pair_hashes(texts: DataFrame, text: str) -> DataFrame:
+    """``_id``, ``_row`` and ``_pairs``: the hashes of each two neighbouring lines that are not blank."""
+    return _fix(with_lines(texts, text), _pairs=F.expr(
+        f"if(size(_full) > 1, transform(sequence(1, size(_full) - 1), k -> xxhash64({_passage('k - 1', 'k')})), array())"
+    )).select("_id", "_row", "_pairs")
 
-def _where_listed(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` by whether its ``_row`` may be in ``keys``, by a broadcast bit table of fixed size."""
-    place = F.pmod("_row", F.lit(64 * FILTER_WORDS))
-    words = keys.select(place.alias("p")).groupBy((F.col("p") / 64).cast("long").alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("_bits"))
-    tested = df.withColumn("_word", (place / 64).cast("long")).join(F.broadcast(words), "_word", "left")
-    listed = F.coalesce(F.expr(f"bit_get(_bits, cast(pmod(_row, {64 * FILTER_WORDS}) % 64 as int))"), F.lit(0)) == 1
-    return (tested.where(listed).drop("_word", "_bits"), tested.where(~listed).drop("_word", "_bits"))
+
+def _pairs_outside(pairs: DataFrame) -> DataFrame:
+    """The pairs that no span in ``_removed`` holds, as ``_span_hashes`` gives them."""
+    inside = "flatten(transform(coalesce(_removed, array()), r -> sequence(r._a + 1, r._b)))"
+    places = f"if(size(_pairs) > 0, array_except(sequence(1, size(_pairs)), {inside}), array())"
+    return pairs.select("_id", "_row", F.inline(F.expr(
+        f"transform({places}, k -> struct(k - 1 as _a, k as _b, _pairs[k - 1] as _hash))")))
 
 
-def _repeated(docs: DataFrame, text: str, rows: DataFrame) -> DataFrame:
-    """The spans of ``rows`` whose text stands at an earlier place: ``_row`` and
+def _repeated(docs: DataFrame, text: str, spans: DataFrame) -> DataFrame:
+    """The ``spans`` whose text stands at an earlier place: ``_row`` and
     ``_removed``, a list of them.
 
-    ``rows`` has ``_id``, ``_row``, ``_lines``, ``_full`` and ``_spans``, and
-    ``docs`` the texts under the same ``_row``.
+    ``spans`` has ``_id``, ``_row``, ``_a``, ``_b`` and ``_hash``, and ``docs``
+    the texts under the same ``_row``.
     """
-    spans = rows.select("_id", "_row", F.inline(F.expr(
-        f"transform(_spans, s -> struct(s._a as _a, s._b as _b, xxhash64({_passage('s._a', 's._b')}) as _hash))")))
     place = F.struct("_id", "_row", "_a")
     first = spans.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
     first = write_stage(first.where("_first <> _last").select("_hash", "_first"), "first-passages")
@@ -91,7 +92,7 @@ def _repeated(docs: DataFrame, text: str, rows: DataFrame) -> DataFrame:
     places = write_stage(places.distinct(), "repeated-passages")
 
     # Byte comparison with the first of the group.
-    listed, _ = _where_listed(docs.select("_row", text), places.select("_row"))
+    listed, _ = where_listed(docs.select("_row", text), places.select("_row"))
     wanted = places.groupBy("_row").agg(F.collect_set(F.struct(
         "_hash", "_a", "_b", (place == F.col("_first")).alias("_is_first"))).alias("_wanted"))
     texts = with_lines(listed.dropDuplicates(["_row"]).join(wanted, "_row"), text)
@@ -116,13 +117,14 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64(doc_id, text))
     texts = docs.select(F.col(doc_id).alias("_id"), "_row", text)
-    chunks = _repeated(docs, text, with_chunks(with_lines(texts, text)))
-    listed, others = _where_listed(texts, chunks.select("_row"))
-    rest = listed.join(chunks, "_row", "left").select(*texts.columns, "_removed").unionByName(others, allowMissingColumns=True)
-    pairs = _repeated(docs, text, with_pairs(with_lines(rest, text)))
+    chunks = _repeated(docs, text, _span_hashes(with_chunks(with_lines(texts, text))))
+    # Hashed before the join, so that no text has to move for it.
+    listed, others = (_pair_hashes(part, text) for part in where_listed(texts, chunks.select("_row")))
+    rest = listed.join(chunks, "_row", "left").select("_id", "_row", "_pairs", "_removed").unionByName(others, allowMissingColumns=True)
+    pairs = _repeated(docs, text, _pairs_outside(rest))
     removed = chunks.unionAll(pairs).groupBy("_row").agg(F.flatten(F.collect_list("_removed")).alias("_removed"))
 
-    listed, others = _where_listed(docs, removed.select("_row"))
+    listed, others = where_listed(docs, removed.select("_row"))
     cut = with_lines(listed.join(removed, "_row", "left"), text)
     gone = "flatten(transform(_removed, r -> sequence(_full[r._a], _full[r._b])))"
     cut = _fix(cut, _left=F.expr(f"array_except(sequence(0, size(_lines) - 1), coalesce({gone}, array()))"))

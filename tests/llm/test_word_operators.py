@@ -5,11 +5,14 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
+import corpus_pipeline
 from geoenrich.llm import decontamination, jaccard_join, licence_scan, line_dedup, substring_dedup
 from geoenrich.llm.licence_texts import full_texts
 from geoenrich.llm.staging import key_filter, may_have
+from geoenrich.operators import groups
 from geoenrich.operators.groups import components
 
 ODD = ["", None, "  \n\t ", "one", "a a a a a a a a", "a a a a a", "É é\x0bÉ", "x" * 5000, "😀 漢字\n\n\n"]
@@ -290,3 +293,31 @@ def test_key_filter_has_all_its_keys(spark):
     found = key_filter(spark.createDataFrame([(int(k),) for k in keys[:1000]], "k long"))
     passed = may_have(found, keys.view(np.uint64))
     assert passed[:1000].all() and passed[1000:].mean() < 0.2
+
+
+def test_links_that_are_stars_need_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(groups, "write_stage", lambda df, purpose: written.append(purpose) or df.localCheckpoint())
+    got = dict(tuple(r) for r in components(spark.createDataFrame([(5, 1), (1, 7), (9, 8)], "a long, b long")).collect())
+    assert got == {1: 1, 5: 1, 7: 1, 8: 8, 9: 8}
+    assert len(written) == 1
+
+
+def test_parts_are_listed_by_group_and_repeated_ones_twice():
+    parts = np.array([3 << 32 | 7, 5, 3 << 32 | 7, 3 << 32 | 4, 3 << 32 | 7, 1 << 45 | 5 << 32 | 9], np.uint64)
+    got = jaccard_join.grouped_parts(parts)
+    assert dict(zip(got["part_group"].to_pylist(), got["places"].to_pylist())) == {0: [5], 3: [4, 7, 7], 5: [9]}
+
+
+def test_one_row_of_each_group_stays_and_only_judged_texts_are_joined(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(60))  # made up for the test
+    rows = [(3, text), (2, text + " end"), (2, text), (2, text), (None, text), (4, None), (4, None), (5, ""), (6, "alone here"), (7, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = []
+    split = corpus_pipeline.where_listed
+    monkeypatch.setattr(corpus_pipeline, "where_listed", lambda df, keys: judged.append(split(df, keys)) or judged[0])
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    same = [r for r in got if r[0] == 2]
+    assert len(same) == 1 and same[0] in rows
+    assert sorted(r for r in got if r[0] != 2) == [(4, None), (5, ""), (6, "alone here"), (7, "other")]
+    assert sorted(r.doc_id for r in judged[0][1].collect()) == [5, 6, 7]
