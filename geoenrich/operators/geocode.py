@@ -28,6 +28,9 @@ from geoenrich.session import materialize, write_stage
 
 RESULT_COLUMNS = ("match_status", "match_type", "line_id", "side", "lon", "lat", "geoid")
 
+# What a result can tell of a match.
+DETAILS = (*RESULT_COLUMNS[1:], "matched_address")
+
 
 def prepare_segments(segments: DataFrame) -> DataFrame:
     """Street segments with canonical keys, ordered range bounds and parity."""
@@ -163,14 +166,18 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
         # join): materialize the narrow request rows once instead of running
         # their upstream (typically a per-id dedupe shuffle) twice.
         req = materialize(req)
-    probe = _probes(req, carry)
+    found = _matches(_probes(req, carry), ranges, carry, **join_opts)
+    # The ZIP probe keeps a row for each request, so a place probe that found nothing isn't needed.
+    return found.filter(F.col("zip_match") | F.col("range_id").isNotNull())
+
+
+def _matches(probe: DataFrame, ranges: DataFrame, carry: list[str], **join_opts) -> DataFrame:
+    """Each probe with each range that it matches, null when there is none."""
     in_range = ((F.col("b.h") >= F.col("s.lo")) & (F.col("b.h") <= F.col("s.hi"))
                 & (F.pmod(F.col("b.h"), F.lit(2)) == F.col("s.parity")))
     disjoint = (F.col("b.kind") == "zip") | ~F.coalesce(F.col("s.seg_zip") == F.col("b.req_zip"), F.lit(False))
     j = lookup_join(probe, ranges, ["kind", "k1", "k2", "k3"], "left", in_range & disjoint,
                     salt_from=["rid", "kind"], **join_opts)
-    # The ZIP probe keeps a row for each request, so a place probe that found nothing isn't needed.
-    j = j.filter((F.col("kind") == "zip") | F.col("range_id").isNotNull())
     span = F.col("to_number") - F.col("from_number")
     t = F.when(span == 0, F.lit(0.5)).otherwise((F.col("h") - F.col("from_number")) / span)
     zip_match = F.col("kind") == "zip"
@@ -183,10 +190,46 @@ def candidates(requests: DataFrame, segments: DataFrame, id_col: str = "intake_i
         F.concat(F.col("h").cast("string"), F.lit(" "), F.col("seg_address")).alias("matched_address"))
 
 
-def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
-            best_candidate: bool = False, carry: list[str] = (), **join_opts) -> DataFrame:
-    """One result row per request (``requests`` holds one row per id);
-    ``carry`` names request columns passed through to the result.
+def _counted(found: DataFrame, ids: list[str], carry: list[str], details: tuple[str, ...]) -> DataFrame:
+    """For each request the number of segments found, ``n``, and the first of
+    them, ``c``, null when there is none."""
+    order = ("line_id", "side", "range_id")
+    first = F.when(F.col("range_id").isNotNull(), F.struct(
+        F.when(F.col("zip_match"), 0).otherwise(1).alias("o_zip"), *order, *[c for c in details if c not in order]))
+    # One struct, as each aggregate has a cost of its own; the literal is for requests that carry nothing.
+    g = found.groupBy(*ids).agg(F.first(F.struct(F.lit(1), *carry)).alias("kept"),
+                                F.coalesce(F.sum("segments"), F.lit(0)).alias("n"), F.min(first).alias("c"))
+    return g.select(*ids, *[F.col("kept")[c].alias(c) for c in carry], "n", "c")
+
+
+def _counted_in_place(requests: DataFrame, ranges: DataFrame, id_cols: list[str], carry: list[str],
+                      details: tuple[str, ...]) -> DataFrame:
+    """As ``_counted``, for requests in the order of their id and ranges that
+    are broadcast: looked up by ZIP first, then by city and state.
+
+    Each lookup takes and leaves one row for each request in the order they
+    have, so they are neither moved nor sorted again, however wide they are.
+    """
+    id_col, *more = id_cols
+    ids = ["rid", *more]
+    req = prepare_requests(requests, id_col, [*more, *carry]).withColumns({"k1": F.col("k_name"), "req_zip": F.col("k_zip")})
+    keys = [c for c in req.columns if c not in (*ids, *carry)]
+    probe = req.withColumns({"kind": F.lit("zip"), "k2": F.col("k_zip"), "k3": F.lit("")})
+    found = _matches(probe, ranges, [*more, *carry, *keys], broadcast=True)
+    by_zip = _counted(found, ids, [*carry, *keys], details).withColumnsRenamed({"n": "n_zip", "c": "c_zip"})
+    probe = by_zip.withColumns({"kind": F.lit("place"), "k2": F.col("k_city"), "k3": F.col("k_state")})
+    carry = [*carry, "n_zip", "c_zip"]
+    by_place = _counted(_matches(probe, ranges, [*more, *carry], broadcast=True), ids, carry, details)
+    return by_place.withColumns({"n": F.col("n_zip") + F.col("n"), "c": F.coalesce("c_zip", "c")})
+
+
+def geocode(requests: DataFrame, segments: DataFrame, id_col: str | list[str] = "intake_id",
+            best_candidate: bool = False, carry: list[str] = (), details: tuple[str, ...] = DETAILS, in_order: bool = False,
+            **join_opts) -> DataFrame:
+    """One result row per request (``requests`` holds one row per id, which
+    may be several columns); ``carry`` names request columns passed through
+    to the result, ``details`` what it tells of a match. ``in_order`` says that
+    the requests come grouped by their id, so that they need no sort.
 
     By default exactly one candidate gives ``Match``, several ``Tie`` and none
     ``No_Match``; details are filled only for ``Match``. With
@@ -194,25 +237,34 @@ def geocode(requests: DataFrame, segments: DataFrame, id_col: str = "intake_id",
     ZIP matches before city-and-state matches, then the smallest line id,
     then side L before R.
     """
-    cand = candidates(requests, segments, id_col, carry, **join_opts)
-    detail = F.when(F.col("range_id").isNotNull(), F.struct(
-        F.when(F.col("zip_match"), 0).otherwise(1).alias("o_zip"),
-        "line_id", "side", "range_id", "match_type", "lon", "lat", "geoid", "matched_address"))
-    g = cand.groupBy("rid").agg(*[F.first(c).alias(c) for c in carry], F.coalesce(F.sum("segments"), F.lit(0)).alias("n"),
-                                F.min(detail).alias("c"))
+    id_col, *more = id_cols = [id_col] if isinstance(id_col, str) else id_col
+    if in_order and join_opts.get("broadcast") and join_opts.get("ranges") is not None:
+        g = _counted_in_place(requests, join_opts["ranges"], id_cols, carry, details)
+    else:
+        g = _counted(candidates(requests, segments, id_col, [*more, *carry], **join_opts), ["rid", *more], carry, details)
     if best_candidate:
         status = F.when(F.col("n") >= 1, "Match").otherwise("No_Match")
         show = F.col("n") >= 1
     else:
         status = F.when(F.col("n") == 1, "Match").when(F.col("n") > 1, "Tie").otherwise("No_Match")
         show = F.col("n") == 1
-    return g.select(
-        F.col("rid").alias(id_col), *carry, status.alias("match_status"),
-        F.when(show, F.col("c.match_type")).alias("match_type"),
-        F.when(show, F.col("c.line_id")).alias("line_id"),
-        F.when(show, F.col("c.side")).alias("side"),
-        F.when(show, F.col("c.lon")).alias("lon"),
-        F.when(show, F.col("c.lat")).alias("lat"),
-        F.when(show, F.col("c.geoid")).alias("geoid"),
-        F.when(show, F.col("c.matched_address")).alias("matched_address"),
-        F.col("n").alias("candidates"))
+    return g.select(F.col("rid").alias(id_col), *more, *carry, status.alias("match_status"),
+                    *[F.when(show, F.col(f"c.{c}")).alias(c) for c in details], F.col("n").alias("candidates"))
+
+
+def locate_rows(rows: DataFrame, keys: list[str], segments: DataFrame, broadcast: bool, in_order: bool = False,
+                **options) -> DataFrame:
+    """``rows`` with the result of geocoding their address fields. ``keys``
+    are the columns that tell the rows apart; ``options`` are as for ``geocode``.
+
+    Where the segments are broadcast, rows that the same plan has dealt out by
+    ``keys``, as when it removes copies, are located without moving again.
+    Otherwise the addresses travel to the segments under a number, and each
+    row moves once, to its result.
+    """
+    if broadcast:
+        rest = [c for c in rows.columns if c not in keys]
+        return geocode(rows, segments, keys, carry=rest, broadcast=True, in_order=in_order, **options)
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    found = geocode(rows.select("_row", "street", "city", "state", "zip"), segments, "_row", broadcast=False, **options)
+    return rows.join(found, "_row").drop("_row")

@@ -25,7 +25,7 @@ from geoenrich.functions.replies import (CORRECTION_KEYS, corrected_status, is_r
                                          reply_object)
 from geoenrich.functions.street import canonical_street, with_house_and_name
 from geoenrich.functions.text import collapse_ws, strip_ws
-from geoenrich.operators.geocode import geocode
+from geoenrich.operators.geocode import DETAILS, geocode
 from geoenrich.operators.joins import lookup_join
 from geoenrich.operators.similar import MAX_EDITS, PART_KEYS, with_part_probes, with_parts
 from geoenrich.session import materialize
@@ -198,9 +198,11 @@ def repair_unmatched(first: DataFrame, usable: DataFrame, segments: DataFrame,
 
 
 def repair_in_turn(first: DataFrame, proposals: DataFrame, segments: DataFrame,
-                   tiers: tuple[str, ...] = ("Rules", "Fuzzy", "Flash", "Pro"), geocoder=geocode, **join_opts) -> DataFrame:
+                   tiers: tuple[str, ...] = ("Rules", "Fuzzy", "Flash", "Pro"), geocoder=geocode,
+                   keep: list[str] = (), **join_opts) -> DataFrame:
     """Policy 3: each failure takes the first tier, in the order of ``tiers``,
-    whose proposal matches a single range.
+    whose proposal matches a single range. ``keep`` names further columns of
+    ``first`` that the result has.
 
     ``first`` is the first-pass result keyed by ``rid``; ``proposals`` has
     ``rid``, ``tier`` and the address fields, at most one row for each tier.
@@ -212,17 +214,17 @@ def repair_in_turn(first: DataFrame, proposals: DataFrame, segments: DataFrame,
     got = geocoder(ranked, segments, id_col="proposal", carry=["tier"], **join_opts).filter(F.col("match_status") == "Match")
     found = [c for c in got.columns if c != "proposal"]
     best = got.groupBy(F.col("proposal.rid").alias("rid")).agg(F.min_by(F.struct(*found), F.col("proposal.rank")).alias("b"))
-    return _patch(first, best.select("rid", "b.*"))
+    return _patch(first, best.select("rid", "b.*"), keep)
 
 
-def _patch(first: DataFrame, fixed: DataFrame) -> DataFrame:
+def _patch(first: DataFrame, fixed: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Overwrite first-pass results with repaired matches; no inserts."""
-    cols = ["match_type", "line_id", "side", "lon", "lat", "geoid", "matched_address"]
+    cols = [c for c in DETAILS if c in first.columns]
     f = fixed.select("rid", corrected_status(F.col("tier")).alias("_status"), "tier",
                      *[F.col(c).alias(f"_{c}") for c in cols])
     j = first.join(f, "rid", "left")
     hit = F.col("_status").isNotNull()
     # A null patch value keeps the first-pass value; any other value, '' included, replaces it.
-    return j.select("rid", F.when(hit, F.col("_status")).otherwise(F.col("match_status")).alias("match_status"),
+    return j.select("rid", *keep, F.when(hit, F.col("_status")).otherwise(F.col("match_status")).alias("match_status"),
                     *[F.when(hit, F.coalesce(F.col(f"_{c}"), F.col(c))).otherwise(F.col(c)).alias(c) for c in cols],
                     F.when(hit, F.col("tier")).alias("repaired_by"))

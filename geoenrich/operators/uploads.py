@@ -56,19 +56,23 @@ def unusable_files(mapped: DataFrame) -> DataFrame:
 
 
 def geocode_records(mapped: DataFrame, segments: DataFrame, **join_opts) -> DataFrame:
-    """Every mapped record with a street: ``record_id``, ``profile``,
-    ``dataset``, ``object_name``, the address as requested, and status and
-    location after geocoding and the tiers ``Rules`` and ``Fuzzy``. Records of
-    all profiles share each pass."""
-    opts = join_opts or gc.segment_join_options(segments)
-    requests = mapped.filter(F.col("problem").isNull() & has_text(F.col("street")))
-    row = F.struct("record_id", "profile", "dataset", "object_name", *ADDRESS_FIELDS)
-    first = materialize(gc.geocode(requests.select(row.alias("rid"), *ADDRESS_FIELDS), segments, id_col="rid", **opts))
-    failed = first.filter(is_retryable(F.col("match_status")))
-    proposals = repair.computed_proposals(failed.select("rid", *[f"rid.{c}" for c in ADDRESS_FIELDS]), segments, "rid")
-    repaired = repair.repair_in_turn(failed, proposals, segments, ("Rules", "Fuzzy"), **opts)
-    done = first.filter(~is_retryable(F.col("match_status"))).unionByName(repaired, allowMissingColumns=True)
-    return done.select("rid.*", *PUBLISHED)
+    """The records of ``mapped`` with status and location after geocoding and
+    the tiers ``Rules`` and ``Fuzzy``; both are null for records that can't be
+    mapped or have no street. Records of all profiles share each pass, and
+    keep their headers and cells, so that nothing is joined to publish them.
+    """
+    opts = {**(join_opts or gc.segment_join_options(segments)), "details": PUBLISHED[1:]}
+    usable = F.col("problem").isNull() & has_text(F.col("street"))
+    rows = mapped.select("record_id", "profile", "object_name", "headers", "cells", "dataset", "problem",
+                         F.when(usable, F.col("street")).alias("street"), "city", "state", "zip")
+    located = gc.locate_rows(rows, ["record_id"], segments, in_order=True, **opts)
+    status = F.when(F.col("street").isNotNull(), F.col("match_status"))
+    first = materialize(located.withColumns({"match_status": status, "rid": F.monotonically_increasing_id()}))
+    retry = F.coalesce(is_retryable(F.col("match_status")), F.lit(False))
+    failed = first.filter(retry)
+    proposals = repair.computed_proposals(failed.select("rid", *ADDRESS_FIELDS), segments, "rid")
+    repaired = materialize(repair.repair_in_turn(failed, proposals, segments, ("Rules", "Fuzzy"), keep=rows.columns, **opts))
+    return first.filter(~retry).select(*rows.columns, *PUBLISHED).unionByName(repaired.select(*rows.columns, *PUBLISHED))
 
 
 def match_rates(results: DataFrame) -> DataFrame:
@@ -109,17 +113,17 @@ def known_columns(spark: SparkSession, root: str) -> dict[str, dict[str, str]]:
     return columns
 
 
-def append_to_profile_tables(results: DataFrame, mapped: DataFrame, root: str, batch_id: int) -> None:
-    """Append the matched records to one table for each profile, at
-    ``root/tables/<profile>``: all columns of their files and the location.
+def append_to_profile_tables(results: DataFrame, root: str, batch_id: int) -> None:
+    """Append the matched records of ``results`` (see ``geocode_records``) to
+    one table for each profile, at ``root/tables/<profile>``: all columns of
+    their files and the location.
 
     A header that a table lacks becomes a column of it, null in earlier rows.
     Each batch has a partition of its own, so a repeated batch writes the same
     rows in place, and records that earlier batches published are passed over.
     """
     spark = results.sparkSession
-    rows = results.filter(F.col("match_status").startswith("Match")).select("profile", *LOCATION)
-    rows = materialize(rows.join(mapped.select("record_id", "headers", "cells"), "record_id"))
+    rows = results.filter(F.col("match_status").startswith("Match") & F.col("record_id").isNotNull())
     headers = rows.select("profile", F.explode("headers").alias("header")).filter("header IS NOT NULL").distinct()
     found: dict[str, set[str]] = {}
     for profile, header in headers.collect():

@@ -10,7 +10,7 @@ from geoenrich.operators.prepare import ADDRESS_FIELDS
 from geoenrich.plans.geocoding import repaired_sql
 from geoenrich.plans.intake import blank
 from geoenrich.plans.sqlparts import has_text
-from geoenrich.session import materialize, new_work_dir, read_table
+from geoenrich.session import new_work_dir, read_table
 
 
 def publish_batch(records: DataFrame, profiles: DataFrame, segments: DataFrame, root: str, batch_id: int,
@@ -21,10 +21,10 @@ def publish_batch(records: DataFrame, profiles: DataFrame, segments: DataFrame,
     a partition for each batch. Returns the results of all records that have a street.
     ``join_opts`` is the segment join strategy when the caller has decided it
     for all batches (``geocode.segment_join_options``)."""
-    mapped = materialize(uploads.map_records(records, profiles))
-    results = materialize(uploads.geocode_records(mapped, segments, **join_opts))
-    uploads.append_to_profile_tables(results, mapped, root, batch_id)
-    for name, report in (("unusable-files", uploads.unusable_files(mapped)), ("match-rates", uploads.match_rates(results))):
+    located = uploads.geocode_records(uploads.map_records(records, profiles), segments, **join_opts)
+    results = located.filter(F.col("match_status").isNotNull())
+    uploads.append_to_profile_tables(results, root, batch_id)
+    for name, report in (("unusable-files", uploads.unusable_files(located)), ("match-rates", uploads.match_rates(results))):
         uploads.write_batch(report, f"{root}/{name}", batch_id)
     return results
 

@@ -5,7 +5,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from geoenrich.operators.geocode import candidates, geocode
+from geoenrich.operators.geocode import candidates, geocode, locate_rows, segment_join_options
 
 SEG_SCHEMA = ("range_id long, line_id long, side string, street string, city string, state string, zip string, "
               "geoid string, from_number long, to_number long, from_lon double, from_lat double, to_lon double, "
@@ -151,3 +151,34 @@ def test_a_range_listed_many_times_is_joined_once(frames, broadcast):
     assert found == {i: ("No_Match", 0) if i > 6 else ("Tie", 100 if i == 5 else 50) for i in range(1, 10)}
     best = {r.intake_id: r.line_id for r in geocode(req, copies, best_candidate=True, broadcast=broadcast).collect()}
     assert best == {1: 10, 2: 10, 3: 11, 4: 12, 5: 20, 6: 10, 7: None, 8: None, 9: None}
+
+
+@pytest.mark.parametrize("broadcast,in_order", [(True, True), (True, False), (False, False)])
+def test_rows_are_located_with_all_their_columns(frames, broadcast, in_order):
+    req, seg = frames
+    odd = req.sparkSession.createDataFrame([(None, None, None, None, None), (10, "150 Oak St", None, None, "48503"),
+                                            (1, "151 Oak St", "Flint", "MI", "48503")], req.schema)
+    rows = req.unionByName(odd).unionByName(odd).distinct().withColumn("note", F.concat(F.lit("n"), "street"))
+    options = {**segment_join_options(seg), "broadcast": broadcast}
+    got = locate_rows(rows, req.columns, seg, in_order=in_order, **options)
+    plain = geocode(rows.withColumn("all", F.struct(*rows.columns)), seg, id_col="all").select("all.*", *got.columns[len(rows.columns):])
+    assert got.columns[:len(rows.columns)] == rows.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.collect()))
+    assert got.count() == len(REQUESTS) + 3
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_rows_dealt_out_by_their_keys_are_not_moved_again(frames, in_order):
+    req, seg = frames
+    rows = req.distinct()
+    located = locate_rows(rows, rows.columns, seg, in_order=in_order, **segment_join_options(seg))
+    assert located._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_rows_in_the_order_of_their_key_are_not_sorted_again(frames):
+    from geoenrich.operators.prepare import one_row_per_key
+    req, seg = frames
+    one = one_row_per_key(req, "intake_id", ["street"])
+    located = locate_rows(one, ["intake_id"], seg, in_order=True, **segment_join_options(seg))
+    sorts = [df._jdf.queryExecution().executedPlan().toString().count("Sort [") for df in (one, located)]
+    assert sorts[0] == sorts[1]

@@ -58,3 +58,21 @@ def test_tables_gain_columns_and_no_row_twice(spark, tmp_path):
     assert got["clinics", 8, "dataset"] == "own" and got["clinics", 1, "Note"] is None and got["bus", 3, "stop"] == "150 Oak St"
     rates = {r.profile: (r.matched, r.total) for r in spark.read.parquet(f"{root}/match-rates").where("batch_id = 0").collect()}
     assert rates == {"clinics": (2, 3), "bus": (1, 1)}
+
+
+def test_both_join_strategies_publish_the_same_and_odd_records_stay_apart(spark, tmp_path):
+    from geoenrich.operators.geocode import segment_join_options
+    profiles, segments = tables(spark)
+    odd = [(None, "g.csv", "clinics", ["street", "city", "state", "zip"], ["ATTN 150 Oak St", "Flint", "MI", "48503"]),
+           (9, "g.csv", "clinics", ["street", "city", "state", "zip"], None), (10, "g.csv", "clinics", None, None)]
+    published = []
+    for broadcast in (True, False):
+        root = str(tmp_path / str(broadcast))
+        results = publish_batch(records(spark, FIRST + odd + FIRST[:2]), profiles, segments, root, 0,
+                                **{**segment_join_options(segments), "broadcast": broadcast})
+        # A record without an id is located and counted, but has no place in a table.
+        assert {r.record_id: r.match_status for r in results.collect()} == {
+            1: "Match", 2: "Match (AI Corrected - Rules)", 3: "Match", 7: "No_Match", None: "Match (AI Corrected - Rules)"}
+        published.append(sorted(map(repr, uploads.published_cells(spark, root).collect())))
+        assert sum(r.records for r in spark.read.parquet(f"{root}/unusable-files").collect()) == 2
+    assert published[0] == published[1] and "record_id=None" not in str(published)
