repair_through_all_tiers: group requests where copies were removed

Symptom: The repair job shuffled every request twice before the first repair, and failures several times with their whole address.
Evidence: Copies of requests were removed by their columns, but matching streets were counted by a struct of the same columns, for which Spark dealt them out again.
Fix: Streets are counted by the columns themselves, so requests stay where they are when the street table is broadcast. Failures go through the repairs under a number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1662 -> 1391 s, shuffle 5.24 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.72 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 296 -> 373 MB; at 6 GB of input CPU 5969 -> 5348 s, shuffle 35.22 -> 23.09 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.51 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1439 -> 1408 s, shuffle 5.45 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.70 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 296 -> 407 MB.

@@ -118,19 +118,19 @@ def repair_through_all_tiers(spark: SparkSession, tables: str) -> DataFrame:
     turn; the repaired table is written and read back. Requests that share an
     id but not an address are repaired separately."""
     segments = read_table(spark, tables, "street_segments")
-    opts = gc.segment_join_options(segments)
+    opts = {**gc.segment_join_options(segments), "details": ("line_id", "side", "lon", "lat", "geoid")}
     requests = distinct_requests(spark, tables)
-    first = materialize(gc.geocode(requests.select(F.struct(*requests.columns).alias("rid"), *prepare.ADDRESS_FIELDS),
-                                   segments, id_col="rid", **opts))
+    first = materialize(gc.locate_rows(requests, requests.columns, segments, **opts)
+                        .withColumn("rid", F.monotonically_increasing_id()))
     retry = is_retryable(F.col("match_status"))
-    failed = materialize(first.filter(retry).select("rid", "rid.*"))
-    computed = repair.computed_proposals(failed.drop("request_id"), segments, "rid")
+    failed = first.filter(retry)
+    computed = repair.computed_proposals(failed.select("rid", *prepare.ADDRESS_FIELDS), segments, "rid")
     usable = repair.usable_corrections(read_table(spark, tables, "repair_replies"))
     stored = usable.join(failed.select("rid", "request_id"), "request_id").select("rid", "tier", *prepare.ADDRESS_FIELDS)
     # Only failures are joined with what repairs them; first-pass matches stay where they are.
-    repaired = repair.repair_in_turn(first.filter(retry), computed.unionByName(stored), segments, **opts)
+    repaired = repair.repair_in_turn(failed, computed.unionByName(stored), segments, keep=requests.columns, **opts)
     final = first.filter(~retry).unionByName(repaired, allowMissingColumns=True)
-    return write_table(spark, final.select("rid.*", "match_status", "line_id", "side", "lon", "lat", "geoid"), "repaired")
+    return write_table(spark, final.select(*requests.columns, "match_status", "line_id", "side", "lon", "lat", "geoid"), "repaired")
 
 
 #: The distinct rows of the demographics request table, numbered.

@@ -92,6 +92,13 @@ def test_only_failures_are_joined_with_repairs(spark, sf001, monkeypatch):
     assert out.filter("match_status = 'Match'").count() > 0
 
 
+def test_requests_are_located_where_copies_were_removed(spark, sf001, monkeypatch):
+    plans, materialize = [], corrections.materialize
+    monkeypatch.setattr(corrections, "materialize", lambda df: plans.append(plan(df)) or materialize(df))
+    corrections.repair_through_all_tiers(spark, sf001)
+    assert plans[0].count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("job", [geocoding.geocode_addresses, geocoding.repair_unusable_policy, archive.point_to_block,
                                  _backfilled, geocoding.nearest_street_in_zip, _published, _profile,
                                  intake.stage_counts, geocoding.unmatched_reasons, corrections.correction_yield_by_tier,
