@@ -76,3 +76,12 @@ def test_both_join_strategies_publish_the_same_and_odd_records_stay_apart(spark,
         published.append(sorted(map(repr, uploads.published_cells(spark, root).collect())))
         assert sum(r.records for r in spark.read.parquet(f"{root}/unusable-files").collect()) == 2
     assert published[0] == published[1] and "record_id=None" not in str(published)
+
+
+def test_records_move_once_until_they_are_located(spark, tmp_path, monkeypatch):
+    profiles, segments = tables(spark)
+    plans, materialize = [], uploads.materialize
+    monkeypatch.setattr(uploads, "materialize", lambda df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or materialize(df))
+    publish_batch(records(spark, FIRST), profiles, segments, str(tmp_path), 0)
+    assert plans[0].count("Exchange hashpartitioning") == 1
